@@ -11,8 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cleaning, reports, star, summaries
-from orderlens.sources.tables import read_order_lines, read_star
+from orderlens.operators import (
+    approx,
+    cleaning,
+    fact_analysis,
+    graph,
+    integrity,
+    line_analysis,
+    profiling,
+    reports,
+    star,
+    summaries,
+)
+from orderlens.sources.tables import read_export_files, read_order_lines, read_star
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,3 +136,158 @@ def discount_break_even(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
     return reports.enriched_fact_lines(read_star(spark, folder))
+
+
+# Profiling of raw lines and landed files.
+
+def raw_table_shape(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.raw_table_shape(read_order_lines(spark, folder))
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.null_profile(read_order_lines(spark, folder))
+
+
+def duplicate_line_count(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.duplicate_line_count(read_order_lines(spark, folder))
+
+
+def date_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.date_parse_quarantine(read_order_lines(spark, folder))
+
+
+def header_normalization(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.header_normalization(read_export_files(spark, folder))
+
+
+def export_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.export_file_reconciliation(read_export_files(spark, folder), read_order_lines(spark, folder))
+
+
+# Key, column and load checks.
+
+def primary_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.primary_key_conflicts(_lines(spark, folder))
+
+
+def column_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.column_constraint_violations(_lines(spark, folder))
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.load_audit(_lines(spark, folder))
+
+
+def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.foreign_key_orphans(read_star(spark, folder))
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.table_row_counts(read_star(spark, folder))
+
+
+# Analyses of clean lines.
+
+def customer_region_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return line_analysis.customer_region_spread(_lines(spark, folder))
+
+
+def product_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return line_analysis.product_name_conflicts(_lines(spark, folder))
+
+
+def new_dimension_members(spark: SparkSession, folder: str) -> DataFrame:
+    loaded = read_star(spark, folder)
+    return line_analysis.new_dimension_members(_lines(spark, folder), loaded.dim_customer, loaded.dim_product)
+
+
+def cent_rounding_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return line_analysis.cent_rounding_reconciliation(_lines(spark, folder))
+
+
+def state_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return line_analysis.state_performance(_lines(spark, folder))
+
+
+def customer_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    return line_analysis.customer_attribute_history(_lines(spark, folder))
+
+
+# Analyses of the loaded fact.
+
+def shipping_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return fact_analysis.shipping_anomalies(read_star(spark, folder).fact_orders)
+
+
+def yoy_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return fact_analysis.yoy_monthly_growth(read_star(spark, folder).fact_orders)
+
+
+def region_category_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return fact_analysis.region_category_rollup(read_star(spark, folder))
+
+
+def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return fact_analysis.weekday_profile(read_star(spark, folder).fact_orders)
+
+
+def subcategory_discount_loss_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return fact_analysis.subcategory_discount_loss_matrix(read_star(spark, folder))
+
+
+def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return fact_analysis.customer_lifetime_summary(read_star(spark, folder).fact_orders)
+
+
+def top_customers_by_profit(spark: SparkSession, folder: str) -> DataFrame:
+    return fact_analysis.top_customers_by_profit(read_star(spark, folder))
+
+
+def order_level_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return fact_analysis.order_level_totals(read_star(spark, folder).fact_orders)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return fact_analysis.cohort_retention(read_star(spark, folder).fact_orders)
+
+
+def repeat_purchase_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return fact_analysis.repeat_purchase_gap(read_star(spark, folder).fact_orders)
+
+
+def pareto_products(spark: SparkSession, folder: str) -> DataFrame:
+    return fact_analysis.pareto_products(read_star(spark, folder).fact_orders)
+
+
+def shipping_profit_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return fact_analysis.shipping_profit_correlation(read_star(spark, folder))
+
+
+def discount_margin_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return fact_analysis.discount_margin_regression(read_star(spark, folder))
+
+
+def product_pair_copurchase(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.product_pair_copurchase(read_star(spark, folder).fact_orders)
+
+
+def product_copurchase_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.product_copurchase_components(read_star(spark, folder).fact_orders)
+
+
+# Approximate answers and samples.
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(read_star(spark, folder).fact_orders)
+
+
+def approx_profit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_profit_quantiles(read_star(spark, folder))
+
+
+def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_heavy_products(read_star(spark, folder).fact_orders)
+
+
+def stratified_line_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.stratified_line_sample(read_star(spark, folder).fact_orders)
