@@ -61,3 +61,54 @@ def clean_lines(raw: DataFrame) -> DataFrame:
 def clean_order_lines(raw: DataFrame) -> DataFrame:
     """Typed, de-duplicated clean lines: the twenty export columns and nine derived ones."""
     return clean_lines(raw).select(*CLEAN_COLUMNS)
+
+
+def _sql_date(column: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({column}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"THEN try_strptime({column}, '%m/%d/%Y')::DATE "
+        f"WHEN regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"THEN try_strptime({column}, '%Y-%m-%d')::DATE END"
+    )
+
+
+_EXPORT_LIST = ", ".join(EXPORT_COLUMNS)
+
+# DuckDB twin of clean_lines, as a common table expression named clean_lines
+# (with position and copies) for the SQL twins of jobs over clean lines.
+CLEAN_LINES_CTE = f"""
+WITH grouped AS (
+  SELECT {_EXPORT_LIST},
+         min({{'ingested_at': ingested_at, 'source_file': source_file, 'line_no': line_no}}) AS position,
+         count(*) AS copies
+  FROM order_lines
+  GROUP BY {_EXPORT_LIST}
+),
+typed AS (
+  SELECT * REPLACE ({_sql_date('order_date')} AS order_date, {_sql_date('ship_date')} AS ship_date)
+  FROM grouped
+),
+clean_lines AS (
+  SELECT {_EXPORT_LIST},
+         year(order_date)::INT AS order_year,
+         month(order_date)::INT AS order_month,
+         strftime(order_date, '%b') AS order_month_name,
+         'Q' || quarter(order_date)::VARCHAR AS order_quarter,
+         dayname(order_date) AS order_day,
+         date_diff('day', order_date, ship_date)::INT AS shipping_days,
+         CASE WHEN sales <> 0 THEN round_even(profit / sales * 100 * 100, 0) / 100 END AS profit_margin,
+         coalesce(profit < 0, false) AS is_loss,
+         CASE WHEN discount > -0.01 AND discount <= 0 THEN 'No Discount'
+              WHEN discount > 0 AND discount <= 0.1 THEN '1-10%'
+              WHEN discount > 0.1 AND discount <= 0.2 THEN '11-20%'
+              WHEN discount > 0.2 AND discount <= 0.3 THEN '21-30%'
+              WHEN discount > 0.3 AND discount <= 0.5 THEN '31-50%'
+              WHEN discount > 0.5 AND discount <= 1 THEN '51%+' END AS discount_band,
+         position, copies
+  FROM typed
+)
+"""
+
+CLEAN_ORDER_LINES_SQL = CLEAN_LINES_CTE + f"""
+SELECT {", ".join(CLEAN_COLUMNS)} FROM clean_lines
+"""

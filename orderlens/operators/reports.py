@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.rounding import HALF_UP, exact_ratio
+from orderlens.functions.sqltext import sql_exact_mean, sql_exact_ratio
 from orderlens.sources.tables import Star
 
 MONEY = "decimal(20,2)"
@@ -321,3 +322,164 @@ REPORTS = {
     "shipping_analysis": shipping_analysis,
     "loss_making_products": loss_making_products,
 }
+
+
+# DuckDB twins of the reports, over the star tables registered under their names.
+
+_M = "DECIMAL(20,2)"
+
+
+def _pct_sql(profit: str, revenue: str) -> str:
+    return sql_exact_ratio(profit, revenue, 2, factor=100, scale=2)
+
+
+REGIONAL_PERFORMANCE_SQL = f"""
+SELECT r.region, count(f.order_id)::BIGINT AS total_orders,
+       sum(f.sales)::{_M} AS total_revenue, sum(f.profit)::{_M} AS total_profit,
+       {sql_exact_mean('f.profit_margin', 2)} AS avg_profit_margin_pct
+FROM fact_orders f
+JOIN dim_customer c ON f.customer_id = c.customer_id
+JOIN dim_region r ON c.region_id = r.region_id
+GROUP BY r.region
+ORDER BY total_profit DESC NULLS LAST, r.region
+"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT p.product_id, p.product_name, p.category, p.sub_category,
+       sum(f.profit)::{_M} AS total_profit, sum(f.sales)::{_M} AS total_revenue,
+       count(f.order_id)::BIGINT AS times_ordered
+FROM fact_orders f JOIN dim_product p ON f.product_id = p.product_id
+GROUP BY p.product_id, p.product_name, p.category, p.sub_category
+ORDER BY total_profit DESC NULLS LAST, p.product_id
+LIMIT 10
+"""
+
+CATEGORY_MARGINS_SQL = f"""
+SELECT p.category, p.sub_category, sum(f.sales)::{_M} AS total_revenue, sum(f.profit)::{_M} AS total_profit,
+       {_pct_sql('sum(f.profit)', 'sum(f.sales)')} AS profit_margin_pct,
+       sum(f.is_loss)::BIGINT AS loss_orders
+FROM fact_orders f JOIN dim_product p ON f.product_id = p.product_id
+GROUP BY p.category, p.sub_category
+ORDER BY profit_margin_pct NULLS FIRST, p.category NULLS FIRST, p.sub_category NULLS FIRST
+"""
+
+_BAND_MEASURES_SQL = f"""
+       count(order_id)::BIGINT AS total_orders,
+       {sql_exact_mean('discount', 1, factor=100)} AS avg_discount_pct,
+       {sql_exact_mean('profit', 2)} AS avg_profit,
+       sum(profit)::{_M} AS total_profit,
+       sum(is_loss)::BIGINT AS loss_orders,
+       {sql_exact_ratio('sum(is_loss)', 'count(*)', 1, factor=100, scale=0)} AS loss_rate_pct
+"""
+
+DISCOUNT_IMPACT_SQL = f"""
+SELECT discount_band, {_BAND_MEASURES_SQL}
+FROM fact_orders
+GROUP BY discount_band
+ORDER BY avg_discount_pct NULLS FIRST, discount_band NULLS FIRST
+"""
+
+MONTHLY_TREND_SQL = f"""
+SELECT order_year, order_month, order_month_name,
+       sum(sales)::{_M} AS monthly_revenue, sum(profit)::{_M} AS monthly_profit,
+       count(order_id)::BIGINT AS orders
+FROM fact_orders
+GROUP BY order_year, order_month, order_month_name
+ORDER BY order_year NULLS FIRST, order_month NULLS FIRST, order_month_name NULLS FIRST
+"""
+
+CUSTOMER_SEGMENTS_SQL = f"""
+SELECT s.segment, count(DISTINCT f.customer_id)::BIGINT AS unique_customers,
+       count(f.order_id)::BIGINT AS total_orders,
+       sum(f.sales)::{_M} AS total_revenue, sum(f.profit)::{_M} AS total_profit,
+       {sql_exact_mean('f.sales', 2)} AS avg_order_value,
+       {_pct_sql('sum(f.profit)', 'sum(f.sales)')} AS profit_margin_pct
+FROM fact_orders f
+JOIN dim_customer c ON f.customer_id = c.customer_id
+JOIN dim_segment s ON c.segment_id = s.segment_id
+GROUP BY s.segment
+ORDER BY total_profit DESC NULLS LAST, s.segment
+"""
+
+SHIPPING_ANALYSIS_SQL = f"""
+SELECT sm.ship_mode, count(f.order_id)::BIGINT AS total_orders,
+       {sql_exact_mean('f.shipping_days', 1, scale=0)} AS avg_shipping_days,
+       sum(f.sales)::{_M} AS total_revenue, sum(f.profit)::{_M} AS total_profit,
+       {sql_exact_mean('f.profit_margin', 2)} AS avg_profit_margin_pct
+FROM fact_orders f JOIN dim_ship_mode sm ON f.ship_mode_id = sm.ship_mode_id
+GROUP BY sm.ship_mode
+ORDER BY avg_shipping_days NULLS FIRST, sm.ship_mode
+"""
+
+LOSS_MAKING_PRODUCTS_SQL = f"""
+SELECT p.product_id, p.product_name, p.category, p.sub_category,
+       count(f.order_id)::BIGINT AS times_ordered, sum(f.is_loss)::BIGINT AS loss_count,
+       sum(f.profit)::{_M} AS total_profit,
+       {sql_exact_mean('f.discount', 1, factor=100)} AS avg_discount_pct
+FROM fact_orders f JOIN dim_product p ON f.product_id = p.product_id
+GROUP BY p.product_id, p.product_name, p.category, p.sub_category
+HAVING sum(f.is_loss) > 3
+ORDER BY total_profit NULLS FIRST, p.product_id
+LIMIT 15
+"""
+
+CATEGORY_WEIGHTED_MARGIN_SQL = f"""
+SELECT p.category, sum(f.sales)::{_M} AS total_revenue, sum(f.profit)::{_M} AS total_profit,
+       {_pct_sql('sum(f.profit)', 'sum(f.sales)')} AS profit_margin_pct
+FROM fact_orders f JOIN dim_product p ON f.product_id = p.product_id
+GROUP BY p.category
+ORDER BY profit_margin_pct DESC NULLS LAST, p.category
+"""
+
+SEGMENT_REVENUE_SHARE_SQL = f"""
+WITH seg AS (
+  SELECT s.segment, sum(f.sales) AS rev
+  FROM fact_orders f
+  JOIN dim_customer c ON f.customer_id = c.customer_id
+  JOIN dim_segment s ON c.segment_id = s.segment_id
+  GROUP BY s.segment
+)
+SELECT segment, rev::{_M} AS total_revenue,
+       {sql_exact_ratio('rev', 'sum(rev) OVER ()', 2, factor=100, scale=2)} AS revenue_share_pct
+FROM seg
+ORDER BY total_revenue DESC NULLS LAST, segment
+"""
+
+PEAK_QUARTER_BY_YEAR_SQL = f"""
+WITH q AS (
+  SELECT order_year, order_quarter, sum(sales)::{_M} AS quarter_revenue
+  FROM fact_orders
+  WHERE order_year IS NOT NULL AND order_quarter IS NOT NULL
+  GROUP BY order_year, order_quarter
+)
+SELECT order_year, order_quarter, quarter_revenue
+FROM q
+WHERE quarter_revenue = (SELECT max(q2.quarter_revenue) FROM q q2 WHERE q2.order_year = q.order_year)
+ORDER BY order_year, order_quarter
+"""
+
+DISCOUNT_BREAK_EVEN_SQL = f"""
+WITH b AS (
+  SELECT discount_band, {_BAND_MEASURES_SQL}
+  FROM fact_orders
+  WHERE discount_band IS NOT NULL
+  GROUP BY discount_band
+)
+SELECT discount_band, avg_discount_pct, total_profit, loss_rate_pct
+FROM b
+WHERE total_profit < 0
+ORDER BY avg_discount_pct NULLS LAST, discount_band
+LIMIT 1
+"""
+
+ENRICHED_FACT_LINES_SQL = """
+SELECT f.row_id, f.order_id, f.order_date, f.customer_id, c.customer_name, s.segment, r.region,
+       f.product_id, p.product_name, p.category, p.sub_category, sm.ship_mode,
+       f.sales, f.profit, f.profit_margin, f.is_loss
+FROM fact_orders f
+LEFT JOIN dim_customer c ON f.customer_id = c.customer_id
+LEFT JOIN dim_segment s ON c.segment_id = s.segment_id
+LEFT JOIN dim_region r ON c.region_id = r.region_id
+LEFT JOIN dim_product p ON f.product_id = p.product_id
+LEFT JOIN dim_ship_mode sm ON f.ship_mode_id = sm.ship_mode_id
+"""

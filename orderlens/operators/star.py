@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.rounding import cents
-from orderlens.operators.cleaning import POSITION
+from orderlens.functions.sqltext import sql_cents
+from orderlens.operators.cleaning import CLEAN_LINES_CTE, POSITION
 from orderlens.schemas import (
     CLEAN_COLUMNS,
     DEFAULT_COUNTRY,
@@ -202,3 +203,91 @@ def build_star(lines: DataFrame, country: str = DEFAULT_COUNTRY) -> StarBuild:
         fact_orders=fact_orders_build(lines, ship_modes),
     )
     return StarBuild(star=star, rejected=rejected_lines(lines))
+
+
+# DuckDB twins of the star builds, over order_lines, as extensions of the clean-lines expression.
+
+def _lookup_sql(text: str, id_column: str) -> str:
+    return f"""
+  SELECT row_number() OVER (ORDER BY first_position, {text})::BIGINT AS {id_column}, {text}
+  FROM (SELECT {text}, min(position) AS first_position FROM clean_lines WHERE {text} IS NOT NULL GROUP BY {text})
+"""
+
+
+_LOOKUPS_SQL = f""",
+regions AS ({_lookup_sql('region', 'region_id')}),
+segments AS ({_lookup_sql('segment', 'segment_id')}),
+ship_modes AS ({_lookup_sql('ship_mode', 'ship_mode_id')})
+"""
+
+DIM_REGION_BUILD_SQL = CLEAN_LINES_CTE + _LOOKUPS_SQL + f"""
+SELECT region_id, region, '{DEFAULT_COUNTRY}' AS country FROM regions
+"""
+
+DIM_SEGMENT_BUILD_SQL = CLEAN_LINES_CTE + _LOOKUPS_SQL + """
+SELECT segment_id, segment FROM segments
+"""
+
+DIM_SHIP_MODE_BUILD_SQL = CLEAN_LINES_CTE + _LOOKUPS_SQL + """
+SELECT ship_mode_id, ship_mode FROM ship_modes
+"""
+
+DIM_CUSTOMER_BUILD_SQL = CLEAN_LINES_CTE + _LOOKUPS_SQL + """,
+firsts AS (
+  SELECT customer_id,
+         min({'p': position, 'customer_name': customer_name, 'segment': segment, 'city': city,
+              'state': state, 'postal_code': postal_code, 'region': region}) AS f
+  FROM clean_lines WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT customer_id, f.customer_name AS customer_name, s.segment_id, f.city AS city, f.state AS state,
+       f.postal_code AS postal_code, r.region_id
+FROM firsts
+LEFT JOIN segments s ON s.segment = f.segment
+LEFT JOIN regions r ON r.region = f.region
+"""
+
+DIM_PRODUCT_BUILD_SQL = CLEAN_LINES_CTE + """,
+firsts AS (
+  SELECT product_id,
+         min({'p': position, 'product_name': product_name, 'category': category, 'sub_category': sub_category}) AS f
+  FROM clean_lines WHERE product_id IS NOT NULL GROUP BY product_id
+)
+SELECT product_id, f.product_name AS product_name, f.category AS category, f.sub_category AS sub_category
+FROM firsts
+"""
+
+_CANDIDATE_FIELDS = [c for c in CLEAN_COLUMNS if c != "row_id"]
+
+FACT_CANDIDATES_CTE = CLEAN_LINES_CTE + _LOOKUPS_SQL + """,
+firsts AS (
+  SELECT row_id, count(*) AS lines_with_id, sum(copies) AS rows_with_id,
+         min({'p': position, """ + ", ".join(f"'{c}': {c}" for c in _CANDIDATE_FIELDS) + """}) AS f
+  FROM clean_lines GROUP BY row_id
+),
+candidates AS (
+  SELECT row_id, lines_with_id, rows_with_id, f.p AS position, """ + ", ".join(f"f.{c} AS {c}" for c in _CANDIDATE_FIELDS) + f"""
+  FROM firsts
+),
+checked AS (
+  SELECT *,
+         CASE WHEN coalesce(length(order_id) > {FACT_KEY_LIMIT}, false) OR coalesce(length(customer_id) > {FACT_KEY_LIMIT}, false)
+                   OR coalesce(length(product_id) > {FACT_KEY_LIMIT}, false) THEN 'too_long'
+              WHEN coalesce(abs({sql_cents('sales')}) >= {MONEY_LIMIT}, false)
+                   OR coalesce(abs({sql_cents('profit')}) >= {MONEY_LIMIT}, false)
+                   OR coalesce(abs({sql_cents('discount')}) >= {DISCOUNT_LIMIT}, false) THEN 'out_of_range'
+         END AS reason
+  FROM candidates
+)
+"""
+
+FACT_ORDERS_BUILD_SQL = FACT_CANDIDATES_CTE + f"""
+SELECT c.row_id, c.order_id, c.order_date, c.ship_date, sm.ship_mode_id, c.customer_id, c.product_id,
+       {sql_cents('c.sales')}::DECIMAL(10,2) AS sales, c.quantity,
+       {sql_cents('c.discount')}::DECIMAL(5,2) AS discount,
+       {sql_cents('c.profit')}::DECIMAL(10,2) AS profit,
+       TRY_CAST(c.profit_margin::VARCHAR AS DECIMAL(10,2)) AS profit_margin,
+       c.shipping_days, c.order_year, c.order_month, c.order_month_name, c.order_quarter, c.order_day,
+       c.discount_band, (CASE WHEN c.is_loss THEN 1 ELSE 0 END)::TINYINT AS is_loss
+FROM checked c LEFT JOIN ship_modes sm ON sm.ship_mode = c.ship_mode
+WHERE c.reason IS NULL
+"""

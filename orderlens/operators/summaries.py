@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.rounding import HALF_EVEN, exact_amount, exact_mean, exact_ratio
+from orderlens.functions.sqltext import sql_amount, sql_exact_mean, sql_exact_ratio
+from orderlens.operators.cleaning import CLEAN_LINES_CTE
 from orderlens.schemas import DISCOUNT_BANDS
 
 MONEY = "decimal(20,2)"
@@ -108,3 +110,71 @@ def segment_summary(lines: DataFrame) -> DataFrame:
         exact_mean(exact_amount(F.col("sales")), 2, HALF_EVEN, scale=4).alias("Avg_Order_Val"),
     )
     return agg.orderBy(F.col("Revenue").desc(), F.col("Segment").asc())
+
+
+# DuckDB twins of the summaries, over order_lines.
+
+_A = sql_amount
+
+
+def _total_sql(c: str) -> str:
+    return sql_exact_ratio(f"coalesce(sum({_A(c)}), 0)", "1", 2, HALF_EVEN, scale=4)
+
+
+_MARGIN_MEAN_SQL = sql_exact_mean("profit_margin::VARCHAR::DECIMAL(30,2)", 2, HALF_EVEN, scale=2)
+
+KPI_SUMMARY_SQL = CLEAN_LINES_CTE + f"""
+SELECT count(*)::BIGINT AS lines,
+       {_total_sql('sales')} AS revenue,
+       {_total_sql('profit')} AS profit,
+       {sql_exact_ratio(f"coalesce(sum({_A('profit')}), 0)", f"coalesce(sum({_A('sales')}), 0)", 1, HALF_EVEN, factor=100,
+                        scale=4)} AS margin_pct,
+       count(*) FILTER (WHERE is_loss)::BIGINT AS loss_lines,
+       {sql_exact_ratio('count(*) FILTER (WHERE is_loss)', 'count(*)', 1, HALF_EVEN, factor=100, scale=0)} AS loss_pct,
+       {sql_exact_mean('shipping_days', 1, HALF_EVEN, scale=0)} AS avg_shipping_days,
+       count(DISTINCT customer_id)::BIGINT AS customers,
+       count(DISTINCT product_id)::BIGINT AS products
+FROM clean_lines
+"""
+
+CATEGORY_SUMMARY_SQL = CLEAN_LINES_CTE + f"""
+SELECT category AS Category, count(order_id)::BIGINT AS Orders,
+       {_total_sql('sales')} AS Revenue, {_total_sql('profit')} AS Profit,
+       {_MARGIN_MEAN_SQL} AS Profit_Margin
+FROM clean_lines WHERE category IS NOT NULL
+GROUP BY category
+ORDER BY Revenue DESC, Category
+"""
+
+REGION_SUMMARY_SQL = CLEAN_LINES_CTE + f"""
+SELECT region AS Region, {_total_sql('sales')} AS Revenue, {_total_sql('profit')} AS Profit,
+       count(order_id)::BIGINT AS Orders, {_MARGIN_MEAN_SQL} AS Profit_Margin
+FROM clean_lines WHERE region IS NOT NULL
+GROUP BY region
+ORDER BY Profit DESC, Region
+"""
+
+DISCOUNT_SUMMARY_SQL = CLEAN_LINES_CTE + """,
+bands(band_order, Discount_Band) AS (VALUES """ + ", ".join(
+    f"({i}, '{label}')" for i, (_, _, label) in enumerate(DISCOUNT_BANDS)
+) + f"""),
+agg AS (
+  SELECT discount_band, count(order_id)::BIGINT AS n,
+         {sql_exact_mean(_A('profit'), 2, HALF_EVEN, scale=4)} AS avg_profit,
+         count(*) FILTER (WHERE is_loss)::BIGINT AS losses
+  FROM clean_lines WHERE discount_band IS NOT NULL GROUP BY discount_band
+)
+SELECT b.Discount_Band, coalesce(a.n, 0)::BIGINT AS Orders, a.avg_profit AS Avg_Profit,
+       coalesce(a.losses, 0)::BIGINT AS Loss_Orders
+FROM bands b LEFT JOIN agg a ON a.discount_band = b.Discount_Band
+ORDER BY b.band_order
+"""
+
+SEGMENT_SUMMARY_SQL = CLEAN_LINES_CTE + f"""
+SELECT segment AS Segment, {_total_sql('sales')} AS Revenue, {_total_sql('profit')} AS Profit,
+       count(order_id)::BIGINT AS Orders,
+       {sql_exact_mean(_A('sales'), 2, HALF_EVEN, scale=4)} AS Avg_Order_Val
+FROM clean_lines WHERE segment IS NOT NULL
+GROUP BY segment
+ORDER BY Revenue DESC, Segment
+"""
