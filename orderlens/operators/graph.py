@@ -73,3 +73,16 @@ def product_copurchase_components(fact: DataFrame, max_rounds: int = 100) -> Dat
     return labels.join(sizes, "label").select(
         "product_id", F.col("label").alias("component_id"), "component_size"
     )
+
+
+# DuckDB twin of the pair count: a plain self-join of the distinct (order, product) rows.
+
+PRODUCT_PAIR_COPURCHASE_SQL = """
+WITH op AS (
+  SELECT DISTINCT order_id, product_id FROM fact_orders WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*)::BIGINT AS orders
+FROM op a JOIN op b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY a.product_id, b.product_id
+HAVING count(*) >= 3
+"""

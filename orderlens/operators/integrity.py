@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.rounding import cents, plain_number_text
-from orderlens.operators.cleaning import COPIES, POSITION
-from orderlens.operators.star import amount_out_of_range, key_too_long
+from orderlens.functions.sqltext import sql_cents
+from orderlens.operators.cleaning import CLEAN_LINES_CTE, COPIES, POSITION
+from orderlens.operators.star import FACT_CANDIDATES_CTE, amount_out_of_range, key_too_long
 from orderlens.schemas import DISCOUNT_LIMIT, EXPORT_COLUMNS, MONEY_LIMIT, STAR_TABLES, TEXT_LIMITS
 from orderlens.sources.tables import Star
 
@@ -148,3 +149,60 @@ def table_row_counts(star: Star) -> DataFrame:
         for name in STAR_TABLES
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# DuckDB twins of the checks.
+
+PRIMARY_KEY_CONFLICTS_SQL = CLEAN_LINES_CTE + """,
+r AS (SELECT row_id, position, min(position) OVER (PARTITION BY row_id) AS kept FROM clean_lines)
+SELECT row_id, position.source_file AS source_file, position.line_no AS line_no,
+       kept.source_file AS kept_source_file, kept.line_no AS kept_line_no
+FROM r WHERE position <> kept
+"""
+
+_TEXT_VIOLATIONS_SQL = [
+    f"SELECT position.source_file AS source_file, position.line_no AS line_no, row_id, '{c}' AS column_name, "
+    f"'too_long' AS reason, {c} AS value FROM clean_lines WHERE length({c}) > {TEXT_LIMITS[c]}"
+    for c in EXPORT_COLUMNS
+    if c in TEXT_LIMITS
+]
+_RANGE_VIOLATIONS_SQL = [
+    f"SELECT position.source_file, position.line_no, row_id, '{c}', 'out_of_range', {c}::VARCHAR FROM clean_lines "
+    f"WHERE {c} IS NOT NULL AND coalesce(abs({sql_cents(c)}) >= {limit}, true)"
+    for c, limit in (("sales", MONEY_LIMIT), ("discount", DISCOUNT_LIMIT), ("profit", MONEY_LIMIT))
+]
+
+COLUMN_CONSTRAINT_VIOLATIONS_SQL = CLEAN_LINES_CTE + "\nUNION ALL\n".join(_TEXT_VIOLATIONS_SQL + _RANGE_VIOLATIONS_SQL)
+
+LOAD_AUDIT_SQL = FACT_CANDIDATES_CTE + """,
+t AS (
+  SELECT coalesce(sum(rows_with_id), 0) AS r, coalesce(sum(lines_with_id), 0) AS l, count(*) AS ids,
+         count(*) FILTER (WHERE reason = 'too_long') AS tl, count(*) FILTER (WHERE reason = 'out_of_range') AS oor
+  FROM checked
+)
+SELECT 'exact_repeat' AS outcome, (r - l)::BIGINT AS lines FROM t
+UNION ALL SELECT 'duplicate_row_id', (l - ids)::BIGINT FROM t
+UNION ALL SELECT 'too_long', tl::BIGINT FROM t
+UNION ALL SELECT 'out_of_range', oor::BIGINT FROM t
+UNION ALL SELECT 'loaded', (ids - tl - oor)::BIGINT FROM t
+"""
+
+
+def _orphan_sql(table: str, row_key: str, key: str, parent: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, {row_key}::VARCHAR AS row_key, '{key}' AS column_name, {key}::VARCHAR AS value "
+        f"FROM {table} t WHERE {key} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} = t.{key})"
+    )
+
+
+FOREIGN_KEY_ORPHANS_SQL = "\nUNION ALL\n".join([
+    _orphan_sql("fact_orders", "row_id", "customer_id", "dim_customer"),
+    _orphan_sql("fact_orders", "row_id", "product_id", "dim_product"),
+    _orphan_sql("fact_orders", "row_id", "ship_mode_id", "dim_ship_mode"),
+    _orphan_sql("dim_customer", "customer_id", "segment_id", "dim_segment"),
+    _orphan_sql("dim_customer", "customer_id", "region_id", "dim_region"),
+])
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS row_count FROM {name}" for name in STAR_TABLES
+)

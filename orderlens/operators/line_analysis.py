@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.rounding import cents, exact_amount
-from orderlens.operators.cleaning import POSITION
+from orderlens.functions.sqltext import sql_amount, sql_cents, sql_exact_ratio
+from orderlens.operators.cleaning import CLEAN_LINES_CTE, POSITION
 
 ATTRIBUTES = ["customer_name", "segment", "city", "state", "postal_code", "region"]
 
@@ -183,3 +184,85 @@ def customer_attribute_history(lines: DataFrame) -> DataFrame:
     return runs.join(following, ["customer_id", "version"], "left").select(
         "customer_id", "version", *ATTRIBUTES, "valid_from", "valid_to", "lines"
     )
+
+
+# DuckDB twins, written with per-customer windows (fine for a single-machine check).
+
+CUSTOMER_REGION_SPREAD_SQL = CLEAN_LINES_CTE + """,
+x AS (
+  SELECT customer_id, region,
+         first_value(region) OVER (PARTITION BY customer_id ORDER BY position) AS fr
+  FROM clean_lines WHERE customer_id IS NOT NULL
+)
+SELECT customer_id, count(DISTINCT region)::BIGINT AS regions, any_value(fr) AS first_region,
+       count(*)::BIGINT AS lines,
+       (CASE WHEN any_value(fr) IS NOT NULL THEN count(*) FILTER (WHERE region IS DISTINCT FROM fr) ELSE 0 END)::BIGINT
+         AS lines_outside_first
+FROM x GROUP BY customer_id HAVING count(DISTINCT region) >= 2
+"""
+
+PRODUCT_NAME_CONFLICTS_SQL = CLEAN_LINES_CTE + """,
+x AS (
+  SELECT product_id, count(DISTINCT product_name) AS names, count(DISTINCT category) AS categories,
+         count(DISTINCT sub_category) AS sub_categories, min({'p': position, 'n': product_name}) AS head,
+         count(*) AS lines
+  FROM clean_lines WHERE product_id IS NOT NULL GROUP BY product_id
+)
+SELECT product_id, names::BIGINT AS names, categories::BIGINT AS categories, sub_categories::BIGINT AS sub_categories,
+       head.n AS first_name, lines::BIGINT AS lines
+FROM x WHERE names > 1 OR categories > 1 OR sub_categories > 1
+"""
+
+NEW_DIMENSION_MEMBERS_SQL = CLEAN_LINES_CTE + """,
+c AS (SELECT customer_id AS id, min(position) AS p, count(*) AS n FROM clean_lines WHERE customer_id IS NOT NULL GROUP BY 1),
+p AS (SELECT product_id AS id, min(position) AS p, count(*) AS n FROM clean_lines WHERE product_id IS NOT NULL GROUP BY 1)
+SELECT 'customer' AS kind, id AS member_id, p.source_file AS first_source_file, p.line_no AS first_line_no,
+       n::BIGINT AS lines
+FROM c WHERE id NOT IN (SELECT customer_id FROM dim_customer)
+UNION ALL
+SELECT 'product', id, p.source_file, p.line_no, n::BIGINT FROM p WHERE id NOT IN (SELECT product_id FROM dim_product)
+"""
+
+CENT_ROUNDING_RECONCILIATION_SQL = CLEAN_LINES_CTE + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS measure, sum({sql_amount(m)})::DECIMAL(30,4) AS unrounded_total, "
+    f"sum({sql_cents(m)})::DECIMAL(30,2) AS cent_total, "
+    f"(sum({sql_cents(m)}) - sum({sql_amount(m)}))::DECIMAL(30,4) AS difference, count({m})::BIGINT AS lines "
+    f"FROM clean_lines"
+    for m in ("sales", "profit")
+)
+
+STATE_PERFORMANCE_SQL = CLEAN_LINES_CTE + f"""
+SELECT region, state, count(*)::BIGINT AS lines,
+       {sql_exact_ratio(f"sum({sql_amount('sales')})", '1', 2, scale=4)} AS revenue,
+       {sql_exact_ratio(f"sum({sql_amount('profit')})", '1', 2, scale=4)} AS profit,
+       count(DISTINCT customer_id)::BIGINT AS customers
+FROM clean_lines GROUP BY region, state
+"""
+
+CUSTOMER_ATTRIBUTE_HISTORY_SQL = CLEAN_LINES_CTE + """,
+x AS (
+  SELECT customer_id, order_date, position,
+         {'customer_name': customer_name, 'segment': segment, 'city': city, 'state': state,
+          'postal_code': postal_code, 'region': region} AS a
+  FROM clean_lines WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+y AS (
+  SELECT *, lag(a) OVER (PARTITION BY customer_id ORDER BY order_date, position) AS prev,
+         row_number() OVER (PARTITION BY customer_id ORDER BY order_date, position) AS k
+  FROM x
+),
+z AS (
+  SELECT *, sum(CASE WHEN k = 1 OR a IS DISTINCT FROM prev THEN 1 ELSE 0 END)
+              OVER (PARTITION BY customer_id ORDER BY order_date, position ROWS UNBOUNDED PRECEDING) AS version
+  FROM y
+),
+v AS (
+  SELECT customer_id, version, min({'d': order_date, 'p': position, 'a': a}) AS head, count(*) AS lines
+  FROM z GROUP BY customer_id, version
+)
+SELECT customer_id, version::INT AS version, head.a.customer_name AS customer_name, head.a.segment AS segment,
+       head.a.city AS city, head.a.state AS state, head.a.postal_code AS postal_code, head.a.region AS region,
+       head.d AS valid_from, lead(head.d) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to,
+       lines::BIGINT AS lines
+FROM v
+"""

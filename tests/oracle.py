@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9) + 0.0
+        return v + 0.0
     if isinstance(v, Decimal):
         return Decimal(v).normalize() if v != 0 else Decimal(0)
     if isinstance(v, dt.datetime):
@@ -61,4 +61,10 @@ def assert_same(df, folder: str, sql: str, ordered: bool = False) -> None:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert len(g) == len(w) and all(_same_value(a, b) for a, b in zip(g, w)), (g, w)
+
+
+def _same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
