@@ -1,0 +1 @@
+"""Structured Streaming jobs over export lines as files land."""

@@ -23,7 +23,10 @@ from orderlens.operators import (
     star,
     summaries,
 )
+from orderlens.plans import refresh
 from orderlens.sources.tables import read_export_files, read_order_lines, read_star
+from orderlens.streaming import ingest
+from orderlens.streaming.ingest import StreamSource
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,3 +294,74 @@ def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_line_sample(spark: SparkSession, folder: str) -> DataFrame:
     return approx.stratified_line_sample(read_star(spark, folder).fact_orders)
+
+
+# Jobs that write datasets, under the session's warehouse folder.
+
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    root = refresh.output_root(spark, folder, "build_star_schema")
+    lines = refresh.run_clean(spark, read_order_lines(spark, folder), root)
+    return refresh.build_star_schema(spark, lines, root)
+
+
+def export_report_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    root = refresh.output_root(spark, folder, "export_report_bundle")
+    return refresh.export_report_bundle(spark, read_star(spark, folder), root)
+
+
+def refresh_raw_to_reports(spark: SparkSession, folder: str) -> DataFrame:
+    root = refresh.output_root(spark, folder, "refresh_raw_to_reports")
+    return refresh.refresh_raw_to_reports(spark, read_order_lines(spark, folder), root)
+
+
+def incremental_star_merge(spark: SparkSession, folder: str) -> DataFrame:
+    root = refresh.output_root(spark, folder, "incremental_star_merge")
+    return refresh.incremental_star_merge(spark, folder, read_order_lines(spark, folder), root)
+
+
+# Revenue, profit and lines per order year and customer region, a typical question put to the star.
+DEFAULT_STAR_SQL = """
+SELECT f.order_year, r.region, COUNT(*) AS lines, SUM(f.sales) AS revenue, SUM(f.profit) AS profit
+FROM fact_orders f
+JOIN dim_customer c ON f.customer_id = c.customer_id
+JOIN dim_region r ON c.region_id = r.region_id
+GROUP BY f.order_year, r.region
+"""
+
+
+def adhoc_sql_over_star(spark: SparkSession, folder: str, sql: str = DEFAULT_STAR_SQL) -> DataFrame:
+    return reports.run_sql(spark, read_star(spark, folder), sql)
+
+
+# Streaming jobs: the folder's order_lines file is the landing stream.
+
+def _stream(spark: SparkSession, folder: str, job: str):
+    from orderlens.session import checkpoint_dir
+
+    root = refresh.output_root(spark, folder, job)
+    checkpoints = checkpoint_dir(spark).rstrip("/") + "/" + root.rsplit("/orderlens/", 1)[1]
+    return StreamSource(folder, glob="order_lines*"), f"{root}/output", checkpoints
+
+
+def streaming_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    source, target, checkpoint = _stream(spark, folder, "streaming_line_ingest")
+    ingest.streaming_line_ingest(spark, source, target, checkpoint)
+    return ingest.read_ingested_lines(spark, target)
+
+
+def streaming_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    source, target, checkpoint = _stream(spark, folder, "streaming_monthly_trend")
+    ingest.streaming_monthly_trend(spark, source, target, checkpoint)
+    return spark.read.parquet(target)
+
+
+def streaming_hourly_landing_volume(spark: SparkSession, folder: str) -> DataFrame:
+    source, target, checkpoint = _stream(spark, folder, "streaming_hourly_landing_volume")
+    ingest.streaming_hourly_landing_volume(spark, source, read_export_files(spark, folder), target, checkpoint)
+    return spark.read.parquet(target)
+
+
+def streaming_daily_revenue_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    source, target, checkpoint = _stream(spark, folder, "streaming_daily_revenue_watermark")
+    ingest.streaming_daily_revenue_watermark(spark, source, target, checkpoint)
+    return spark.read.parquet(target)
