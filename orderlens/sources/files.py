@@ -52,7 +52,7 @@ def read_orders_csv(
             )
             df.schema  # resolve now, so a missing path moves on to the next candidate
         except AnalysisException as exc:
-            errors.append(f"{path}: {exc.getErrorClass() or exc}")
+            errors.append(f"{path}: {exc.getCondition() or exc}")
             continue
         return _bind_export(df, null_tokens)
     raise FileNotFoundError("no candidate export exists: " + "; ".join(errors or candidates))
