@@ -58,6 +58,26 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return featured.select(*CLEAN_COLUMNS, POSITION, COPIES)
 
 
+def line_copies(raw: DataFrame) -> DataFrame:
+    """Every raw row cleaned on its own (no de-duplication), with its own ``position``.
+
+    Copies of a line carry the same values, and a clean line's position is
+    the earliest of its copies', so "the first line by position" for any key
+    is the same over these rows as over de-duplicated clean lines.  Jobs that
+    only pick first lines (lookups, dimensions, the fact) use this and skip
+    the shuffle on all twenty columns; jobs that count lines must use
+    :func:`clean_lines`.
+    """
+    typed = raw.select(
+        *[
+            parse_date(F.col(c)).alias(c) if c in ("order_date", "ship_date") else F.col(c)
+            for c in EXPORT_COLUMNS
+        ],
+        line_position().alias(POSITION),
+    )
+    return add_features(typed).select(*CLEAN_COLUMNS, POSITION)
+
+
 def clean_order_lines(raw: DataFrame) -> DataFrame:
     """Typed, de-duplicated clean lines: the twenty export columns and nine derived ones."""
     return clean_lines(raw).select(*CLEAN_COLUMNS)

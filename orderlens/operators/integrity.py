@@ -104,6 +104,48 @@ def load_audit(lines: DataFrame) -> DataFrame:
     return totals.select(F.inline(outcomes))
 
 
+def enforce_primary_key(df: DataFrame, key: str, order_by: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into the first per ``key`` by ``order_by`` (kept) and all later ones (rejected).
+
+    A null key is a key like any other.  ``order_by`` must be unique within a key.  The first of each key comes
+    from a partially aggregated ``min``, and rows are matched back on the key
+    and its first value, so a hot key is spread by the second join column.
+    """
+    firsts = df.groupBy(F.col(key).alias("_key")).agg(F.min(order_by).alias("_first"))
+    matched = df.join(firsts, df[key].eqNullSafe(firsts["_key"])).drop("_key")
+    kept = matched.where(F.col(order_by) == F.col("_first")).drop("_first")
+    rejected = matched.where(F.col(order_by) != F.col("_first")).drop("_first")
+    return kept, rejected
+
+
+def enforce_foreign_key(child: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None
+                        ) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose key is null or has a parent (kept) and the orphans (rejected)."""
+    missing = orphans(child, key, parent, parent_key)
+    kept = child.join(missing.select(key).distinct(), key, "left_anti")
+    return kept, missing
+
+
+def check_columns(df: DataFrame, limits: dict[str, int], not_null: list[str] = (),
+                  ranges: dict[str, int] | None = None, row_key: str = "row_id") -> DataFrame:
+    """Values breaking a ``NOT NULL``, a text length or a decimal range, one row per row and column.
+
+    ``limits`` maps text columns to their length in characters; ``ranges``
+    maps numeric columns to the magnitude their cent-rounded value must stay
+    below.
+    """
+    cells = [_violation(c, "null", F.lit(None).cast("string"), F.col(c).isNull()) for c in not_null]
+    cells += [
+        _violation(c, "too_long", F.col(c).cast("string"), F.coalesce(F.length(c) > n, F.lit(False)))
+        for c, n in limits.items()
+    ]
+    for c, limit in (ranges or {}).items():
+        rounded = cents(F.col(c).cast("double"))
+        broken = F.coalesce(F.abs(rounded) >= F.lit(limit), F.col(c).isNotNull() & rounded.isNull())
+        cells.append(_violation(c, "out_of_range", F.col(c).cast("string"), broken))
+    return df.select(row_key, F.inline(F.filter(F.array(*cells), lambda cell: cell.isNotNull())))
+
+
 def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None) -> DataFrame:
     """Rows of ``child`` whose non-null ``key`` has no parent row.
 

@@ -111,7 +111,7 @@ def amount_out_of_range() -> Column:
 
 
 def row_id_candidates(lines: DataFrame) -> DataFrame:
-    """Per ``row_id``, its first clean line by position, with the number of lines holding that id."""
+    """Per ``row_id``, its first line by position, with the number of lines (or copies) holding that id."""
     columns = [c for c in CLEAN_COLUMNS if c != "row_id"]
     agg = lines.groupBy("row_id").agg(
         F.min(F.struct(POSITION, *columns)).alias("_first"),

@@ -51,18 +51,24 @@ def output_root(spark: SparkSession, folder: str, job: str) -> str:
     return f"{warehouse}/orderlens/{os.path.basename(folder.rstrip('/'))}-{tag}/{job}"
 
 
-def write_dataset(df: DataFrame, path: str, partition_by: str | None = None, single_file: bool = False) -> None:
-    """Overwrite a Parquet dataset.  ``single_file`` keeps a small ordered result in row order."""
+def write_dataset(df: DataFrame, path: str, partition_by: str | None = None, single_file: bool = False,
+                  fmt: str = "parquet") -> None:
+    """Overwrite a dataset.  ``single_file`` keeps a small ordered result in row order."""
     if single_file:
         df = df.coalesce(1)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", True).option("escape", '"')
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    writer.save(path)
 
 
-def _counts(spark: SparkSession, name_column: str, paths: dict[str, str]) -> DataFrame:
-    rows = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
+def _counts(spark: SparkSession, name_column: str, paths: dict[str, str], fmt: str = "parquet") -> DataFrame:
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("escape", '"')
+    rows = [(name, reader.load(path).count()) for name, path in paths.items()]
     return spark.createDataFrame(rows, f"{name_column} string, row_count bigint")
 
 
@@ -110,8 +116,8 @@ def read_built_star(spark: SparkSession, root: str) -> Star:
     return Star(**tables)
 
 
-def export_report_bundle(spark: SparkSession, star: Star, root: str) -> DataFrame:
-    """Write the eight reports as named datasets, in their row order, and return a manifest.
+def export_report_bundle(spark: SparkSession, star: Star, root: str, fmt: str = "parquet") -> DataFrame:
+    """Write the eight reports as named datasets (Parquet, CSV or JSON), in row order; return a manifest.
 
     The fact is read once and kept (memory, spilling to disk) while the eight
     reports run over it.
@@ -123,10 +129,10 @@ def export_report_bundle(spark: SparkSession, star: Star, root: str) -> DataFram
         for key, report in reports.REPORTS.items():
             name = reports.REPORT_NAMES[key]
             paths[name] = f"{root}/reports/{name}"
-            write_dataset(report(cached), paths[name], single_file=True)
+            write_dataset(report(cached), paths[name], single_file=True, fmt=fmt)
     finally:
         kept.unpersist()
-    return _counts(spark, "report_name", paths)
+    return _counts(spark, "report_name", paths, fmt)
 
 
 def refresh_raw_to_reports(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:

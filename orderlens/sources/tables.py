@@ -8,27 +8,26 @@ columns bind by name and types never depend on inference.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.schemas import EXPORT_FILES_SCHEMA, RAW_SCHEMA, STAR_SCHEMAS, STAR_TABLES
 
 
-def table_path(folder: str, name: str) -> str:
-    """Path of a table in a folder: ``<name>.parquet`` when present, else ``<name>``."""
-    candidate = f"{folder.rstrip('/')}/{name}.parquet"
-    if "://" in folder or os.path.exists(candidate):
-        return candidate
-    return f"{folder.rstrip('/')}/{name}"
-
-
 def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
+    """Read table ``name`` of a folder, stored as ``<name>.parquet`` or, failing that, ``<name>``."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    base = folder.rstrip("/")
+    try:
+        return reader.parquet(f"{base}/{name}.parquet")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return reader.parquet(f"{base}/{name}")
 
 
 def read_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +59,19 @@ class Star:
             df.createOrReplaceTempView(prefix + name)
 
 
+def write_star(star: Star, folder: str, fact_partition: str | None = "order_year") -> None:
+    """Replace the six tables under ``folder`` (one dataset per table; the fact partitioned by year).
+
+    There is no transaction across tables: a failed write is recovered by
+    writing again.  Never point ``folder`` at the star being read.
+    """
+    for name, df in star.tables().items():
+        writer = df.write.mode("overwrite")
+        if name == "fact_orders" and fact_partition:
+            writer = writer.partitionBy(fact_partition)
+        writer.parquet(f"{folder.rstrip('/')}/{name}")
+
+
 def read_star(spark: SparkSession, folder: str) -> Star:
     """Read the six star tables of a folder with their declared schemas."""
     return Star(**{name: read_table(spark, folder, name, STAR_SCHEMAS[name]) for name in STAR_TABLES})

@@ -33,6 +33,11 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_lines(read_order_lines(spark, folder))
 
 
+def _first_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows cleaned one by one: enough for jobs that only pick each key's first line."""
+    return cleaning.line_copies(read_order_lines(spark, folder))
+
+
 # Cleaning and the star built from raw lines.
 
 def clean_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,28 +45,28 @@ def clean_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_region_build(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_region_build(_lines(spark, folder))
+    return star.dim_region_build(_first_lines(spark, folder))
 
 
 def dim_segment_build(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_segment_build(_lines(spark, folder))
+    return star.dim_segment_build(_first_lines(spark, folder))
 
 
 def dim_ship_mode_build(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_ship_mode_build(_lines(spark, folder))
+    return star.dim_ship_mode_build(_first_lines(spark, folder))
 
 
 def dim_customer_build(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _lines(spark, folder)
+    lines = _first_lines(spark, folder)
     return star.dim_customer_build(lines, star.dim_segment_build(lines), star.dim_region_build(lines))
 
 
 def dim_product_build(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_product_build(_lines(spark, folder))
+    return star.dim_product_build(_first_lines(spark, folder))
 
 
 def fact_orders_build(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _lines(spark, folder)
+    lines = _first_lines(spark, folder)
     return star.fact_orders_build(lines, star.dim_ship_mode_build(lines))
 
 

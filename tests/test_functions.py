@@ -86,3 +86,32 @@ def test_number_text_and_utc_date(spark):
     row = df.select(plain_number_text(F.col("x")), utc_date(F.col("t"))).first()
     assert row[0] == "1000000000.0"
     assert row[1] == dt.date(2025, 1, 1)
+
+
+def test_key_enforcement_splits_every_row(spark):
+    from orderlens.operators.integrity import check_columns, enforce_foreign_key, enforce_primary_key
+
+    # Made-up rows: key 1 three times, key 2 once, a null key, and a child with an unknown parent.
+    rows = spark.createDataFrame([(1, 3, "c"), (1, 1, "a"), (1, 2, "b"), (2, 5, "x"), (None, 4, "n")],
+                                 "k int, pos int, v string")
+    kept, rejected = enforce_primary_key(rows, "k", "pos")
+    assert sorted((r.k or 0, r.pos) for r in kept.collect()) == [(0, 4), (1, 1), (2, 5)]
+    assert sorted((r.k, r.pos) for r in rejected.collect()) == [(1, 2), (1, 3)]
+    parents = spark.createDataFrame([(1,), (3,)], "k int")
+    fk_kept, fk_rejected = enforce_foreign_key(rows, "k", parents)
+    assert fk_kept.count() + fk_rejected.count() == rows.count()
+    assert [r.k for r in fk_rejected.collect()] == [2]
+    bad = check_columns(rows.withColumn("row_id", F.col("pos")), {"v": 0}, not_null=["k"])
+    assert sorted((r.row_id, r.column_name, r.reason) for r in bad.collect())[:2] == [(1, "v", "too_long"), (2, "v", "too_long")]
+    assert (4, "k", "null") in [(r.row_id, r.column_name, r.reason) for r in bad.collect()]
+
+
+def test_column_renaming_refuses_collisions(spark):
+    import pytest as _pytest
+
+    from orderlens.functions.headers import normalize_columns
+
+    df = spark.createDataFrame([(1, 2)], "`Order Date` int, `Ship-Date` int")
+    assert normalize_columns(df).columns == ["Order_Date", "Ship_Date"]
+    with _pytest.raises(ValueError):
+        normalize_columns(spark.createDataFrame([(1, 2)], "`A B` int, `A-B` int"))
