@@ -13,6 +13,8 @@ rounded once, half away from zero, as SQL ``ROUND`` does.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,36 +46,80 @@ def _ratio_pct(profit: Column, revenue: Column) -> Column:
     return exact_ratio(profit, revenue, 2, HALF_UP, factor=100, scale=2)
 
 
-def _per_customer(fact: DataFrame) -> DataFrame:
-    """Fact measures pre-aggregated per customer id."""
-    return (
-        fact.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.count("order_id").alias("n_orders"),
-            F.sum("sales").alias("s_sales"),
-            F.count("sales").alias("n_sales"),
-            F.sum("profit").alias("s_profit"),
-            F.sum("profit_margin").alias("s_margin"),
-            F.count("profit_margin").alias("n_margin"),
-        )
-    )
+def _rollup_measures() -> list[Column]:
+    """Every per-key measure the reports use; unused ones are pruned by Catalyst."""
+    return [
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("order_id").alias("n_orders"),
+        F.sum("sales").alias("s_sales"),
+        F.count("sales").alias("n_sales"),
+        F.sum("profit").alias("s_profit"),
+        F.count("profit").alias("n_profit"),
+        F.sum("profit_margin").alias("s_margin"),
+        F.count("profit_margin").alias("n_margin"),
+        F.sum("is_loss").alias("s_loss"),
+        F.sum("discount").alias("s_discount"),
+        F.count("discount").alias("n_discount"),
+        F.sum("shipping_days").alias("s_days"),
+        F.count("shipping_days").alias("n_days"),
+    ]
 
 
-def _per_product(fact: DataFrame) -> DataFrame:
-    """Fact measures pre-aggregated per product id."""
-    return (
-        fact.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(
-            F.count("order_id").alias("n_orders"),
-            F.sum("sales").alias("s_sales"),
-            F.sum("profit").alias("s_profit"),
-            F.sum("is_loss").alias("s_loss"),
-            F.sum("discount").alias("s_discount"),
-            F.count("discount").alias("n_discount"),
-        )
+MONTH_KEYS = ["order_year", "order_month", "order_month_name"]
+_ROLLUP_SETS = {
+    "per_customer": ["customer_id"],
+    "per_product": ["product_id"],
+    "per_ship_mode": ["ship_mode_id"],
+    "per_band": ["discount_band"],
+    "per_month": MONTH_KEYS,
+}
+_ROLLUP_KEYS = ["customer_id", "product_id", "ship_mode_id", "discount_band", *MONTH_KEYS]
+_NON_NULL_KEYS = {"per_customer": "customer_id", "per_product": "product_id", "per_ship_mode": "ship_mode_id"}
+
+
+@dataclass(frozen=True)
+class Rollups:
+    """The fact's measures per customer, product, ship mode, discount band and month.
+
+    Customer, product and ship-mode rollups leave out null keys (their joins
+    would drop them); band and month rollups keep a null group.
+    """
+
+    per_customer: DataFrame
+    per_product: DataFrame
+    per_ship_mode: DataFrame
+    per_band: DataFrame
+    per_month: DataFrame
+
+
+def fact_rollups(fact: DataFrame) -> Rollups:
+    """Each rollup as its own lazy aggregate (a report then scans the fact once for what it needs)."""
+    parts = {}
+    for name, keys in _ROLLUP_SETS.items():
+        rows = fact.where(F.col(_NON_NULL_KEYS[name]).isNotNull()) if name in _NON_NULL_KEYS else fact
+        parts[name] = rows.groupBy(*keys).agg(*_rollup_measures())
+    return Rollups(**parts)
+
+
+def shared_rollups(fact: DataFrame) -> tuple[Rollups, DataFrame]:
+    """All five rollups from one pass over the fact (grouping sets), to be kept for several reports.
+
+    Returns the rollups and the single aggregate they are cut from; persist
+    that aggregate to read the fact only once.  Its size is the number of
+    customers, products, ship modes, bands and months, not of lines.
+    """
+    n = len(_ROLLUP_KEYS)
+    agg = fact.groupingSets([[F.col(k) for k in keys] for keys in _ROLLUP_SETS.values()], *_ROLLUP_KEYS).agg(
+        F.grouping_id().alias("_set"), *_rollup_measures()
     )
+    parts = {}
+    for name, keys in _ROLLUP_SETS.items():
+        set_id = sum(1 << (n - 1 - i) for i, k in enumerate(_ROLLUP_KEYS) if k not in keys)
+        rows = agg.where(F.col("_set") == set_id)
+        if name in _NON_NULL_KEYS:
+            rows = rows.where(F.col(_NON_NULL_KEYS[name]).isNotNull())
+        parts[name] = rows.select(*keys, *[m for m in agg.columns if m[:2] in ("n_", "s_")])
+    return Rollups(**parts), agg
 
 
 def _customers_with(star: Star, label: str) -> DataFrame:
@@ -85,12 +131,12 @@ def _customers_with(star: Star, label: str) -> DataFrame:
     )
 
 
-def regional_performance(star: Star) -> DataFrame:
+def regional_performance(star: Star, rollups: Rollups | None = None) -> DataFrame:
     """Lines, revenue, profit and mean line margin per customer region; most profitable first.
 
     A line's region is its customer's stored region, even when it shipped elsewhere.
     """
-    joined = _per_customer(star.fact_orders).join(_customers_with(star, "region"), "customer_id")
+    joined = (rollups or fact_rollups(star.fact_orders)).per_customer.join(_customers_with(star, "region"), "customer_id")
     agg = joined.groupBy("region").agg(
         F.sum("n_orders").alias("total_orders"),
         _money(F.sum("s_sales")).alias("total_revenue"),
@@ -100,9 +146,9 @@ def regional_performance(star: Star) -> DataFrame:
     return agg.orderBy(F.col("total_profit").desc_nulls_last(), F.col("region").asc())
 
 
-def top_products(star: Star, k: int = 10) -> DataFrame:
+def top_products(star: Star, k: int = 10, rollups: Rollups | None = None) -> DataFrame:
     """The ``k`` products (by id, never name) with the highest total profit."""
-    joined = _per_product(star.fact_orders).join(star.dim_product, "product_id")
+    joined = (rollups or fact_rollups(star.fact_orders)).per_product.join(star.dim_product, "product_id")
     out = joined.select(
         "product_id", "product_name", "category", "sub_category",
         _money(F.col("s_profit")).alias("total_profit"),
@@ -112,9 +158,9 @@ def top_products(star: Star, k: int = 10) -> DataFrame:
     return out.orderBy(F.col("total_profit").desc_nulls_last(), F.col("product_id").asc()).limit(k)
 
 
-def category_margins(star: Star) -> DataFrame:
+def category_margins(star: Star, rollups: Rollups | None = None) -> DataFrame:
     """Revenue, profit, revenue-weighted margin and loss lines per category and sub-category."""
-    joined = _per_product(star.fact_orders).join(star.dim_product, "product_id")
+    joined = (rollups or fact_rollups(star.fact_orders)).per_product.join(star.dim_product, "product_id")
     agg = joined.groupBy("category", "sub_category").agg(
         F.sum("s_sales").alias("_s"),
         F.sum("s_profit").alias("_p"),
@@ -134,37 +180,38 @@ def category_margins(star: Star) -> DataFrame:
     )
 
 
-def _band_measures() -> list[Column]:
-    return [
-        F.count("order_id").alias("total_orders"),
-        exact_ratio(F.sum("discount"), F.count("discount"), 1, factor=100, scale=2).alias("avg_discount_pct"),
-        exact_ratio(F.sum("profit"), F.count("profit"), 2, scale=2).alias("avg_profit"),
-        _money(F.sum("profit")).alias("total_profit"),
-        F.sum("is_loss").cast("long").alias("loss_orders"),
-        exact_ratio(F.sum("is_loss"), F.count(F.lit(1)), 1, factor=100, scale=0).alias("loss_rate_pct"),
-    ]
+def _band_report(per_band: DataFrame) -> DataFrame:
+    return per_band.select(
+        "discount_band",
+        F.col("n_orders").alias("total_orders"),
+        exact_ratio(F.col("s_discount"), F.col("n_discount"), 1, factor=100, scale=2).alias("avg_discount_pct"),
+        exact_ratio(F.col("s_profit"), F.col("n_profit"), 2, scale=2).alias("avg_profit"),
+        _money(F.col("s_profit")).alias("total_profit"),
+        F.col("s_loss").cast("long").alias("loss_orders"),
+        exact_ratio(F.col("s_loss"), F.col("n_rows"), 1, factor=100, scale=0).alias("loss_rate_pct"),
+    )
 
 
-def discount_impact(star: Star) -> DataFrame:
+def discount_impact(star: Star, rollups: Rollups | None = None) -> DataFrame:
     """Per stored discount band: lines, mean discount, mean and total profit, loss lines and rate."""
-    agg = star.fact_orders.groupBy("discount_band").agg(*_band_measures())
-    return agg.orderBy(F.col("avg_discount_pct").asc_nulls_first(), F.col("discount_band").asc_nulls_first())
+    out = _band_report((rollups or fact_rollups(star.fact_orders)).per_band)
+    return out.orderBy(F.col("avg_discount_pct").asc_nulls_first(), F.col("discount_band").asc_nulls_first())
 
 
-def monthly_trend(star: Star) -> DataFrame:
+def monthly_trend(star: Star, rollups: Rollups | None = None) -> DataFrame:
     """Revenue, profit and line count per calendar month of order date, in time order."""
-    keys = ["order_year", "order_month", "order_month_name"]
-    agg = star.fact_orders.groupBy(*keys).agg(
-        _money(F.sum("sales")).alias("monthly_revenue"),
-        _money(F.sum("profit")).alias("monthly_profit"),
-        F.count("order_id").alias("orders"),
+    out = (rollups or fact_rollups(star.fact_orders)).per_month.select(
+        *MONTH_KEYS,
+        _money(F.col("s_sales")).alias("monthly_revenue"),
+        _money(F.col("s_profit")).alias("monthly_profit"),
+        F.col("n_orders").alias("orders"),
     )
-    return agg.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+    return out.orderBy(*[F.col(k).asc_nulls_first() for k in MONTH_KEYS])
 
 
-def customer_segments(star: Star) -> DataFrame:
+def customer_segments(star: Star, rollups: Rollups | None = None) -> DataFrame:
     """Per segment: distinct customers, lines, revenue, profit, mean line value and weighted margin."""
-    joined = _per_customer(star.fact_orders).join(_customers_with(star, "segment"), "customer_id")
+    joined = (rollups or fact_rollups(star.fact_orders)).per_customer.join(_customers_with(star, "segment"), "customer_id")
     agg = joined.groupBy("segment").agg(
         F.count(F.lit(1)).alias("unique_customers"),
         F.sum("n_orders").alias("total_orders"),
@@ -182,21 +229,9 @@ def customer_segments(star: Star) -> DataFrame:
     return out.orderBy(F.col("total_profit").desc_nulls_last(), F.col("segment").asc())
 
 
-def shipping_analysis(star: Star) -> DataFrame:
+def shipping_analysis(star: Star, rollups: Rollups | None = None) -> DataFrame:
     """Per ship mode: lines, mean shipping days, revenue, profit and mean line margin; fastest first."""
-    per_mode = (
-        star.fact_orders.where(F.col("ship_mode_id").isNotNull())
-        .groupBy("ship_mode_id")
-        .agg(
-            F.count("order_id").alias("n_orders"),
-            F.sum("shipping_days").alias("s_days"),
-            F.count("shipping_days").alias("n_days"),
-            F.sum("sales").alias("s_sales"),
-            F.sum("profit").alias("s_profit"),
-            F.sum("profit_margin").alias("s_margin"),
-            F.count("profit_margin").alias("n_margin"),
-        )
-    )
+    per_mode = (rollups or fact_rollups(star.fact_orders)).per_ship_mode
     joined = per_mode.join(star.dim_ship_mode.select("ship_mode_id", "ship_mode"), "ship_mode_id")
     agg = joined.groupBy("ship_mode").agg(
         F.sum("n_orders").alias("total_orders"),
@@ -208,9 +243,10 @@ def shipping_analysis(star: Star) -> DataFrame:
     return agg.orderBy(F.col("avg_shipping_days").asc_nulls_first(), F.col("ship_mode").asc())
 
 
-def loss_making_products(star: Star, losses_above: int = 3, k: int = 15) -> DataFrame:
+def loss_making_products(star: Star, losses_above: int = 3, k: int = 15, rollups: Rollups | None = None
+                         ) -> DataFrame:
     """The ``k`` lowest-profit products among those with more than ``losses_above`` loss lines."""
-    per_product = _per_product(star.fact_orders).where(F.col("s_loss") > losses_above)
+    per_product = (rollups or fact_rollups(star.fact_orders)).per_product.where(F.col("s_loss") > losses_above)
     joined = per_product.join(star.dim_product, "product_id")
     out = joined.select(
         "product_id", "product_name", "category", "sub_category",
@@ -222,9 +258,9 @@ def loss_making_products(star: Star, losses_above: int = 3, k: int = 15) -> Data
     return out.orderBy(F.col("total_profit").asc_nulls_first(), F.col("product_id").asc()).limit(k)
 
 
-def category_weighted_margin(star: Star) -> DataFrame:
+def category_weighted_margin(star: Star, rollups: Rollups | None = None) -> DataFrame:
     """Revenue-weighted profit margin per product category."""
-    joined = _per_product(star.fact_orders).join(star.dim_product, "product_id")
+    joined = (rollups or fact_rollups(star.fact_orders)).per_product.join(star.dim_product, "product_id")
     agg = joined.groupBy("category").agg(F.sum("s_sales").alias("_s"), F.sum("s_profit").alias("_p"))
     out = agg.select(
         "category",
@@ -235,12 +271,12 @@ def category_weighted_margin(star: Star) -> DataFrame:
     return out.orderBy(F.col("profit_margin_pct").desc_nulls_last(), F.col("category").asc())
 
 
-def segment_revenue_share(star: Star) -> DataFrame:
+def segment_revenue_share(star: Star, rollups: Rollups | None = None) -> DataFrame:
     """Each customer segment's share of total revenue, in percent.
 
     The total is a window over the aggregated segment rows (a handful), not over lines.
     """
-    joined = _per_customer(star.fact_orders).join(_customers_with(star, "segment"), "customer_id")
+    joined = (rollups or fact_rollups(star.fact_orders)).per_customer.join(_customers_with(star, "segment"), "customer_id")
     agg = joined.groupBy("segment").agg(F.sum("s_sales").alias("_s"))
     total = F.sum("_s").over(Window.partitionBy())
     out = agg.select(
@@ -267,16 +303,12 @@ def peak_quarter_by_year(star: Star) -> DataFrame:
     )
 
 
-def discount_break_even(star: Star) -> DataFrame:
+def discount_break_even(star: Star, rollups: Rollups | None = None) -> DataFrame:
     """The lowest discount band whose lines lose money in total; no row when none does."""
-    agg = (
-        star.fact_orders.where(F.col("discount_band").isNotNull())
-        .groupBy("discount_band")
-        .agg(*_band_measures())
-        .where(F.col("total_profit") < 0)
-    )
+    bands = (rollups or fact_rollups(star.fact_orders)).per_band.where(F.col("discount_band").isNotNull())
+    losing = _band_report(bands).where(F.col("total_profit") < 0)
     return (
-        agg.select("discount_band", "avg_discount_pct", "total_profit", "loss_rate_pct")
+        losing.select("discount_band", "avg_discount_pct", "total_profit", "loss_rate_pct")
         .orderBy(F.col("avg_discount_pct").asc_nulls_last(), F.col("discount_band").asc())
         .limit(1)
     )

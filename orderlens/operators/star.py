@@ -163,21 +163,27 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
     ``duplicate_row_id`` for every line after the first holding a row id,
     ``too_long`` or ``out_of_range`` for a first line that breaks a limit.
+    Only a narrow aggregate (row id, first position, line count) is built;
+    the few row ids with several lines, and the few lines breaking a limit,
+    are then matched back to the lines.
     """
     loc = [
         F.col(f"{POSITION}.source_file").alias("source_file"),
         F.col(f"{POSITION}.line_no").alias("line_no"),
     ]
-    candidates = row_id_candidates(lines)
-    bad = candidates.select(*CLEAN_COLUMNS, *loc, rejection_reason().alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
-    shared = candidates.where(F.col("lines_with_id") > 1).select("row_id", F.col(POSITION).alias("_kept"))
+    firsts = lines.groupBy("row_id").agg(F.min(POSITION).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    shared = firsts.where(F.col("_n") > 1).select("row_id", "_first")
     later = (
         lines.join(shared, "row_id")
-        .where(F.col(POSITION) != F.col("_kept"))
+        .where(F.col(POSITION) != F.col("_first"))
         .select(*CLEAN_COLUMNS, *loc, F.lit("duplicate_row_id").alias("reason"))
     )
+    breaking = lines.select("*", rejection_reason().alias("reason")).where(F.col("reason").isNotNull())
+    bad = (
+        breaking.join(firsts.select("row_id", "_first"), "row_id")
+        .where(F.col(POSITION) == F.col("_first"))
+        .select(*CLEAN_COLUMNS, *loc, "reason")
+    )
     return bad.unionByName(later)
 
 

@@ -24,7 +24,7 @@ import hashlib
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, integrity, profiling, reports
@@ -38,7 +38,7 @@ from orderlens.operators.star import (
     fact_orders_build,
     rejected_lines,
 )
-from orderlens.schemas import CLEAN_COLUMNS, STAR_SCHEMAS, STAR_TABLES
+from orderlens.schemas import CLEAN_COLUMNS, EXPORT_COLUMNS, STAR_SCHEMAS, STAR_TABLES
 from orderlens.sources.tables import Star, read_star
 
 FACT_PARTITION = "order_year"
@@ -52,8 +52,15 @@ def output_root(spark: SparkSession, folder: str, job: str) -> str:
 
 
 def write_dataset(df: DataFrame, path: str, partition_by: str | None = None, single_file: bool = False,
-                  fmt: str = "parquet") -> None:
-    """Overwrite a dataset.  ``single_file`` keeps a small ordered result in row order."""
+                  fmt: str = "parquet") -> int:
+    """Overwrite a dataset and return the number of rows written.
+
+    The count is an observed metric of the write itself, so no second job
+    reads the dataset back.  ``single_file`` keeps a small ordered result in
+    row order.
+    """
+    observed = Observation()
+    df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
     if single_file:
         df = df.coalesce(1)
     writer = df.write.mode("overwrite").format(fmt)
@@ -62,24 +69,33 @@ def write_dataset(df: DataFrame, path: str, partition_by: str | None = None, sin
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.save(path)
+    return int(observed.get["rows"])
 
 
-def _counts(spark: SparkSession, name_column: str, paths: dict[str, str], fmt: str = "parquet") -> DataFrame:
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"')
-    rows = [(name, reader.load(path).count()) for name, path in paths.items()]
-    return spark.createDataFrame(rows, f"{name_column} string, row_count bigint")
+def _manifest(spark: SparkSession, name_column: str, counts: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame(list(counts.items()), f"{name_column} string, row_count bigint")
 
 
 def run_clean(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
-    """Profile the raw lines, quarantine bad dates and write the clean lines; returns them as written."""
-    write_dataset(profiling.raw_table_shape(raw), f"{root}/profile/raw_table_shape", single_file=True)
-    write_dataset(profiling.null_profile(raw), f"{root}/profile/null_profile", single_file=True)
-    write_dataset(profiling.duplicate_line_count(raw), f"{root}/profile/duplicate_line_count", single_file=True)
-    write_dataset(profiling.date_parse_quarantine(raw), f"{root}/quarantine")
+    """Write the clean lines, profile them and quarantine bad dates; returns the clean lines as written.
+
+    The raw table is read in full once, to build the clean lines.  The
+    profile (row and column counts, nulls per column, exact repeats) comes
+    from the written clean lines weighted by their copy counts, which is
+    exact because copies are equal in every column; only the date nulls need
+    the raw date text, read with the quarantine in one narrow pass.
+    """
     write_dataset(cleaning.clean_lines(raw), f"{root}/clean_lines")
-    return spark.read.parquet(f"{root}/clean_lines")
+    lines = spark.read.parquet(f"{root}/clean_lines")
+    write_dataset(profiling.raw_table_shape(lines, copies=cleaning.COPIES), f"{root}/profile/raw_table_shape",
+                  single_file=True)
+    write_dataset(profiling.repeats_of_lines(lines), f"{root}/profile/duplicate_line_count", single_file=True)
+    dates = ["order_date", "ship_date"]
+    others = [c for c in EXPORT_COLUMNS if c not in dates]
+    nulls = profiling.null_counts(lines, others, copies=cleaning.COPIES).unionByName(profiling.null_counts(raw, dates))
+    write_dataset(profiling.nonzero_in_order(nulls), f"{root}/profile/null_profile", single_file=True)
+    write_dataset(profiling.date_parse_quarantine(raw), f"{root}/quarantine")
+    return lines
 
 
 def read_clean_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -95,16 +111,21 @@ def build_star_schema(spark: SparkSession, lines: DataFrame, root: str) -> DataF
     one row per table with the rows written.
     """
     star_root = f"{root}/star"
-    write_dataset(dim_region_build(lines), f"{star_root}/dim_region", single_file=True)
-    write_dataset(dim_segment_build(lines), f"{star_root}/dim_segment", single_file=True)
-    write_dataset(dim_ship_mode_build(lines), f"{star_root}/dim_ship_mode", single_file=True)
+    counts = {}
+    counts["dim_region"] = write_dataset(dim_region_build(lines), f"{star_root}/dim_region", single_file=True)
+    counts["dim_segment"] = write_dataset(dim_segment_build(lines), f"{star_root}/dim_segment", single_file=True)
+    counts["dim_ship_mode"] = write_dataset(dim_ship_mode_build(lines), f"{star_root}/dim_ship_mode", single_file=True)
     stored = {name: spark.read.parquet(f"{star_root}/{name}") for name in ("dim_region", "dim_segment", "dim_ship_mode")}
-    write_dataset(dim_customer_build(lines, stored["dim_segment"], stored["dim_region"]), f"{star_root}/dim_customer")
-    write_dataset(dim_product_build(lines), f"{star_root}/dim_product")
-    write_dataset(fact_orders_build(lines, stored["dim_ship_mode"]), f"{star_root}/fact_orders", FACT_PARTITION)
+    counts["dim_customer"] = write_dataset(
+        dim_customer_build(lines, stored["dim_segment"], stored["dim_region"]), f"{star_root}/dim_customer"
+    )
+    counts["dim_product"] = write_dataset(dim_product_build(lines), f"{star_root}/dim_product")
+    counts["fact_orders"] = write_dataset(
+        fact_orders_build(lines, stored["dim_ship_mode"]), f"{star_root}/fact_orders", FACT_PARTITION
+    )
     write_dataset(rejected_lines(lines), f"{root}/star_rejected")
     write_dataset(integrity.load_audit(lines), f"{root}/load_audit", single_file=True)
-    return _counts(spark, "table_name", {name: f"{star_root}/{name}" for name in STAR_TABLES})
+    return _manifest(spark, "table_name", {name: counts[name] for name in STAR_TABLES})
 
 
 def read_built_star(spark: SparkSession, root: str) -> Star:
@@ -119,20 +140,22 @@ def read_built_star(spark: SparkSession, root: str) -> Star:
 def export_report_bundle(spark: SparkSession, star: Star, root: str, fmt: str = "parquet") -> DataFrame:
     """Write the eight reports as named datasets (Parquet, CSV or JSON), in row order; return a manifest.
 
-    The fact is read once and kept (memory, spilling to disk) while the eight
-    reports run over it.
+    The fact is read once: one grouping-sets aggregate computes every
+    per-customer, per-product, per-ship-mode, per-band and per-month measure
+    the reports need, and only that aggregate (sized by customers and
+    products, not lines) is kept while the eight reports are written.
     """
-    kept = star.fact_orders.persist(StorageLevel.MEMORY_AND_DISK)
-    cached = Star(**{**star.tables(), "fact_orders": kept})
-    paths = {}
+    rollups, shared = reports.shared_rollups(star.fact_orders)
+    shared.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = {}
     try:
         for key, report in reports.REPORTS.items():
             name = reports.REPORT_NAMES[key]
-            paths[name] = f"{root}/reports/{name}"
-            write_dataset(report(cached), paths[name], single_file=True, fmt=fmt)
+            counts[name] = write_dataset(report(star, rollups=rollups), f"{root}/reports/{name}", single_file=True,
+                                         fmt=fmt)
     finally:
-        kept.unpersist()
-    return _counts(spark, "report_name", paths, fmt)
+        shared.unpersist()
+    return _manifest(spark, "report_name", counts)
 
 
 def refresh_raw_to_reports(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
@@ -140,12 +163,16 @@ def refresh_raw_to_reports(spark: SparkSession, raw: DataFrame, root: str) -> Da
     lines = run_clean(spark, raw, root)
     tables = build_star_schema(spark, lines, root)
     bundle = export_report_bundle(spark, read_built_star(spark, root), root)
-    clean = spark.createDataFrame([("clean_lines", lines.count())], "output_name string, row_count bigint")
+    clean = _manifest(spark, "output_name", {"clean_lines": _clean_count(spark, root)})
     return clean.unionByName(tables.withColumnRenamed("table_name", "output_name")).unionByName(
         bundle.withColumnRenamed("report_name", "output_name")
     )
 
 
+def _clean_count(spark: SparkSession, root: str) -> int:
+    return int(spark.read.parquet(f"{root}/clean_lines").count())
+
+
 def incremental_star_merge(spark: SparkSession, star_folder: str, raw: DataFrame, root: str) -> DataFrame:
     """Merge landed lines into the star read from ``star_folder``; the merged star is written under ``root``.
 
