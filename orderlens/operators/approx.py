@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.ordering import with_grand_total
+from orderlens.session import checkpoint_dir
 from orderlens.sources.tables import Star
 
 
@@ -42,17 +44,17 @@ def approx_heavy_products(fact: DataFrame, min_share: float = 0.005) -> DataFram
     """Products holding at least ``min_share`` of all lines with a product id, with their line counts.
 
     Counting per product is a partially aggregated ``groupBy`` whose output
-    has one row per product, so the counts are exact (zero error) and the
-    total comes from a window over product rows, never over lines.
+    has one row per product, so the counts are exact (zero error); the total
+    is added from per-partition partial sums, never by gathering all products.
     """
+    checkpoint_dir(fact.sparkSession)
     counts = (
         fact.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("approx_lines"))
     )
-    total = F.sum("approx_lines").over(Window.partitionBy())
     return (
-        counts.withColumn("_total", total)
+        with_grand_total(counts, "approx_lines", "_total")
         .where(F.col("approx_lines") >= F.col("_total") * F.lit(min_share))
         .select("product_id", "approx_lines")
     )

@@ -39,3 +39,20 @@ def running_total(df: DataFrame, order: list[Column], value: str, partitions: in
         (F.col("_local_running") + F.coalesce(F.col("_sum_offset"), F.lit(0))).alias("running"),
         "total",
     )
+
+
+def with_grand_total(df: DataFrame, value: str, name: str = "total") -> DataFrame:
+    """Add the sum of ``value`` over all rows as column ``name``, without gathering the rows.
+
+    Each partition's partial sum is computed (one row per partition), the
+    partials are added up, and the total is joined back by partition id, a
+    broadcast of as many rows as there are partitions.  The input is first
+    checkpointed to the session's checkpoint folder, so both uses see the
+    same partitions even if a task is retried.
+    """
+    stable = df.checkpoint(eager=True)
+    tagged = stable.withColumn("_part", F.spark_partition_id())
+    partials = tagged.groupBy("_part").agg(F.sum(value).alias("_partial"))
+    # One row per partition, so this broadcast is bounded by the partition count.
+    totals = partials.select("_part", F.sum("_partial").over(Window.partitionBy()).alias(name))
+    return tagged.join(F.broadcast(totals), "_part").drop("_part")
