@@ -17,6 +17,7 @@ from orderlens.operators import (
     fact_analysis,
     graph,
     integrity,
+    learning,
     line_analysis,
     profiling,
     reports,
@@ -440,3 +441,25 @@ def streaming_daily_revenue_watermark(spark: SparkSession, folder: str) -> DataF
     source, target, checkpoint = _stream(spark, folder, "streaming_daily_revenue_watermark")
     ingest.streaming_daily_revenue_watermark(spark, source, target, checkpoint)
     return spark.read.parquet(target)
+
+
+# Learning jobs over the loaded star.
+
+def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's behaviour group from revenue, margin, discount habit and order frequency."""
+    return learning.customer_clusters(read_star(spark, folder))
+
+
+def loss_line_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's predicted chance of losing money, from a model that never saw the held-out lines."""
+    return learning.loss_line_classifier(read_star(spark, folder))
+
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next quarter's monthly revenue per category: same month last year times recent growth."""
+    return learning.monthly_revenue_forecast(read_star(spark, folder))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to five products per customer, often bought with what the customer already buys."""
+    return learning.product_recommendations(read_star(spark, folder))
