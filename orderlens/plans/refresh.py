@@ -24,7 +24,7 @@ import hashlib
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, integrity, profiling, reports
@@ -55,21 +55,21 @@ def write_dataset(df: DataFrame, path: str, partition_by: str | None = None, sin
                   fmt: str = "parquet") -> int:
     """Overwrite a dataset and return the number of rows written.
 
-    The count is an observed metric of the write itself, so no second job
-    reads the dataset back.  ``single_file`` keeps a small ordered result in
-    row order.
+    The count is read back from the written files (for Parquet, a scan that
+    reads no column values).  ``single_file`` keeps a small ordered result
+    in row order.
     """
-    observed = Observation()
-    df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
     if single_file:
         df = df.coalesce(1)
     writer = df.write.mode("overwrite").format(fmt)
+    reader = df.sparkSession.read.format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True).option("escape", '"')
+        reader = reader.option("header", True).option("escape", '"')
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.save(path)
-    return int(observed.get["rows"])
+    return int(reader.load(path).count())
 
 
 def _manifest(spark: SparkSession, name_column: str, counts: dict[str, int]) -> DataFrame:

@@ -135,3 +135,21 @@ def test_merge_into_an_empty_star_equals_the_full_build(spark, sf0001):
 def test_adhoc_sql_runs_over_the_star_names(spark, sf0001):
     df = tasks.adhoc_sql_over_star(spark, sf0001, "SELECT COUNT(*) AS n FROM fact_orders")
     assert df.first().n == read_star(spark, sf0001).fact_orders.count()
+
+
+def test_refresh_laws_hold_on_odd_tables(spark, odd, scratch):
+    root = os.path.join(scratch, "refresh-odd")
+    raw = read_order_lines(spark, odd)
+    lines = refresh.run_clean(spark, raw, root)
+    counts = {r.table_name: r.row_count for r in refresh.build_star_schema(spark, lines, root).collect()}
+    written = refresh.read_built_star(spark, root)
+    assert counts == {name: written.tables()[name].count() for name in STAR_TABLES}
+    assert counts["fact_orders"] + spark.read.parquet(f"{root}/star_rejected").count() == lines.count()
+    assert integrity.foreign_key_orphans(written).count() == 0
+    audit = {r.outcome: r.lines for r in spark.read.parquet(f"{root}/load_audit").collect()}
+    assert sum(audit.values()) == raw.count() and audit["loaded"] == counts["fact_orders"]
+    assert _rows(written.fact_orders) == _rows(tasks.fact_orders_build(spark, odd))
+    shape = spark.read.parquet(f"{root}/profile/raw_table_shape").first()
+    assert shape.row_count == raw.count() and shape.column_count == 20
+    nulls = [tuple(r) for r in spark.read.parquet(f"{root}/profile/null_profile").collect()]
+    assert nulls == [tuple(r) for r in tasks.null_profile(spark, odd).collect()]
