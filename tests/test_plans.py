@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import tasks
-from orderlens.operators import cleaning, integrity, reports, star
+from orderlens.operators import cleaning, integrity, reports
 from orderlens.plans import refresh
-from orderlens.schemas import CLEAN_COLUMNS, STAR_TABLES
+from orderlens.schemas import STAR_TABLES
 from orderlens.sources.tables import read_order_lines, read_star
 
 
