@@ -6,10 +6,11 @@ from their first line.  The fact keeps, per ``row_id``, the first clean line
 by position, unless its keys are too long or its amounts overflow the
 warehouse decimals.
 
-Every "first line" is a ``groupBy`` with ``min(struct(position, ...))``:
-the aggregate is partial before the shuffle, so a bulk customer or a hot
-``row_id`` holding a large share of the lines collapses map-side instead of
-landing whole in one task (which a ``row_number`` window would do).
+Every "first line" is ``row_number() == 1`` over the key ordered by
+position.  Spark plans this with a partial group limit before the shuffle
+(each map task keeps one row per key, after a code-generated sort) and a
+final one after it, so a bulk customer or a hot ``row_id`` holding a large
+share of the lines reaches the shuffle as at most one row per map task.
 """
 
 from __future__ import annotations
@@ -36,12 +37,11 @@ from orderlens.sources.tables import Star
 
 def first_by_position(lines: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """One row per non-null ``key`` with ``columns`` taken from its earliest line."""
-    first = (
-        lines.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(F.struct(POSITION, *columns)).alias("_first"))
+    earliest = Window.partitionBy(key).orderBy(POSITION)
+    ranked = lines.where(F.col(key).isNotNull()).select(
+        key, *columns, F.row_number().over(earliest).alias("_rank")
     )
-    return first.select(key, *[F.col(f"_first.{c}").alias(c) for c in columns])
+    return ranked.where(F.col("_rank") == 1).select(key, *columns)
 
 
 def lookup_dimension(lines: DataFrame, text: str, id_column: str) -> DataFrame:
@@ -111,18 +111,9 @@ def amount_out_of_range() -> Column:
 
 
 def row_id_candidates(lines: DataFrame) -> DataFrame:
-    """Per ``row_id``, its first line by position, with the number of lines (or copies) holding that id."""
+    """Per ``row_id``, its first line by position (all clean columns and the position)."""
     columns = [c for c in CLEAN_COLUMNS if c != "row_id"]
-    agg = lines.groupBy("row_id").agg(
-        F.min(F.struct(POSITION, *columns)).alias("_first"),
-        F.count(F.lit(1)).alias("lines_with_id"),
-    )
-    return agg.select(
-        "row_id",
-        *[F.col(f"_first.{c}").alias(c) for c in columns],
-        F.col(f"_first.{POSITION}").alias(POSITION),
-        "lines_with_id",
-    )
+    return first_by_position(lines, "row_id", [*columns, POSITION])
 
 
 def rejection_reason() -> Column:
