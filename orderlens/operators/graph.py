@@ -16,26 +16,42 @@ def _order_products(fact: DataFrame) -> DataFrame:
     )
 
 
-def product_pair_copurchase(fact: DataFrame, min_orders: int = 3) -> DataFrame:
+def product_pair_copurchase(fact: DataFrame, min_orders: int = 3, chunk: int = 256) -> DataFrame:
     """Unordered product pairs found together in at least ``min_orders`` orders.
 
     A product in fewer than ``min_orders`` orders cannot be in such a pair, so
-    those products (and orders left with one product) are dropped before the
-    self-join on the order.  The join is an equi-join on the order id; adaptive
-    skew handling splits a very large order across tasks.
+    those products (and orders left with one product) are dropped first.
+    Each order's products are then split by hash into chunks of about
+    ``chunk`` products (one chunk for an ordinary order), and pairs are
+    formed by joining on (order, chunk i, chunk j) with i <= j: a very large
+    order is spread over many join keys, each yielding at most ``chunk``
+    squared pairs, instead of landing in one task.  Every pair of an order is
+    still counted exactly once.
     """
     incidence = _order_products(fact)
     frequent = incidence.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders")).where(
         F.col("_orders") >= min_orders
     )
     kept = incidence.join(frequent.select("product_id"), "product_id", "left_semi")
-    multi = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2)
-    kept = kept.join(multi.select("order_id"), "order_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2)
+    chunked = kept.join(sizes, "order_id").select(
+        "order_id", "product_id",
+        F.ceil(F.col("_k") / F.lit(chunk)).cast("int").alias("_m"),
+    ).withColumn("_c", F.pmod(F.xxhash64("product_id"), F.col("_m")).cast("int"))
+    left = chunked.select(
+        "order_id", F.col("product_id").alias("_a"), F.col("_c").alias("_i"),
+        F.explode(F.sequence(F.col("_c"), F.col("_m") - 1)).alias("_j"),
+    )
+    right = chunked.select(
+        "order_id", F.col("product_id").alias("_b"), F.col("_c").alias("_j"),
+        F.explode(F.sequence(F.lit(0), F.col("_c"))).alias("_i"),
+    )
+    pairs = left.join(right, ["order_id", "_i", "_j"]).where(
+        (F.col("_i") < F.col("_j")) | (F.col("_a") < F.col("_b"))
+    )
     return (
-        pairs.groupBy("product_a", "product_b")
+        pairs.select(F.least("_a", "_b").alias("product_a"), F.greatest("_a", "_b").alias("product_b"))
+        .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)
     )

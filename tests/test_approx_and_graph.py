@@ -98,3 +98,12 @@ def test_copurchase_components_match_union_find(spark, sf001):
     want = sorted((p, min(ms), len(ms)) for ms in members.values() for p in ms)
     got = sorted(tuple(r) for r in tasks.product_copurchase_components(spark, sf001).collect())
     assert got == want
+
+
+def test_pairs_are_exact_when_orders_are_split_into_chunks(spark, sf001):
+    from orderlens.operators import graph
+
+    fact = read_star(spark, sf001).fact_orders
+    whole = sorted(tuple(r) for r in graph.product_pair_copurchase(fact, 3, chunk=10_000).collect())
+    split = sorted(tuple(r) for r in graph.product_pair_copurchase(fact, 3, chunk=1).collect())
+    assert whole == split and whole
