@@ -121,50 +121,55 @@ def state_performance(lines: DataFrame) -> DataFrame:
     )
 
 
-def customer_attribute_history(lines: DataFrame) -> DataFrame:
+def customer_attribute_history(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Versioned history of each customer's name, segment and place, with validity dates.
 
     A version is a maximal run of consecutive lines (by order date, then
-    position) with equal attributes, nulls equal.  Runs are found inside each
-    (customer, order date) bucket with a window, and stitched across days with
-    a window over the customer's per-day summaries (at most one row per day),
-    so no window ever holds all lines of a bulk customer.  Version numbers are
-    a running count of run starts, computed the same two-level way, and each
-    version's end date comes from an equi-join to the next version.
+    position) with equal attributes, nulls equal.  The lines are
+    range-partitioned on (customer, order date, position), so every slice
+    holds a contiguous stretch of the order and a bulk customer is spread over
+    many slices.  Runs are found with windows inside (slice, customer); the
+    first line of a customer in a slice is compared with the customer's last
+    line in the nearest earlier slice, taken from a table with one row per
+    slice and customer.  Version numbers add each slice's run starts to the starts of
+    the customer's earlier slices (again one row per slice and customer), and
+    a version ends where the next one starts (an equi-join on the next number).
     """
     attrs = F.struct(*ATTRIBUTES)
     base = lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select(
         "customer_id", "order_date", POSITION, attrs.alias("_a")
     )
-    in_day = Window.partitionBy("customer_id", "order_date").orderBy(POSITION)
-    flagged = base.select(
+    n = partitions or lines.sparkSession.sparkContext.defaultParallelism
+    order = ["customer_id", "order_date", POSITION]
+    sliced = base.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    in_slice = Window.partitionBy("_slice", "customer_id").orderBy("order_date", POSITION)
+    local = sliced.select(
         "*",
-        F.lag("_a").over(in_day).alias("_prev_in_day"),
-        F.row_number().over(in_day).alias("_k"),
+        F.lag("_a").over(in_slice).alias("_prev"),
+        F.row_number().over(in_slice).alias("_k"),
     )
-    days = base.groupBy("customer_id", "order_date").agg(F.max(F.struct(POSITION, "_a")).alias("_last"))
-    by_day = Window.partitionBy("customer_id").orderBy("order_date")
-    days = days.select("customer_id", "order_date", F.lag("_last._a").over(by_day).alias("_prev_day"))
-    starts = flagged.join(days, ["customer_id", "order_date"]).select(
-        "customer_id", "order_date", POSITION, "_a",
+    # One row per (slice, customer): the customer's last attributes in that slice.
+    tails = sliced.groupBy("_slice", "customer_id").agg(F.max(F.struct("order_date", POSITION, "_a")).alias("_last"))
+    by_slice = Window.partitionBy("customer_id").orderBy("_slice")
+    carried = tails.select("_slice", "customer_id", F.lag("_last._a").over(by_slice).alias("_carried"))
+    starts = local.join(carried, ["_slice", "customer_id"], "left").select(
+        "_slice", "customer_id", "order_date", POSITION, "_a",
         F.when(
             F.col("_k") == 1,
-            F.col("_prev_day").isNull() | ~F.col("_a").eqNullSafe(F.col("_prev_day")),
+            F.col("_carried").isNull() | ~F.col("_a").eqNullSafe(F.col("_carried")),
         )
-        .otherwise(~F.col("_a").eqNullSafe(F.col("_prev_in_day")))
+        .otherwise(~F.col("_a").eqNullSafe(F.col("_prev")))
         .cast("int")
         .alias("_start"),
     )
-    day_starts = starts.groupBy("customer_id", "order_date").agg(F.sum("_start").alias("_day_starts"))
-    day_offsets = day_starts.select(
-        "customer_id", "order_date",
-        F.coalesce(
-            F.sum("_day_starts").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+    per_slice = starts.groupBy("_slice", "customer_id").agg(F.sum("_start").alias("_starts"))
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select(
+        "_slice", "customer_id", F.coalesce(F.sum("_starts").over(earlier), F.lit(0)).alias("_offset")
     )
-    versioned = starts.join(day_offsets, ["customer_id", "order_date"]).select(
+    versioned = starts.join(offsets, ["_slice", "customer_id"]).select(
         "customer_id", "order_date", POSITION, "_a",
-        (F.col("_offset") + F.sum("_start").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+        (F.col("_offset") + F.sum("_start").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
         .cast("int")
         .alias("version"),
     )

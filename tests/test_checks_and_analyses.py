@@ -64,3 +64,13 @@ def test_matches_sql_in_order(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", ORDERED, ids=[c[0] for c in ORDERED])
 def test_matches_sql_in_order_on_odd_tables(spark, odd, name, sql):
     assert_same(getattr(tasks, name)(spark, odd), odd, sql, ordered=True)
+
+
+def test_attribute_history_does_not_depend_on_slices(spark, sf001):
+    from orderlens.operators import cleaning
+    from orderlens.sources.tables import read_order_lines
+
+    lines = cleaning.clean_lines(read_order_lines(spark, sf001))
+    one = sorted(tuple(r) for r in line_analysis.customer_attribute_history(lines, partitions=1).collect())
+    many = sorted(tuple(r) for r in line_analysis.customer_attribute_history(lines, partitions=37).collect())
+    assert one == many
