@@ -29,3 +29,8 @@ def is_bad_date(text: Column, formats: list[tuple[str, str]] = DATE_FORMATS) ->
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def parse_dates(df, columns: list[str] = ("order_date", "ship_date"), formats: list[tuple[str, str]] = DATE_FORMATS):
+    """Replace date text columns of a DataFrame by dates (null where the text is not a date)."""
+    return df.select(*[parse_date(F.col(c), formats).alias(c) if c in columns else F.col(c) for c in df.columns])

@@ -92,3 +92,12 @@ def plain_number_text(value: Column) -> Column:
     fixed = value.try_cast("decimal(38,10)").cast("string")
     stripped = F.regexp_replace(F.regexp_replace(fixed, "0+$", ""), "\\.$", ".0")
     return F.coalesce(stripped, value.cast("string"))
+
+
+def round_metric(value: Column, places: int, mode: str = HALF_UP) -> Column:
+    """Round an exact (decimal) value once: half away from zero, as SQL does, or half to even."""
+    if mode == HALF_UP:
+        return F.round(value, places)
+    if mode == HALF_EVEN:
+        return F.bround(value, places)
+    raise ValueError(f"unknown rounding mode {mode!r}")

@@ -338,6 +338,26 @@ def enriched_fact_lines(star: Star) -> DataFrame:
     )
 
 
+def with_region(star: Star) -> DataFrame:
+    """Fact lines with their customer's stored region (inner joins, as the reports use)."""
+    return star.fact_orders.join(_customers_with(star, "region"), "customer_id")
+
+
+def with_segment(star: Star) -> DataFrame:
+    """Fact lines with their customer's segment (inner joins)."""
+    return star.fact_orders.join(_customers_with(star, "segment"), "customer_id")
+
+
+def with_product(star: Star) -> DataFrame:
+    """Fact lines with their product's name, category and sub-category (inner join)."""
+    return star.fact_orders.join(star.dim_product, "product_id")
+
+
+def with_ship_mode(star: Star) -> DataFrame:
+    """Fact lines with their ship-mode text (inner join)."""
+    return star.fact_orders.join(star.dim_ship_mode.select("ship_mode_id", "ship_mode"), "ship_mode_id")
+
+
 def run_sql(spark: SparkSession, star: Star, sql: str) -> DataFrame:
     """Run a SQL query over the six star tables, registered under their own names."""
     star.register_views()

@@ -115,3 +115,25 @@ def test_column_renaming_refuses_collisions(spark):
     assert normalize_columns(df).columns == ["Order_Date", "Ship_Date"]
     with _pytest.raises(ValueError):
         normalize_columns(spark.createDataFrame([(1, 2)], "`A B` int, `A-B` int"))
+
+
+def test_parse_dates_and_round_metric(spark):
+    from orderlens.functions import parse_dates, round_metric
+
+    df = spark.createDataFrame([("1/2/2025", "2025-02-30", "x")], "order_date string, ship_date string, other string")
+    row = parse_dates(df).first()
+    assert (row.order_date, row.ship_date, row.other) == (dt.date(2025, 1, 2), None, "x")
+    d = spark.createDataFrame([(Decimal("2.345"),), (Decimal("-2.355"),)], "v decimal(10,3)")
+    got = [tuple(r) for r in d.select(round_metric(F.col("v"), 2, HALF_UP), round_metric(F.col("v"), 2, HALF_EVEN)).collect()]
+    assert got == [(Decimal("2.35"), Decimal("2.34")), (Decimal("-2.36"), Decimal("-2.36"))]
+
+
+def test_star_joins_keep_only_matched_lines(spark, sf0001):
+    from orderlens.operators import reports
+    from orderlens.sources.tables import read_star
+
+    star = read_star(spark, sf0001)
+    assert reports.with_product(star).count() == star.fact_orders.join(star.dim_product, "product_id", "left_semi").count()
+    assert reports.with_ship_mode(star).select("ship_mode").distinct().count() <= star.dim_ship_mode.count()
+    assert reports.with_region(star).where(F.col("region").isNull()).count() == 0
+    assert reports.with_segment(star).count() <= star.fact_orders.count()
