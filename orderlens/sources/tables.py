@@ -23,11 +23,13 @@ def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> Data
         reader = reader.schema(schema)
     base = folder.rstrip("/")
     try:
-        return reader.parquet(f"{base}/{name}.parquet")
+        df = reader.parquet(f"{base}/{name}.parquet")
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-    return reader.parquet(f"{base}/{name}")
+        df = reader.parquet(f"{base}/{name}")
+    # Partition columns of a partitioned dataset come last; keep the declared order.
+    return df.select(*schema.fieldNames()) if schema is not None else df
 
 
 def read_order_lines(spark: SparkSession, folder: str) -> DataFrame:

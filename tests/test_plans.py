@@ -153,3 +153,35 @@ def test_refresh_laws_hold_on_odd_tables(spark, odd, scratch):
     assert shape.row_count == raw.count() and shape.column_count == 20
     nulls = [tuple(r) for r in spark.read.parquet(f"{root}/profile/null_profile").collect()]
     assert nulls == [tuple(r) for r in tasks.null_profile(spark, odd).collect()]
+
+
+def test_write_star_round_trip(spark, sf0001, scratch):
+    from orderlens.sources.tables import write_star
+
+    loaded = read_star(spark, sf0001)
+    target = os.path.join(scratch, "star-copy")
+    write_star(loaded, target)
+    again = read_star(spark, target)
+    for name in STAR_TABLES:
+        assert _rows(again.tables()[name]) == _rows(loaded.tables()[name]), name
+
+
+def test_report_bundle_as_csv(spark, sf0001, scratch):
+    root = os.path.join(scratch, "bundle-csv")
+    manifest = {r.report_name: r.row_count for r in
+                refresh.export_report_bundle(spark, read_star(spark, sf0001), root, fmt="csv").collect()}
+    written = spark.read.option("header", True).csv(f"{root}/reports/Monthly_Trend")
+    assert manifest["Monthly_Trend"] == written.count() == reports.monthly_trend(read_star(spark, sf0001)).count()
+    assert written.columns == reports.monthly_trend(read_star(spark, sf0001)).columns
+
+
+def test_command_line_refresh_and_write(spark, sf0001, scratch, capsys):
+    from orderlens.__main__ import main
+
+    target = os.path.join(scratch, "cli-run")
+    assert main(["refresh", sf0001, target]) == 0
+    assert "Loss_Making_Products" in capsys.readouterr().out
+    assert spark.read.parquet(f"{target}/star/fact_orders").count() == tasks.fact_orders_build(spark, sf0001).count()
+    out = os.path.join(scratch, "cli-report")
+    assert main(["write", "discount_impact", sf0001, out]) == 0
+    assert spark.read.parquet(out).count() == tasks.discount_impact(spark, sf0001).count()
