@@ -4,7 +4,10 @@ Three lookups number the distinct region, segment and ship-mode texts by the
 position of their first line.  Customers and products take every attribute
 from their first line.  The fact keeps, per ``row_id``, the first clean line
 by position, unless its keys are too long or its amounts overflow the
-warehouse decimals.
+warehouse decimals.  The functions take clean lines or, where only first
+lines matter, raw rows cleaned one by one (see
+:func:`orderlens.operators.cleaning.line_copies`): the first line of any key
+is the same either way.
 
 Every "first line" is ``row_number() == 1`` over the key ordered by
 position.  Spark plans this with a partial group limit before the shuffle
