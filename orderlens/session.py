@@ -12,21 +12,33 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, as the session names it.
 
-    Uses ``spark.checkpoint.dir`` when set.  Otherwise a ``checkpoints`` folder
-    under the session's warehouse folder (shared storage on a cluster) is used
-    and recorded in the session.
+    Uses ``spark.checkpoint.dir`` when the session has it (and makes it the
+    context's checkpoint folder if that is not set yet), else the context's
+    existing checkpoint folder.  Only when neither exists is a ``checkpoints``
+    folder under the session's warehouse folder (shared storage on a
+    cluster) used.
     """
+    sc = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_CONF, None)
-    if not folder:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        folder = warehouse.rstrip("/") + "/checkpoints"
-        spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    current = sc.getCheckpointDir()
+    if folder:
+        if not current:
+            sc.setCheckpointDir(folder)
+        return folder
+    if current:
+        return current
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
+    sc.setCheckpointDir(folder)
     return folder
 
 
 def local_session(app: str = "orderlens", cores: int | str = "*", scratch: str | None = None) -> SparkSession:
-    """A local session with the settings the jobs expect (UTC, adaptive execution, no UI)."""
+    """A local session with the settings the jobs expect (UTC, adaptive execution, no UI).
+
+    With ``scratch``, tables the jobs write go under it; checkpoints go to the
+    ``spark.checkpoint.dir`` the environment names, or under ``scratch`` when
+    it names none.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -36,7 +48,8 @@ def local_session(app: str = "orderlens", cores: int | str = "*", scratch: str |
         .config("spark.sql.session.timeZone", "UTC")
     )
     if scratch:
-        builder = builder.config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")).config(
-            CHECKPOINT_CONF, os.path.join(scratch, "checkpoints")
-        )
-    return builder.getOrCreate()
+        builder = builder.config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+    spark = builder.getOrCreate()
+    if scratch and not spark.conf.get(CHECKPOINT_CONF, None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    return spark

@@ -408,10 +408,14 @@ def adhoc_sql_over_star(spark: SparkSession, folder: str, sql: str = DEFAULT_STA
 # Streaming jobs: the folder's order_lines file is the landing stream.
 
 def _stream(spark: SparkSession, folder: str, job: str):
+    """Source, output folder and checkpoint of a streaming job; the checkpoint is keyed by the output."""
+    import hashlib
+
     from orderlens.session import checkpoint_dir
 
     root = refresh.output_root(spark, folder, job)
-    checkpoints = checkpoint_dir(spark).rstrip("/") + "/" + root.rsplit("/orderlens/", 1)[1]
+    key = hashlib.sha1(root.encode()).hexdigest()[:16]
+    checkpoints = f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}-{key}"
     return StreamSource(folder, glob="order_lines*"), f"{root}/output", checkpoints
 
 
