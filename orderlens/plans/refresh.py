@@ -176,13 +176,16 @@ def _clean_count(spark: SparkSession, root: str) -> int:
 def incremental_star_merge(spark: SparkSession, star_folder: str, raw: DataFrame, root: str) -> DataFrame:
     """Merge landed lines into the star read from ``star_folder``; the merged star is written under ``root``.
 
-    The merged tables go to a new location, never over the star being read.
-    Lines skipped because their row id is already loaded (or rejected for a
-    key or range) are written with their reason.  Returns the merged fact.
+    The landed lines are cleaned once and written under ``root`` (every table
+    of the merge reads them from there).  The merged tables go to a new
+    location, never over the star being read.  Lines skipped because their row
+    id is already loaded (or rejected for a key or range) are written with
+    their reason.  Returns the merged fact.
     """
     if os.path.abspath(star_folder) == os.path.abspath(f"{root}/star"):
         raise ValueError("the merged star must not overwrite the star it reads")
-    lines = cleaning.clean_lines(raw)
+    write_dataset(cleaning.clean_lines(raw), f"{root}/clean_lines")
+    lines = spark.read.parquet(f"{root}/clean_lines")
     result = merge_star(read_star(spark, star_folder), lines)
     for name, df in result.star.tables().items():
         write_dataset(df, f"{root}/star/{name}", FACT_PARTITION if name == "fact_orders" else None)
