@@ -413,7 +413,7 @@ def _stream(spark: SparkSession, folder: str, job: str):
 
     from orderlens.session import checkpoint_dir
 
-    root = refresh.output_root(spark, folder, job)
+    root = f"{refresh.output_root(spark, folder, job)}/v{ingest.STATE_VERSION}"
     key = hashlib.sha1(root.encode()).hexdigest()[:16]
     checkpoints = f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}-{key}"
     return StreamSource(folder, glob="order_lines*"), f"{root}/output", checkpoints
