@@ -57,38 +57,46 @@ def product_pair_copurchase(fact: DataFrame, min_orders: int = 3, chunk: int = 2
     )
 
 
-def product_copurchase_components(fact: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected families of products linked through shared orders.
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Columns ``node`` and ``component``, the smallest node it is connected to, for every node with a link to another.
 
-    Label propagation on the product-order graph: every product starts with
-    its own id, each order takes the smallest label of its products, each
-    product the smallest label of its orders, until no label changes.  No
-    pair of products is ever formed.  The labels are checkpointed each round
-    to keep the plan short.
+    Each round points every node, and its larger neighbours, at the smallest
+    node next to it.  That roughly squares the distance covered, so a chain
+    of a thousand links takes about a dozen rounds.  Rounds go on until the
+    links no longer change.  They are checkpointed, which keeps the plan short.
     """
-    spark = fact.sparkSession
-    checkpoint_dir(spark)
-    incidence = _order_products(fact).checkpoint()
-    labels = fact.where(F.col("product_id").isNotNull()).select("product_id").distinct().select(
-        "product_id", F.col("product_id").alias("label")
-    ).checkpoint()
-    for _ in range(max_rounds):
-        order_labels = incidence.join(labels, "product_id").groupBy("order_id").agg(F.min("label").alias("label"))
-        proposed = incidence.join(order_labels, "order_id").groupBy("product_id").agg(F.min("label").alias("_new"))
-        updated = (
-            labels.join(proposed, "product_id", "left")
-            .select("product_id", F.least("label", F.coalesce("_new", "label")).alias("label"), "label")
-            .toDF("product_id", "label", "_old")
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.select("product_id", "label")
-        if changed == 0:
+    checkpoint_dir(links.sparkSession)
+    edges = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b").distinct().checkpoint()
+    before = None
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        smaller = larger.join(least, "a").where("b != least").select("b", "least")
+        edges = smaller.union(least).toDF("a", "b").distinct().checkpoint()
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "product_id", F.col("label").alias("component_id"), "component_size"
+        before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
+
+
+def product_copurchase_components(fact: DataFrame) -> DataFrame:
+    """Connected families of products linked through shared orders.
+
+    Linking each product of an order to the order's smallest product connects
+    the same products as linking all pairs would.
+    """
+    incidence = _order_products(fact)
+    products = incidence.select("product_id").distinct()
+    first = incidence.groupBy("order_id").agg(F.min("product_id").alias("first_id"))
+    families = connected_components(incidence.join(first, "order_id"), "product_id", "first_id")
+    labels = products.join(families, F.col("product_id") == F.col("node"), "left").select(
+        "product_id", F.coalesce("component", "product_id").alias("component_id")
     )
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("product_id", "component_id", "component_size")
 
 
 # DuckDB twin of the pair count: a plain self-join of the distinct (order, product) rows.

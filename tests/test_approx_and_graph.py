@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -90,8 +91,6 @@ def test_copurchase_components_match_union_find(spark, sf001):
                 parent[max(a, b)] = min(a, b)
         else:
             first_in_order[order] = product
-    for p in [r.product_id for r in fact.where(F.col("product_id").isNotNull()).select("product_id").distinct().collect()]:
-        find(p)
     members: dict[str, list[str]] = {}
     for p in parent:
         members.setdefault(find(p), []).append(p)
@@ -107,3 +106,14 @@ def test_pairs_are_exact_when_orders_are_split_into_chunks(spark, sf001):
     whole = sorted(tuple(r) for r in graph.product_pair_copurchase(fact, 3, chunk=10_000).collect())
     split = sorted(tuple(r) for r in graph.product_pair_copurchase(fact, 3, chunk=1).collect())
     assert whole == split and whole
+
+
+def test_a_long_chain_of_orders_is_one_family(spark):
+    from orderlens.operators import graph
+
+    rng = random.Random(5)
+    names = [f"P{i:05d}" for i in range(1001)]
+    rng.shuffle(names)
+    rows = [(f"O{i}", names[i + step]) for i in range(1000) for step in (0, 1)] + [("alone", "Z"), ("alone", "Z"), (None, "Y")]
+    found = graph.product_copurchase_components(spark.createDataFrame(rows, "order_id string, product_id string")).collect()
+    assert sorted(map(tuple, found)) == sorted([(n, "P00000", 1001) for n in names] + [("Z", "Z", 1)])
