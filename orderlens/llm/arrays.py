@@ -17,6 +17,8 @@ BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 #: Bytes of text hashed at a time, so that intermediate arrays stay small.
 BLOCK_BYTES = 1 << 18
+#: Bytes of text whose results are packed together.
+BATCH_BYTES = 1 << 23
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -70,6 +72,21 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
         low = high
 
 
+def regrouped(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, or one longer text."""
+    waiting, held = [], 0
+    for batch in batches:
+        _, offsets = text_bytes(batch[column])
+        for low, high in blocks(offsets, size):
+            waiting.append(batch.slice(low, high - low))
+            held += int(offsets[high] - offsets[low])
+            if held >= size // 2:
+                yield pa.concat_batches(waiting)
+                waiting, held = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, between: np.ndarray = SPACE) -> tuple[np.ndarray, ...]:
     """Words split at the bytes marked in ``between``: their starts, ends and hashes, and the index of each document's first word."""
     if not len(data):

@@ -21,6 +21,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm import arrays
+from orderlens.llm.storage import text_session
+
 #: How byte-level tokenizers of this family split text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose tokens are remembered by each worker.
@@ -116,7 +119,7 @@ def _vocabulary(definition: str) -> BytePairs:
 def _shared(df: DataFrame, tokenizer_file: str):
     """The vocabulary file (a few MB, whatever the corpus) for every worker."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        return df.sparkSession.sparkContext.broadcast(file.read())
+        return text_session(df).sparkContext.broadcast(file.read())
 
 
 def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -129,7 +132,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(definition.value)
-        for batch in batches:
+        for batch in arrays.regrouped(batches):
             ids = [np.fromiter(vocabulary.encode(x or ""), np.int32) for x in batch["text"].to_pylist()]
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             values = np.concatenate(ids) if ids else np.zeros(0, np.int32)

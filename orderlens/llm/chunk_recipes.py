@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm import arrays
-from orderlens.llm.storage import stored
+from orderlens.llm.storage import stored, text_session
 
 ROLLING_BYTES = 16
 #: One place in so many ends a chunk.
@@ -72,14 +72,14 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
 
     def recipes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in arrays.regrouped(batches):
             texts = [normalised(x) for x in batch["text"].cast(pa.binary()).to_pylist()]
             recipe = [b"".join(hashlib.blake2b(x, digest_size=digest_bytes).digest() for x in parts) for parts in chunks(texts)]
             digests = [hashlib.sha256(x).hexdigest() for x in texts]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["row"], pa.array(recipe, pa.binary()), pa.array(digests)], ["id", "row", "recipe", "text_sha256"])
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in arrays.regrouped(batches):
             parts = chunks([normalised(x) for x in batch["text"].cast(pa.binary()).to_pylist()])
             owner = np.repeat(np.arange(len(parts)), [len(x) for x in parts])
             place = [i for x in parts for i in range(len(x))]
@@ -88,6 +88,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             columns = [batch["id"].take(owner), batch["row"].take(owner), pa.array(place, pa.int32()), pa.array(digest, pa.binary()), pa.array(flat, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "row", "place", "digest", "content"])
 
+    text_session(docs)
     texts = _keyed(docs, id_col, text_col)
     first = stored(texts.mapInArrow(recipes, "id long, row long, recipe binary, text_sha256 string").withColumn("number", F.monotonically_increasing_id()), "recipes")
     repeated = first.groupBy("recipe").count().where("count > 1").select("recipe")

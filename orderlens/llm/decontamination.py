@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import arrays
+from orderlens.llm.storage import text_session
 
 BLOCKS = 8
 #: Differing bits of 64.  Windows of similarity 0.8 differ in about ten, unrelated ones in 32.
@@ -140,7 +141,7 @@ def with_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", out_co
     one that is already named ``out_col`` is replaced.  Items are read in
     passes of ``ITEMS_PER_PASS``, so their number is not limited by memory.
     """
-    spark = docs.sparkSession
+    spark = text_session(docs)
     rows = items.select(F.col(item_id_col).cast("long"), F.col(item_text_col).cast("string")).toLocalIterator()
     passes, waiting = [], []
 

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import arrays
 from orderlens.llm.repeats import NO_ID
-from orderlens.llm.storage import partitions, stored
+from orderlens.llm.storage import buckets as bucket_count
+from orderlens.llm.storage import stored, text_session
 from orderlens.operators.graph import connected_components
 
 #: Shingles in a block of documents that one task compares.
@@ -65,7 +66,7 @@ def _table(rows: list[tuple], names: str) -> pa.RecordBatch:
 
 def _deal_shingles(words: int, buckets: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in arrays.regrouped(batches):
             ids, rows = batch["id"].to_numpy(), batch["row"].to_numpy()
             values, first = shingle_sets(batch["text"], words)
             owner = np.repeat(np.arange(len(ids)), np.diff(first))
@@ -190,7 +191,8 @@ def group_alike(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     component of rows connected with no other id.  Rows with the same id and
     text are one document.  Other columns are ignored, whatever their names.
     """
-    spark, buckets = docs.sparkSession, partitions(docs.sparkSession)
+    spark = text_session(docs)
+    buckets = bucket_count(spark)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("row"), text.alias("text"))
     dealt = texts.mapInArrow(_deal_shingles(words, buckets), "bucket int, home int, id binary, row binary, count binary, hashes binary, known binary")

@@ -30,7 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import arrays
-from orderlens.llm.storage import partitions, stored
+from orderlens.llm.storage import buckets as bucket_count
+from orderlens.llm.storage import stored, text_session
 
 NO_ID = (1 << 63) - 1
 #: Distinct surroundings of one anchor above which its windows are dealt out one by one.
@@ -134,7 +135,7 @@ def _deal_segments(unit: Unit, buckets: int) -> Callable:
     schema = _arrow_schema(_DEALT)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in arrays.regrouped(batches):
             data, offsets = arrays.text_bytes(batch["text"])
             ids, rows = batch["id"].to_numpy(), batch["row"].to_numpy().astype(np.uint32)
             parts = []
@@ -305,7 +306,7 @@ def remove_repeats(docs: DataFrame, id_col: str, text_col: str, unit: Unit, find
     gets a list of texts (bytes) and for each None or the arrays of run starts
     and lengths, and returns the columns of ``schema``, which follow ``id_col``.
     """
-    buckets = partitions(docs.sparkSession)
+    buckets = bucket_count(text_session(docs))
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text).bitwiseAND(0xFFFFFFFF).alias("row"), text.alias("text"))
     dealt = texts.mapInArrow(_deal_segments(unit, buckets), _DEALT)

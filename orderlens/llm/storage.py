@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.session import checkpoint_dir
 
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = 500
+
 
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder name for this run under the session's checkpoint folder."""
@@ -21,6 +24,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def partitions(spark: SparkSession) -> int:
-    """Shuffle partitions of the session: the number of buckets that work is dealt to."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def text_session(df: DataFrame) -> SparkSession:
+    """The table's session, with at most ``TEXTS_PER_BATCH`` rows in an Arrow batch.
+
+    Spark's default of 10,000 rows suits numbers; with whole documents in
+    them, such batches would take most of a worker's memory.
+    """
+    spark = df.sparkSession
+    if not 0 < int(spark.conf.get(BATCH_CONF)) <= TEXTS_PER_BATCH:
+        spark.conf.set(BATCH_CONF, TEXTS_PER_BATCH)
+    return spark
+
+
+def buckets(spark: SparkSession) -> int:
+    """Buckets that work is dealt to: several for each shuffle partition, so a task holds a part of its share at a time."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import arrays
+from orderlens.llm.storage import text_session
 
 WINDOW, STEP = 32, 16
 UNITS = INPUTS = 8
@@ -237,7 +238,7 @@ def with_score(docs: DataFrame, network: Network, text_col: str = "text", out_co
     Null, empty and wordless texts get the score of no evidence.  All columns
     are kept, and one that is already named ``out_col`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    shared = text_session(docs).sparkContext.broadcast(network)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

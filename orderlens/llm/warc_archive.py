@@ -20,6 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.storage import text_session
+
 DICTIONARY_FRAME = 0x184D2A5D
 ZSTD_FRAME = b"\x28\xb5\x2f\xfd"
 #: Payloads below this size are always stored in full.
@@ -126,6 +128,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     Each task writes one archive under a name of its own and moves it into
     place when complete, so tasks can fail or run twice.  Without pages there are no archives.
     """
+    text_session(pages)
     payload = F.coalesce(F.col(payload_col).cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
     rows = with_revisits(rows, "id", "payload")
