@@ -18,7 +18,7 @@ BASE_INVERSE = pow(BASE, -1, 1 << 64)
 #: Bytes of text hashed at a time, so that intermediate arrays stay small.
 BLOCK_BYTES = 1 << 18
 #: Bytes of text whose results are packed together.
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 22
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -83,6 +83,7 @@ def regrouped(batches: Iterator[pa.RecordBatch], column: str = "text", size: int
             if held >= size // 2:
                 yield pa.concat_batches(waiting)
                 waiting, held = [], 0
+                pa.default_memory_pool().release_unused()
     if waiting:
         yield pa.concat_batches(waiting)
 

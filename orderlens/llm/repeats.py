@@ -39,10 +39,12 @@ MANY_SURROUNDINGS = 2000
 #: Symbols of text that the exact search holds at a time.
 SHARD_BYTES = 1 << 20
 
-_TYPES = {"id": np.int64, "row": np.uint32, "count": np.uint32, "at": np.uint32, "windows": np.uint16, "anchor": np.uint64}
-_DEALT = "bucket int, home int, " + ", ".join(f"{c} binary" for c in (*_TYPES, "segment"))
-_REPLY = "home int, " + ", ".join(f"{c} binary" for c in _TYPES)
-_PIECES = "bucket int, home int, " + ", ".join(f"{c} binary" for c in (*_TYPES, "size", "text"))
+_TYPES = {"id": np.int64, "row": np.uint32, "count": np.uint32, "at": np.uint32, "windows": np.uint16, "anchor": np.uint64, "part": np.uint32}
+_COMMON = ("id", "row", "count", "at", "windows")
+#: ``part`` is the half of an anchor that its bucket doesn't tell.
+_DEALT = "bucket int, home int, " + ", ".join(f"{c} binary" for c in (*_COMMON, "anchor", "part", "segment"))
+_REPLY = "home int, " + ", ".join(f"{c} binary" for c in (*_COMMON, "anchor"))
+_PIECES = "bucket int, home int, " + ", ".join(f"{c} binary" for c in (*_COMMON, "anchor", "size", "text"))
 
 
 @dataclass(frozen=True)
@@ -117,10 +119,9 @@ def _packed(to: np.ndarray, document: np.ndarray, ids: np.ndarray, rows: np.ndar
     return pa.RecordBatch.from_pydict(out, schema=schema)
 
 
-def _unpacked(table: pa.Table, *more: str) -> dict[str, np.ndarray]:
+def _unpacked(table: pa.Table, *columns: str) -> dict[str, np.ndarray]:
     """The entries of packed rows, with the id and row of each entry's document."""
-    out = {c: arrays.from_blobs(table[c], t) for c, t in _TYPES.items()}
-    out |= {c: arrays.from_blobs(table[c], np.uint64) for c in more}
+    out = {c: arrays.from_blobs(table[c], _TYPES.get(c, np.uint64)) for c in (*_COMMON, *columns)}
     count = out.pop("count")
     out["id"], out["row"] = np.repeat(out["id"], count), np.repeat(out["row"], count)
     return out
@@ -148,7 +149,7 @@ def _deal_segments(unit: Unit, buckets: int) -> Callable:
             document, at, windows, anchor, segment = map(np.concatenate, zip(*parts))
             repeat = ids[document] > arrays.smallest_of_equals(anchor ^ segment, ids[document])
             send = ~repeat
-            yield _packed(_bucket(anchor[send], buckets), document[send], ids, rows, schema, "bucket", at=at[send], windows=windows[send], anchor=anchor[send] & np.uint64(0xFFFFFFFF), segment=segment[send])
+            yield _packed(_bucket(anchor[send], buckets), document[send], ids, rows, schema, "bucket", at=at[send], windows=windows[send], part=anchor[send] & np.uint64(0xFFFFFFFF), segment=segment[send])
             if repeat.any():
                 own = document[repeat]
                 known = _packed(_home(ids, rows, buckets)[own], own, ids, rows, schema, "home", at=at[repeat], windows=windows[repeat], anchor=np.zeros(len(own)))
@@ -180,7 +181,8 @@ def _compare_segments(buckets: int, many: int) -> Callable:
         known = known.select(_arrow_schema(_REPLY).names)
         if not table.num_rows:
             return known
-        e = _unpacked(table, "segment")
+        e = _unpacked(table, "part", "segment")
+        e["anchor"] = e.pop("part").astype(np.uint64)
         key = arrays.mix(e["anchor"]) ^ e["segment"]
         repeat = e["id"] > arrays.smallest_of_equals(key, e["id"])
         _, one, back = np.unique(key, return_index=True, return_inverse=True)
@@ -208,7 +210,7 @@ def _deal_pieces(unit: Unit, buckets: int) -> Callable:
     schema = _arrow_schema(_PIECES)
 
     def deal(documents: pa.Table, replies: pa.Table) -> pa.Table:
-        e = _unpacked(replies)
+        e = _unpacked(replies, "anchor")
         ask = e["anchor"] > 0
         if not ask.any() or not documents.num_rows:
             return schema.empty_table()
@@ -261,7 +263,7 @@ def _compare_pieces(find: Callable, buckets: int) -> Callable:
         table = table.filter(pa.compute.is_null(table["home"]))
         if not table.num_rows:
             return known
-        e = _unpacked(table, "size")
+        e = _unpacked(table, "anchor", "size")
         data, _ = arrays.text_bytes(table["text"])
         size = e.pop("size").astype(np.int64)
         start = np.cumsum(size) - size
@@ -319,7 +321,7 @@ def remove_repeats(docs: DataFrame, id_col: str, text_col: str, unit: Unit, find
     names = [x.strip().split()[0] for x in schema.split(",")]
 
     def finish(documents: pa.Table, replies: pa.Table) -> pa.Table:
-        e = _unpacked(replies)
+        e = _unpacked(replies, "anchor")
         known = e["anchor"] == 0
         e = {k: v[known] for k, v in e.items()}
         owner = _documents_of(documents, e) if len(e["id"]) else np.zeros(0, np.int64)
