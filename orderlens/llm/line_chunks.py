@@ -9,14 +9,17 @@ but the first are removed.  All work is done by Spark's own functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _rolling(hashes: str, end: Column, window: int) -> Column:
-    """Hash of the ``window`` lines up to line ``end`` (counted from 1)."""
-    begin = F.greatest(end - window + 1, F.lit(1))
-    return F.xxhash64(F.slice(F.col(hashes), begin, end - begin + 1))
+def _rolling(hashes: Column, window: int) -> Column:
+    """Hash of each line with the ``window`` - 1 lines before it."""
+    rolling, earlier = hashes, hashes
+    for _ in range(window - 1):
+        earlier = F.slice(F.concat(F.array(F.lit(0).cast("long")), earlier), F.lit(1), F.size(hashes))
+        rolling = F.zip_with(rolling, earlier, lambda a, b: F.xxhash64(a, b))
+    return rolling
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mean_lines: int = 3, window: int = 2) -> DataFrame:
@@ -32,33 +35,34 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     null id counts as larger than all others.  Other columns are ignored.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("row"), text.alias("text"), F.xxhash64(F.col(id_col), text).alias("document"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("document"), text.alias("text"))
+    split = F.split("text", "\n", -1)
 
-    lines = keyed.select("id", "row", "document", F.split("text", "\n", -1).alias("lines"))
-    hashed = lines.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-    last = F.size("hashes")
-    ends = F.filter(F.sequence(F.lit(1), last), lambda i: (i == last) | (F.pmod(_rolling("hashes", i, window), F.lit(mean_lines)) == 0))
-    cut = hashed.withColumn("ends", ends)
-    begin = lambda end, place: F.when(place == 0, F.lit(1)).otherwise(F.element_at("ends", F.greatest(place, F.lit(1))) + 1)
-    parts = F.transform("ends", lambda end, place: F.struct(begin(end, place).alias("begin"), end.alias("end")))
-    chunked = cut.withColumn("parts", F.filter(parts, lambda x: x["end"] > x["begin"]))
+    # Functions of whole arrays stay outside of lambdas, where they would run once for each line.
+    places = F.transform(_rolling(F.transform(split, lambda x: F.xxhash64(x)), window), lambda h, i: F.when(F.pmod(h, F.lit(mean_lines)) == 0, i + 1))
+    cut = texts.withColumn("ends", F.array_distinct(F.concat(F.filter(places, lambda i: i.isNotNull()), F.array(F.size(split)))))
+    before = F.slice(F.concat(F.array(F.lit(0)), F.col("ends")), F.lit(1), F.size("ends"))
+    begins = F.flatten(F.zip_with("ends", before, lambda end, last: F.array_repeat(last + 1, end - last)))
+    numbered = cut.withColumn("copy", F.monotonically_increasing_id()).select("id", "document", "copy", F.posexplode(F.arrays_zip(split.alias("line"), begins.alias("begin"))).alias("at", "c"))
+    lines = numbered.select("id", "document", "copy", (F.col("at") + 1).alias("at"), "c.line", "c.begin")
 
-    content = lambda part: F.array_join(F.slice("lines", part["begin"], part["end"] - part["begin"] + 1), "\n")
-    digest = lambda part: F.xxhash64(F.slice("hashes", part["begin"], part["end"] - part["begin"] + 1))
-    digests = chunked.select("id", "row", "document", F.explode(F.transform("parts", lambda p: F.struct(digest(p).alias("digest"), p["begin"].alias("begin")))).alias("c"))
-    digests = digests.select("id", "row", "document", "c.*").distinct()
-    repeated = digests.groupBy("digest").count().where("count > 1").select("digest")
-    wanted = digests.join(repeated, "digest").groupBy("document").agg(F.collect_set("begin").alias("wanted"))
+    # Partial aggregation gives one narrow row per chunk before anything is shuffled.
+    digest = F.bit_xor(F.xxhash64(F.col("at") - F.col("begin"), "line")).alias("digest")
+    digests = lines.groupBy("document", "copy", "begin").agg(digest, F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    digests = digests.select("document", "begin", "digest", "lines").distinct()
+    repeated = digests.groupBy("digest", "lines").count().where("count > 1").select("digest", "lines")
+    wanted = digests.join(repeated, ["digest", "lines"]).select("document", "begin")
 
-    texts = chunked.join(wanted, "document").select("id", "document", "wanted", "lines", F.explode("parts").alias("p")).where(F.array_contains("wanted", F.col("p.begin")))
-    texts = texts.select("id", "document", F.col("p.begin").alias("begin"), F.col("p.end").alias("end"), content(F.col("p")).alias("content")).distinct()
+    again = lines.join(wanted, ["document", "begin"], "left_semi").select("id", "document", "begin", "at", "line").distinct()
+    content = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "line"))), lambda x: x["line"]), "\n")
+    texts_again = again.groupBy("id", "document", "begin").agg(F.max("at").alias("end"), content.alias("content"))
     order = F.struct(F.col("id").isNull().alias("none"), "id", "document", "begin")
-    firsts = texts.groupBy("content").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
-    later = texts.join(firsts, "content").where((F.col("first.document") != F.col("document")) | (F.col("first.begin") != F.col("begin")))
+    firsts = texts_again.groupBy("content").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    later = texts_again.join(firsts, "content").where((F.col("first.document") != F.col("document")) | (F.col("first.begin") != F.col("begin")))
     gone = later.groupBy("document").agg(F.collect_list(F.struct("begin", "end")).alias("gone"))
 
-    out = lines.join(gone, "document", "left")
+    out = texts.join(gone, "document", "left")
     outside = lambda line, i: ~F.exists("gone", lambda g: (i + 1 >= g["begin"]) & (i + 1 <= g["end"]))
-    kept = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(F.filter("lines", outside))
-    out = out.select("id", F.size("lines").cast("long").alias("n_lines"), kept.alias("kept"))
-    return out.select(F.col("id").alias(id_col), "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_removed"), F.array_join("kept", "\n").alias("kept"))
+    kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.filter(split, outside), "\n"))
+    removed = F.coalesce(F.aggregate("gone", F.lit(0), lambda n, g: n + g["end"] - g["begin"] + 1), F.lit(0))
+    return out.select(F.col("id").alias(id_col), F.size(split).cast("long").alias("n_lines"), removed.cast("long").alias("n_removed"), kept.alias("kept"))

@@ -37,7 +37,7 @@ NO_ID = (1 << 63) - 1
 #: Distinct surroundings of one anchor above which its windows are dealt out one by one.
 MANY_SURROUNDINGS = 2000
 #: Symbols of text that the exact search holds at a time.
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 18
 
 _TYPES = {"id": np.int64, "row": np.uint32, "count": np.uint32, "at": np.uint32, "windows": np.uint16, "anchor": np.uint64, "part": np.uint32}
 _COMMON = ("id", "row", "count", "at", "windows")
