@@ -66,7 +66,7 @@ class Words:
         document = np.repeat(np.arange(len(count)), number)
         begin = first[document] + STEP * (np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number))
         places = begin[:, None] + np.arange(WINDOW)
-        windows = np.where(places < first[document + 1][:, None], np.append(index, 0)[np.minimum(places, len(index))], len(distinct))
+        windows = np.where(places < first[document + 1][:, None], np.append(index, 0)[np.minimum(places, len(index))], len(distinct)).astype(np.int32)
         return cls((distinct % np.uint64(WORD_VECTORS)).astype(np.int64), triples.astype(np.int64), triple_starts, windows, document)
 
 
@@ -169,7 +169,7 @@ class Network:
         return _sigmoid(np.where(np.isinf(logits), float(self.values["out_bias"][0]), logits).astype(np.float64))
 
 
-def train(texts: list[str], labels: list[int], steps: int = 300, batch: int = 64, rate: float = 0.01, seed: int = 7) -> Network:
+def train(texts: list[str], labels: list[int], steps: int = 250, batch: int = 64, rate: float = 0.01, seed: int = 7) -> Network:
     """Fit a network to whole texts in about ``steps`` steps, at most 12 rounds.
 
     In each round every text teaches with the window that now scores highest.
@@ -178,12 +178,15 @@ def train(texts: list[str], labels: list[int], steps: int = 300, batch: int = 64
     if not texts:
         return network
     data, offsets = arrays.text_bytes(pa.array(texts, pa.string()))
-    words, labels = Words.of(data, offsets), np.array(labels, np.float32)
+    # Texts are prepared about a megabyte at a time, each part with its own distinct words, which bounds memory.
+    ranges = list(arrays.blocks(offsets, 4 * arrays.BLOCK_BYTES))
+    parts = [(Words.of(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]), np.array(labels[low:high], np.float32)) for low, high in ranges]
     # The first input starts with how far a word is over-represented in toxic texts, in standard deviations.
-    pairs = np.unique(np.stack([np.repeat(words.document, WINDOW), np.append(words.word, WORD_VECTORS)[words.windows].ravel()]), axis=1)
-    seen = np.bincount(pairs[1], minlength=WORD_VECTORS + 1)[:-1]
-    toxic = np.bincount(pairs[1], weights=labels[pairs[0]], minlength=WORD_VECTORS + 1)[:-1]
-    share = labels.mean()
+    seen, toxic, share = np.zeros(WORD_VECTORS), np.zeros(WORD_VECTORS), float(np.mean(labels))
+    for words, own in parts:
+        pairs = np.unique(np.stack([np.repeat(words.document, WINDOW), np.append(words.word, WORD_VECTORS)[words.windows].ravel()]), axis=1)
+        seen += np.bincount(pairs[1], minlength=WORD_VECTORS + 1)[:-1]
+        toxic += np.bincount(pairs[1], weights=own[pairs[0]], minlength=WORD_VECTORS + 1)[:-1]
     network.values["word"][:, 0] = np.clip((toxic - share * seen) / np.sqrt(share * (1 - share) * seen + 1) / 2, -1, 4)
     # Only words of several texts have a vector; else the network would know its texts by their rare words.
     common = (seen >= FEWEST_TEXTS)[:, None]
@@ -191,21 +194,22 @@ def train(texts: list[str], labels: list[int], steps: int = 300, batch: int = 64
     first = {k: np.zeros_like(v) for k, v in network.values.items()}
     second, step = {k: np.zeros_like(v) for k, v in network.values.items()}, 0
     for _ in range(min(12, -(-steps * batch // len(texts)))):
-        logits = network.window_logits(words)
-        order = np.lexsort((-logits, words.document))
-        best = order[arrays.run_starts(words.document[order])]
-        rng.shuffle(best)
-        for i in range(0, len(best), batch):
-            own, step = best[i : i + batch], step + 1
-            used, windows = np.unique(words.windows[own], return_inverse=True)
-            part = _selected(words, used, windows.reshape(len(own), WINDOW))
-            for name, gradient in network.gradients(part, part.windows, labels[words.document[own]]).items():
-                if name == "word":
-                    gradient = gradient * common
-                first[name] += 0.1 * (gradient - first[name])
-                second[name] += 0.01 * (gradient * gradient - second[name])
-                pace = TABLE_PACE if name in ("word", "character") else 1
-                network.values[name] -= (pace * rate * (first[name] / (1 - 0.9**step)) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
+        for n in rng.permutation(len(parts)):
+            words, own_labels = parts[n]
+            order = np.lexsort((-network.window_logits(words), words.document))
+            best = order[arrays.run_starts(words.document[order])]
+            rng.shuffle(best)
+            for i in range(0, len(best), batch):
+                own, step = best[i : i + batch], step + 1
+                used, windows = np.unique(words.windows[own], return_inverse=True)
+                some = _selected(words, used, windows.reshape(len(own), WINDOW))
+                for name, gradient in network.gradients(some, some.windows, own_labels[words.document[own]]).items():
+                    if name == "word":
+                        gradient = gradient * common
+                    first[name] += 0.1 * (gradient - first[name])
+                    second[name] += 0.01 * (gradient * gradient - second[name])
+                    pace = TABLE_PACE if name in ("word", "character") else 1
+                    network.values[name] -= (pace * rate * (first[name] / (1 - 0.9**step)) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
     return network
 
 
@@ -218,7 +222,7 @@ def _selected(words: Words, used: np.ndarray, windows: np.ndarray) -> Words:
     return Words(words.word[real], words.triples[at], starts, windows, np.zeros(0, np.int64))
 
 
-def train_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = 6000) -> Network:
+def train_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = 4000) -> Network:
     """Train on at most ``sample`` labelled documents, chosen by a hash of their ids.
 
     Rows without an id, a text or a label of 0 or 1 teach nothing.  Without
