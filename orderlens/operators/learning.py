@@ -103,18 +103,18 @@ def _held_out(seed: int, fraction: float):
 def fit_loss_classifier(star: Star, held_out: float = 0.2, seed: int = 11) -> tuple[PipelineModel, DataFrame]:
     """Fit a logistic regression on the lines outside a hashed held-out share; score every line."""
     lines = loss_features(star).withColumn("held_out", _held_out(seed, held_out))
-    indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_ix", handleInvalid="keep") for c in LOSS_CATEGORIES]
+    indexer = StringIndexer(inputCols=[*LOSS_CATEGORIES, "discount_band_ix"],
+                            outputCols=[*(f"_{c}_ix" for c in LOSS_CATEGORIES), "_band_ix"], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"_{c}_ix" for c in LOSS_CATEGORIES],
                             outputCols=[f"_{c}_vec" for c in LOSS_CATEGORIES], handleInvalid="keep")
     assembler = VectorAssembler(
         inputCols=["discount", "discount_missing", *[f"_{c}_vec" for c in LOSS_CATEGORIES]], outputCol="_features"
     )
     banded = lines.withColumn("discount_band_ix", F.floor(F.col("discount") * 20).cast("string"))
-    band_indexer = StringIndexer(inputCol="discount_band_ix", outputCol="_band_ix", handleInvalid="keep")
     band_encoder = OneHotEncoder(inputCols=["_band_ix"], outputCols=["_band_vec"], handleInvalid="keep")
     assembler.setInputCols(assembler.getInputCols() + ["_band_vec"])
     classifier = LogisticRegression(featuresCol="_features", labelCol="label", maxIter=100, regParam=0.001)
-    pipeline = Pipeline(stages=[*indexers, encoder, band_indexer, band_encoder, assembler, classifier])
+    pipeline = Pipeline(stages=[indexer, encoder, band_encoder, assembler, classifier])
     model = pipeline.fit(banded.where(~F.col("held_out")))
     return model, model.transform(banded)
 
@@ -138,7 +138,7 @@ def category_monthly_revenue(star: Star) -> DataFrame:
         .groupBy("product_id", "order_year", "order_month")
         .agg(F.sum("sales").alias("_s"))
     )
-    joined = per_product.join(star.dim_product.select("product_id", "category"), "product_id")
+    joined = per_product.join(star.dim_product.select("product_id", "category"), "product_id", "left")
     monthly = joined.groupBy("category", "order_year", "order_month").agg(F.sum("_s").alias("revenue"))
     return monthly.withColumn("month_index", F.col("order_year") * 12 + F.col("order_month") - 1)
 
@@ -149,15 +149,15 @@ def monthly_revenue_forecast(star: Star, horizon: int = 3, as_of: int | None = N
     Growth is the category's revenue over its last twelve months divided by
     the twelve months before (1 when there is no earlier year).  ``as_of``
     (a month index, year * 12 + month - 1) forecasts from the months up to it
-    only, to measure the method on months already known.
+    only, to measure the method on months already known.  All categories are
+    forecast for the same months, those after the latest one with any sale;
+    products without a category form one of their own.
     """
     monthly = category_monthly_revenue(star)
     if as_of is not None:
         monthly = monthly.where(F.col("month_index") <= as_of)
-    last = monthly.groupBy("category").agg(F.max("month_index").alias("_last"))
-    if as_of is not None:
-        last = last.select("category", F.lit(as_of).alias("_last"))
-    windowed = monthly.join(last, "category").groupBy("category", "_last").agg(
+    last = as_of if as_of is not None else monthly.agg(F.max("month_index")).first()[0]
+    windowed = monthly.withColumn("_last", F.lit(last).cast("int")).groupBy("category", "_last").agg(
         F.sum(F.when(F.col("month_index") > F.col("_last") - 12, F.col("revenue"))).alias("_recent"),
         F.sum(F.when((F.col("month_index") <= F.col("_last") - 12) & (F.col("month_index") > F.col("_last") - 24),
                      F.col("revenue"))).alias("_before"),
@@ -169,9 +169,10 @@ def monthly_revenue_forecast(star: Star, horizon: int = 3, as_of: int | None = N
     )
     targets = growth.select("category", "growth",
                             F.explode(F.sequence(F.col("_last") + 1, F.col("_last") + horizon)).alias("month_index"))
-    base = monthly.select("category", (F.col("month_index") + 12).alias("month_index"),
+    base = monthly.select(F.col("category").alias("_category"), (F.col("month_index") + 12).alias("_month"),
                           F.col("revenue").alias("_same_month_last_year"))
-    forecast = targets.join(base, ["category", "month_index"], "left")
+    same = F.col("category").eqNullSafe(F.col("_category")) & (F.col("month_index") == F.col("_month"))
+    forecast = targets.join(base, same, "left")
     return forecast.select(
         "category",
         (F.floor(F.col("month_index") / 12)).cast("int").alias("order_year"),

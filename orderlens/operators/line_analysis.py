@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.rounding import cents, exact_amount
 from orderlens.functions.sqltext import sql_amount, sql_cents, sql_exact_ratio
 from orderlens.operators.cleaning import CLEAN_LINES_CTE, POSITION
+from orderlens.session import checkpoint_dir
 
 ATTRIBUTES = ["customer_name", "segment", "city", "state", "postal_code", "region"]
 
@@ -139,9 +140,11 @@ def customer_attribute_history(lines: DataFrame, partitions: int | None = None)
     base = lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select(
         "customer_id", "order_date", POSITION, attrs.alias("_a")
     )
-    n = partitions or lines.sparkSession.sparkContext.defaultParallelism
+    checkpoint_dir(lines.sparkSession)
+    n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["customer_id", "order_date", POSITION]
-    sliced = base.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    # The slices' borders come from a sample: a checkpoint makes all uses see the same ones.
+    sliced = base.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
     in_slice = Window.partitionBy("_slice", "customer_id").orderBy("order_date", POSITION)
     local = sliced.select(
         "*",

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.session import checkpoint_dir
+
 
 def running_total(df: DataFrame, order: list[Column], value: str, partitions: int | None = None) -> DataFrame:
     """Add ``rank`` (1, 2, ... in ``order``), ``running`` (sum of ``value`` up to the row) and ``total``.
@@ -13,10 +15,12 @@ def running_total(df: DataFrame, order: list[Column], value: str, partitions: in
     contiguous slice; ranks and sums are computed inside each slice, and the
     slices' counts and totals (one row per partition) give each slice its
     offset.  No task ever holds more than one slice.  ``order`` must be a
-    total order (end it with a unique key).
+    total order (end it with a unique key).  The slices are checkpointed,
+    since their borders come from a sample and both uses must see the same.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    sliced = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    checkpoint_dir(df.sparkSession)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
     in_slice = Window.partitionBy("_slice").orderBy(*order)
     local = sliced.select(
         "*",

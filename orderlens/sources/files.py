@@ -80,14 +80,21 @@ def _bind_export(df: DataFrame, null_tokens: list[str]) -> DataFrame:
     )
 
 
+#: Stands for null in clean-line files; texts that look like it get one more backslash.
+NULL_TEXT = "\\N"
+
+
 def to_export_types(lines: DataFrame) -> DataFrame:
     """Clean lines as CSV-friendly text: ISO dates and a 0 or 1 loss flag."""
+    kinds = dict(lines.dtypes)
     return lines.select(
         *[
             F.date_format(c, "yyyy-MM-dd").alias(c)
             if c in ("order_date", "ship_date")
             else F.col(c).cast("int").alias(c)
             if c == "is_loss"
+            else F.when(F.col(c).rlike(r"^\\+N\z"), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c)).alias(c)
+            if kinds[c] == "string"
             else F.col(c)
             for c in CLEAN_COLUMNS
         ]
@@ -98,8 +105,10 @@ def write_clean_csv(lines: DataFrame, path: str) -> None:
     """Overwrite a CSV dataset of the clean lines, UTF-8 with a header, values untrimmed."""
     (
         to_export_types(lines)
+        .toDF(*["_".join("ID" if w == "id" else w.capitalize() for w in c.split("_")) for c in CLEAN_COLUMNS])
         .write.mode("overwrite")
         .option("header", True)
+        .option("nullValue", NULL_TEXT)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -115,10 +124,17 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     df = (
         spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("nullValue", NULL_TEXT)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .schema(text_schema)
         .csv(path)
     )
-    return df.withColumn("is_loss", F.col("is_loss") == 1)
+    texts = {
+        f.name: F.when(F.col(f.name).rlike(r"^\\{2,}N\z"), F.substring(f.name, 2, 1 << 30)).otherwise(F.col(f.name))
+        for f in schema.fields
+        if f.dataType.simpleString() == "string"
+    }
+    return df.withColumns(texts | {"is_loss": F.col("is_loss") == 1})

@@ -25,6 +25,7 @@ from orderlens.operators import (
     summaries,
 )
 from orderlens.plans import refresh
+from orderlens.sources import files
 from orderlens.sources.tables import read_export_files, read_order_lines, read_star
 from orderlens.streaming import ingest
 from orderlens.streaming.ingest import StreamSource
@@ -46,6 +47,13 @@ def clean_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_order_lines(read_order_lines(spark, folder))
 
 
+def clean_csv_handoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines handed over as CSV files and read back from them, every value as it was."""
+    target = f"{refresh.output_root(spark, folder, 'clean_csv_handoff')}/clean_lines"
+    files.write_clean_csv(clean_order_lines(spark, folder), target)
+    return files.read_clean_csv(spark, target)
+
+
 def dim_region_build(spark: SparkSession, folder: str) -> DataFrame:
     """Region lookup: distinct region texts numbered by first appearance, with a constant country."""
     return star.dim_region_build(_first_lines(spark, folder))

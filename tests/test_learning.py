@@ -45,6 +45,7 @@ def test_loss_classifier_beats_the_majority_on_held_out_lines(spark, sf001):
 def _forecast_by_hand(monthly: pd.DataFrame, last: int, horizon: int) -> dict:
     out = {}
     for category, g in monthly.groupby("category", dropna=False):
+        category = None if pd.isna(category) else category
         rev = dict(zip(g.month_index, g.revenue.astype(float)))
         recent = sum(v for t, v in rev.items() if last - 12 < t <= last)
         before = [v for t, v in rev.items() if last - 24 < t <= last - 12]
@@ -62,7 +63,7 @@ def test_forecast_matches_the_method_and_tracks_a_known_quarter(spark, sf001):
     cut = last - 3
     backtest = learning.monthly_revenue_forecast(star, horizon=3, as_of=cut).toPandas()
     by_hand = _forecast_by_hand(monthly[monthly.month_index <= cut], cut, 3)
-    got = {(r.category, r.order_year, r.order_month): (None if pd.isna(r.forecast_revenue) else float(r.forecast_revenue))
+    got = {(None if pd.isna(r.category) else r.category, r.order_year, r.order_month): (None if pd.isna(r.forecast_revenue) else float(r.forecast_revenue))
            for r in backtest.itertuples()}
     assert set(got) == set(by_hand)
     for key, value in by_hand.items():
