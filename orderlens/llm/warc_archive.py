@@ -185,5 +185,6 @@ def read_archives(spark: SparkSession, folder: str, archives: DataFrame) -> Data
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    named = archives.select("file").repartition("file")
+    # A number of partitions keeps adaptive execution from reading all archives in one task: their names are small.
+    named = archives.select("file").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file")
     return named.mapInArrow(read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary")
