@@ -95,14 +95,18 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     candidates = stored(first.join(repeated, "recipe", "left_semi"), "repeated-recipes")
 
     wanted = candidates.select("id", "row").distinct()
-    again = texts.alias("t").join(wanted.alias("w"), _same_row("t", "w"), "left_semi")
-    used = stored(again.distinct().mapInArrow(contents, "id long, row long, place int, digest binary, content binary"), "chunks")
-    # Nearly always a digest has one content; any further ones are numbered, which makes the identifiers exact.
+    # Their list grows with the corpus, so it is never broadcast; as the build side of a hash join it spares sorting the texts.
+    again = texts.alias("t").join(wanted.alias("w").hint("shuffle_hash"), _same_row("t", "w"), "left_semi")
+    used = stored(again.mapInArrow(contents, "id long, row long, place int, digest binary, content binary"), "chunks")
+    # Nearly always a digest has one content.  Where it has several, the further ones are numbered, which makes the identifiers exact.
     distinct = used.select("digest", "content").distinct()
+    unclear = stored(distinct.groupBy("digest").count().where("count > 1").select("digest"), "unclear-digests")
     number = F.row_number().over(Window.partitionBy("digest").orderBy("content"))
-    further = distinct.withColumn("further", number).where("further > 1")
+    further = used.join(unclear, "digest", "left_semi").select("digest", "content").distinct().withColumn("further", number).where("further > 1")
+    further = stored(further, "further-contents")
     named = used.join(further, ["digest", "content"], "left").select("id", "row", F.struct("place", "digest", F.coalesce("further", F.lit(1)).alias("further")).alias("chunk"))
-    verified = named.groupBy("id", "row").agg(F.sort_array(F.collect_list("chunk")).alias("identifiers"))
+    # As a set, since rows with the same id and text give the same chunks.
+    verified = named.groupBy("id", "row").agg(F.sort_array(F.collect_set("chunk")).alias("identifiers"))
 
     member = candidates.alias("c").join(verified.alias("v"), _same_row("c", "v")).select("c.id", "c.number", "v.identifiers")
     order = F.struct(F.col("id").isNull().alias("none"), "id", "number")
