@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import Normalizer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.graph import product_pair_copurchase
+from orderlens.operators.ordering import running_total
 from orderlens.sources.tables import Star
 
 CLUSTER_FEATURES = ["log_revenue", "margin_pct", "avg_discount_pct", "orders_per_month"]
@@ -48,10 +49,17 @@ def customer_features(fact: DataFrame) -> DataFrame:
 
 
 def fit_customer_clusters(fact: DataFrame, k: int = 4, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
-    """Standardise the customer features and fit k-means; returns the model and the scored customers."""
+    """Standardise the customer features and fit k-means; returns the model and the scored customers.
+
+    For the distances each feature is held within its 2nd and 98th percentile;
+    otherwise one bulk account or one extreme margin would take a group for itself.
+    """
     features = customer_features(fact)
+    limits = features.approxQuantile(CLUSTER_FEATURES, [0.02, 0.98], 0.001)
+    for name, (low, high) in zip(CLUSTER_FEATURES, limits):
+        features = features.withColumn(f"_{name}", F.greatest(F.least(F.col(name), F.lit(high)), F.lit(low)))
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="_raw"),
+        VectorAssembler(inputCols=[f"_{c}" for c in CLUSTER_FEATURES], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True, withStd=True),
         KMeans(featuresCol="_scaled", predictionCol="cluster", k=k, seed=seed, maxIter=50),
     ])
@@ -183,35 +191,49 @@ def monthly_revenue_forecast(star: Star, horizon: int = 3, as_of: int | None = N
     )
 
 
-def product_recommendations(star: Star, k: int = 5, min_orders: int = 2) -> DataFrame:
-    """Up to ``k`` products per customer that are often bought with what the customer buys.
+def _numbered(values: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a column with a dense number each, for models that need numbers as keys."""
+    distinct = values.select(column).distinct().withColumn("_one", F.lit(1))
+    return running_total(distinct, [F.col(column)], "_one").select(column, F.col("rank").cast("int").alias(f"_{column}"))
+
 
-    A candidate's score is the sum, over the customer's products, of how many
-    orders held both that product and the candidate (pairs seen in at least
-    ``min_orders`` orders), weighted by how many orders the customer placed
-    with that product.  Products the customer already buys are left out.
-    Everything is joins and aggregates over (customer, product) and product
-    pairs; the per-customer top-k ranks only that customer's candidates.
+def taste_groups(bought: DataFrame, groups: int = 12, seed: int = 7) -> DataFrame:
+    """Customers grouped by what they buy: ``customer_id`` and ``taste``.
+
+    ``bought`` has one row per customer and product.  A factorisation gives
+    each customer a short vector, near to those of customers who buy similar
+    products (not necessarily the same ones); k-means groups their directions.
     """
-    fact = star.fact_orders.where(
-        F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("order_id").isNotNull()
-    )
-    owned = fact.groupBy("customer_id", "product_id").agg(F.count_distinct("order_id").alias("_weight"))
-    pairs = product_pair_copurchase(fact, min_orders)
-    both_ways = pairs.select(F.col("product_a").alias("product_id"), F.col("product_b").alias("candidate"), "orders") \
-        .unionByName(pairs.select(F.col("product_b").alias("product_id"), F.col("product_a").alias("candidate"),
-                                  "orders"))
-    scored = (
-        owned.join(both_ways, "product_id")
-        .groupBy("customer_id", "candidate")
-        .agg(F.sum(F.col("_weight") * F.col("orders")).alias("score"))
-        .join(owned.select("customer_id", F.col("product_id").alias("candidate")), ["customer_id", "candidate"],
-              "left_anti")
-    )
-    ranked = scored.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "candidate"))
-    )
-    return ranked.where(F.col("rank") <= k).select(
-        "customer_id", F.col("rank").cast("int").alias("rank"), F.col("candidate").alias("product_id"),
-        F.col("score").cast("long").alias("score"),
-    )
+    customers = _numbered(bought, "customer_id")
+    numbered = bought.join(customers, "customer_id").join(_numbered(bought, "product_id"), "product_id")
+    als = ALS(userCol="_customer_id", itemCol="_product_id", ratingCol="_bought", implicitPrefs=True, alpha=10.0,
+              rank=12, regParam=0.1, maxIter=10, seed=seed)
+    factors = als.fit(numbered.withColumn("_bought", F.lit(1.0))).userFactors
+    vectors = factors.select(F.col("id").alias("_customer_id"), array_to_vector("features").alias("_factors"))
+    model = Pipeline(stages=[
+        Normalizer(inputCol="_factors", outputCol="_direction"),
+        KMeans(featuresCol="_direction", predictionCol="taste", k=groups, seed=seed, maxIter=30),
+    ]).fit(vectors)
+    return model.transform(vectors).join(customers, "_customer_id").select("customer_id", "taste")
+
+
+def product_recommendations(purchases: DataFrame, k: int = 5, groups: int = 12) -> DataFrame:
+    """Up to ``k`` products per customer that customers of similar taste buy and this one has not bought yet.
+
+    Products are ranked by how many customers of the taste group bought them
+    (``buyers``).  A customer who owns n products finds the best k others
+    within the group's first n + k, so no customer meets the whole range.
+    Purchases without a customer or product are left out.
+    """
+    bought = purchases.select("customer_id", "product_id").dropna().distinct()
+    if bought.isEmpty():
+        return bought.selectExpr("customer_id", "1 AS rank", "product_id", "1L AS buyers")
+    tastes = taste_groups(bought, groups)
+    liked = bought.join(tastes, "customer_id").groupBy("taste", "product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    # One row per group and product: a window over the range of products, not over purchases.
+    place = F.row_number().over(Window.partitionBy("taste").orderBy(F.col("buyers").desc(), "product_id"))
+    owned = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_owned")).join(tastes, "customer_id")
+    offered = owned.join(liked.withColumn("_place", place), "taste").where(F.col("_place") <= F.col("_owned") + k)
+    fresh = offered.join(bought, ["customer_id", "product_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("_place"))
+    return fresh.withColumn("rank", rank).where(F.col("rank") <= k).select("customer_id", "rank", "product_id", "buyers")

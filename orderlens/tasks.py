@@ -26,7 +26,7 @@ from orderlens.operators import (
 )
 from orderlens.plans import refresh
 from orderlens.sources import files
-from orderlens.sources.tables import read_export_files, read_order_lines, read_star
+from orderlens.sources.tables import read_export_files, read_order_lines, read_star, read_table
 from orderlens.streaming import ingest
 from orderlens.streaming.ingest import StreamSource
 
@@ -473,5 +473,5 @@ def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Up to five products per customer, often bought with what the customer already buys."""
-    return learning.product_recommendations(read_star(spark, folder))
+    """Up to five products per loyalty-card customer that customers of similar taste buy."""
+    return learning.product_recommendations(read_table(spark, folder, "card_purchases"))

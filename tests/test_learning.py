@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens import tasks
 from orderlens.operators import learning
-from orderlens.sources.tables import read_star
+from orderlens.sources.tables import read_star, read_table
 
 
 def test_customers_sit_in_their_nearest_cluster(spark, sf001):
@@ -76,30 +76,27 @@ def test_forecast_matches_the_method_and_tracks_a_known_quarter(spark, sf001):
     assert tasks.monthly_revenue_forecast(spark, sf001).count() == 3 * monthly.category.nunique()
 
 
-def test_recommendations_match_a_brute_force_score(spark, sf0001):
-    star = read_star(spark, sf0001)
-    fact = star.fact_orders.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
-                                  & F.col("order_id").isNotNull()).select("customer_id", "product_id", "order_id").toPandas()
-    orders = fact.drop_duplicates(["order_id", "product_id"]).groupby("order_id").product_id.apply(set)
-    together: dict = {}
-    for products in orders:
-        for a in products:
-            for b in products:
-                if a != b:
-                    together[(a, b)] = together.get((a, b), 0) + 1
-    weight = fact.groupby(["customer_id", "product_id"]).order_id.nunique().to_dict()
-    owned: dict = {}
-    for (c, p) in weight:
-        owned.setdefault(c, set()).add(p)
-    want = {}
-    for c, products in owned.items():
-        scores: dict = {}
-        for p in products:
-            for (a, b), n in together.items():
-                if a == p and n >= 2 and b not in products:
-                    scores[b] = scores.get(b, 0) + weight[(c, p)] * n
-        top = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
-        for rank, (b, s) in enumerate(top, 1):
-            want[(c, rank)] = (b, s)
-    got = {(r.customer_id, r.rank): (r.product_id, r.score) for r in tasks.product_recommendations(spark, sf0001).collect()}
-    assert got == want
+def test_customer_groups_hold_more_than_one_customer(spark, sf001):
+    sizes = [r["count"] for r in tasks.customer_clusters(spark, sf001).groupBy("cluster").count().collect()]
+    assert len(sizes) == 4 and min(sizes) >= 0.02 * sum(sizes)
+
+
+def test_recommendations_find_held_out_purchases_better_than_best_sellers(spark, sf001):
+    bought = read_table(spark, sf001, "card_purchases").select("customer_id", "product_id").dropna().distinct()
+    hidden = F.pmod(F.xxhash64("customer_id", "product_id"), F.lit(5)) == 0
+    known, later = bought.where(~hidden), bought.where(hidden)
+    found = learning.product_recommendations(known).select("customer_id", "product_id").toPandas()
+    assert found.groupby("customer_id").size().max() == 5 and not found.duplicated().any()
+    known, later = known.toPandas(), later.toPandas()
+    owned = known.groupby("customer_id").product_id.apply(set)
+    best = known.product_id.value_counts().index
+    sellers = pd.DataFrame([(c, p) for c, have in owned.items() for p in [x for x in best if x not in have][:5]], columns=["customer_id", "product_id"])
+    assert found.merge(known).empty
+    hits, plain = len(found.merge(later)), len(sellers.merge(later))
+    print("held-out purchases found:", hits, "by best sellers:", plain, "of", len(later))
+    assert hits > 1.2 * plain
+
+
+def test_recommendations_of_nothing_are_empty(spark, sf0001):
+    nothing = read_table(spark, sf0001, "card_purchases").limit(0)
+    assert learning.product_recommendations(nothing).collect() == []
