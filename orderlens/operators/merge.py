@@ -49,6 +49,7 @@ def extend_lookup(lookup: DataFrame, lines: DataFrame, text: str, id_column: str
 @dataclass(frozen=True)
 class MergeResult:
     star: Star
+    added: Star  # only the new rows of each table
     skipped: DataFrame
 
 
@@ -83,4 +84,13 @@ def merge_star(star: Star, lines: DataFrame, country: str = DEFAULT_COUNTRY) ->
         dim_product=star.dim_product.unionByName(new_products),
         fact_orders=star.fact_orders.unionByName(new_fact),
     )
-    return MergeResult(star=merged, skipped=existing.unionByName(rejected))
+    added = Star(
+        dim_region=regions.join(star.dim_region.select("region"), "region", "left_anti").select(regions.columns),
+        dim_segment=segments.join(star.dim_segment.select("segment"), "segment", "left_anti").select(segments.columns),
+        dim_ship_mode=ship_modes.join(star.dim_ship_mode.select("ship_mode"), "ship_mode", "left_anti").select(
+            ship_modes.columns),
+        dim_customer=new_customers,
+        dim_product=new_products,
+        fact_orders=new_fact,
+    )
+    return MergeResult(star=merged, added=added, skipped=existing.unionByName(rejected))

@@ -47,7 +47,8 @@ FACT_PARTITION = "order_year"
 def output_root(spark: SparkSession, folder: str, job: str) -> str:
     """Where a job over ``folder`` writes by default: under the session's warehouse folder."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:10]
+    place = folder if "://" in folder else os.path.abspath(folder)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:10]
     return f"{warehouse}/orderlens/{os.path.basename(folder.rstrip('/'))}-{tag}/{job}"
 
 
@@ -173,21 +174,36 @@ def _clean_count(spark: SparkSession, root: str) -> int:
     return int(spark.read.parquet(f"{root}/clean_lines").count())
 
 
-def incremental_star_merge(spark: SparkSession, star_folder: str, raw: DataFrame, root: str) -> DataFrame:
-    """Merge landed lines into the star read from ``star_folder``; the merged star is written under ``root``.
+def read_merged_star(spark: SparkSession, star_folder: str, root: str) -> Star:
+    """The star of ``star_folder`` with the rows that merges have added under ``root``."""
+    loaded, added = read_star(spark, star_folder).tables(), read_star(spark, f"{root}/added").tables()
+    return Star(**{name: table.unionByName(added[name]) for name, table in loaded.items()})
+
+
+def _append(df: DataFrame, root: str, name: str, mode: str = "append") -> None:
+    writer = df.write.mode(mode)
+    if name == "fact_orders":
+        writer = writer.partitionBy(FACT_PARTITION)
+    writer.parquet(f"{root}/added/{name}")
 
-    The landed lines are cleaned once and written under ``root`` (every table
-    of the merge reads them from there).  The merged tables go to a new
-    location, never over the star being read.  Lines skipped because their row
-    id is already loaded (or rejected for a key or range) are written with
-    their reason.  Returns the merged fact.
+
+def incremental_star_merge(spark: SparkSession, star_folder: str, raw: DataFrame, root: str) -> DataFrame:
+    """Merge landed lines into the star of ``star_folder`` and what earlier merges added to it; returns the merged fact.
+
+    Only new rows are written, appended under ``root/added/<table>``, so a
+    delivery costs no copy of the fact and the next one builds on it.  Lookups
+    come first and the fact last: a run that stops part-way is finished by
+    running it again.  The landed lines are cleaned once and written under
+    ``root``; those skipped because their row id is already loaded (or rejected
+    for a key or range) are written with their reason.
     """
-    if os.path.abspath(star_folder) == os.path.abspath(f"{root}/star"):
-        raise ValueError("the merged star must not overwrite the star it reads")
+    for name, loaded in read_star(spark, star_folder).tables().items():
+        _append(loaded.limit(0), root, name, mode="ignore")  # an empty table before the first merge
     write_dataset(cleaning.clean_lines(raw), f"{root}/clean_lines")
     lines = spark.read.parquet(f"{root}/clean_lines")
-    result = merge_star(read_star(spark, star_folder), lines)
-    for name, df in result.star.tables().items():
-        write_dataset(df, f"{root}/star/{name}", FACT_PARTITION if name == "fact_orders" else None)
+    result = merge_star(read_merged_star(spark, star_folder, root), lines)
     write_dataset(result.skipped, f"{root}/merge_skipped")
-    return read_built_star(spark, root).fact_orders
+    added = result.added.tables()
+    for name in sorted(added, key=lambda x: (x == "fact_orders", x in ("dim_customer", "dim_product"))):
+        _append(added[name], root, name)
+    return read_merged_star(spark, star_folder, root).fact_orders

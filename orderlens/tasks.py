@@ -416,15 +416,13 @@ def adhoc_sql_over_star(spark: SparkSession, folder: str, sql: str = DEFAULT_STA
 # Streaming jobs: the folder's order_lines file is the landing stream.
 
 def _stream(spark: SparkSession, folder: str, job: str):
-    """Source, output folder and checkpoint of a streaming job; the checkpoint is keyed by the output."""
-    import hashlib
-
-    from orderlens.session import checkpoint_dir
+    """Source, output folder and progress folder of a streaming job.
 
+    Progress lies next to the output, so clearing the job's folder clears both
+    and the next run starts afresh instead of resuming without its table.
+    """
     root = f"{refresh.output_root(spark, folder, job)}/v{ingest.STATE_VERSION}"
-    key = hashlib.sha1(root.encode()).hexdigest()[:16]
-    checkpoints = f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}-{key}"
-    return StreamSource(folder, glob="order_lines*"), f"{root}/output", checkpoints
+    return StreamSource(folder, glob="order_lines*"), f"{root}/output", f"{root}/progress"
 
 
 def streaming_line_ingest(spark: SparkSession, folder: str) -> DataFrame:

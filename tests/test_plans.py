@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,20 +98,34 @@ def test_merge_is_idempotent_and_keeps_existing_rows(spark, sf0001, scratch):
     kept = merged.join(loaded.fact_orders.select("row_id"), "row_id", "left_semi")
     assert _rows(kept) == _rows(loaded.fact_orders)
     assert merged.select("row_id").distinct().count() == merged.count()
-    second = os.path.join(scratch, "merge2")
-    again = refresh.incremental_star_merge(spark, os.path.join(first, "star"), raw, second)
+    before = {n: _rows(t) for n, t in refresh.read_merged_star(spark, sf0001, first).tables().items()}
+    files = {p: p.stat().st_mtime_ns for p in pathlib.Path(first, "added").rglob("*.parquet")}
+    again = refresh.incremental_star_merge(spark, sf0001, raw, first)
     assert _rows(again) == _rows(merged)
-    for name in STAR_TABLES:
-        a = spark.read.parquet(os.path.join(first, "star", name))
-        b = spark.read.parquet(os.path.join(second, "star", name))
-        assert _rows(a) == _rows(b), name
+    assert {n: _rows(t) for n, t in refresh.read_merged_star(spark, sf0001, first).tables().items()} == before
+    assert all(p.stat().st_mtime_ns == t for p, t in files.items()), "files of earlier merges stay as they are"
+
+
+def test_deliveries_merged_one_by_one_equal_one_merge(spark, sf0001, scratch):
+    raw = read_order_lines(spark, sf0001)
+    order = ["ingested_at", "source_file", "line_no"]
+    positions = sorted(tuple(r) for r in raw.select(order).collect())
+    early = F.struct(*order) < F.struct(*(F.lit(v).alias(c) for c, v in zip(order, positions[len(positions) // 2])))
+    parts, whole = os.path.join(scratch, "merge-parts"), os.path.join(scratch, "merge1")
+    for delivery in (raw.where(early), raw.where(~early)):
+        assert delivery.count() > 0
+        refresh.incremental_star_merge(spark, sf0001, delivery, parts)
+    refresh.incremental_star_merge(spark, sf0001, raw, whole)
+    expected = refresh.read_merged_star(spark, sf0001, whole).tables()
+    for name, table in refresh.read_merged_star(spark, sf0001, parts).tables().items():
+        assert _rows(table) == _rows(expected[name]), name
 
 
 def test_merge_assigns_new_lookup_ids_above_existing(spark, sf0001, scratch):
     root = os.path.join(scratch, "merge1")
     loaded = read_star(spark, sf0001)
     top = loaded.dim_ship_mode.agg(F.max("ship_mode_id")).first()[0]
-    merged_modes = spark.read.parquet(os.path.join(root, "star", "dim_ship_mode"))
+    merged_modes = refresh.read_merged_star(spark, sf0001, root).dim_ship_mode
     assert _rows(merged_modes.join(loaded.dim_ship_mode, ["ship_mode_id", "ship_mode"], "left_semi")) == _rows(
         loaded.dim_ship_mode
     )
