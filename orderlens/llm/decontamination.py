@@ -80,7 +80,8 @@ class Items:
         for shape in set(shapes):
             own = np.array([n for n, s in enumerate(shapes) if s == shape])
             prints = [self._sums(np.array(list(self.shingles[n].elements()), np.uint64)).sum(axis=0) for n in own]
-            self.by_shape[shape] = own, float(self.totals[own].min()), BlockIndex(_fingerprints(np.array(prints)))
+            theirs = np.isin(self.known, np.array([x for n in own for x in self.shingles[n]], np.uint64))
+            self.by_shape[shape] = own, float(self.totals[own].min()), theirs, BlockIndex(_fingerprints(np.array(prints)))
 
     def _weights(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Weight of each shingle, and whether an item has it."""
@@ -112,11 +113,21 @@ class Items:
             weights, known = self._weights(shingles)
             if not known.any():
                 continue
-            shared = np.concatenate([[0.0], np.cumsum(np.where(known, weights, 0.0), dtype=np.float64)])
-            for (own_width, count), (items, least, index) in self.by_shape.items():
+            hits = np.flatnonzero(known)
+            place = np.searchsorted(self.known, shingles[hits])
+            whole = np.concatenate([[0.0], np.cumsum(weights, dtype=np.float64)])
+            for (own_width, count), (items, least, theirs, index) in self.by_shape.items():
                 if own_width != width or len(shingles) < count:
                     continue
+                own_hits = hits[theirs[place]]
+                if not len(own_hits):
+                    continue
+                # An alike window shares the asked part of its own weight, and of the item's, with items of its size.
+                shared = np.zeros(len(shingles) + 1)
+                shared[own_hits + 1] = weights[own_hits]
+                np.cumsum(shared, out=shared)
                 starts = np.flatnonzero(shared[count:] - shared[:-count] >= self.similarity * least - 1e-6)
+                starts = starts[shared[starts + count] - shared[starts] >= self.similarity * (whole[starts + count] - whole[starts]) - 1e-6]
                 document = np.searchsorted(first, starts, "right") - 1
                 inside = starts + count + width - 1 <= first[document + 1]
                 for start, doc in zip(starts[inside].tolist(), document[inside].tolist()):
