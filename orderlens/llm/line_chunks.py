@@ -1,10 +1,10 @@
 """Remove groups of lines that repeat anywhere in a corpus, whatever stands before them.
 
-The lines of a document are cut into chunks where a rolling hash over the
-hashes of the last lines says so.  Inserted or missing lines shift no border
-further on, so a repeated block gives the same chunks wherever it stands.
-Chunks of several lines whose digests occur again are compared as text, and all
-but the first are removed.  All work is done by Spark's own functions.
+A hash rolls over the lines of each document and names every group of a few
+consecutive lines.  A longer repeated block is a row of such groups that
+overlap, so it is found whole wherever it begins and ends.  SHA-256 is used,
+whose equal values mean equal text, so only digests and places are shuffled to
+find repeats.  All work is done by Spark's own functions.
 """
 
 from __future__ import annotations
@@ -13,22 +13,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _rolling(hashes: Column, window: int) -> Column:
-    """Hash of each line with the ``window`` - 1 lines before it."""
-    rolling, earlier = hashes, hashes
+def _groups(lines: Column, window: int) -> Column:
+    """Each line with the ``window`` - 1 lines after it as one text; null where the document ends before."""
+    groups, later = lines, lines
     for _ in range(window - 1):
-        earlier = F.slice(F.concat(F.array(F.lit(0).cast("long")), earlier), F.lit(1), F.size(hashes))
-        rolling = F.zip_with(rolling, earlier, lambda a, b: F.xxhash64(a, b))
-    return rolling
+        later = F.slice(later, F.lit(2), F.size(later))
+        groups = F.zip_with(groups, later, lambda a, b: F.concat(a, F.lit("\n"), b))
+    return groups
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mean_lines: int = 3, window: int = 2) -> DataFrame:
-    """Cut chunks of two or more lines that stand earlier in the corpus too.
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 2) -> DataFrame:
+    """Cut every block of ``window`` or more lines that stands earlier in the corpus too.
 
     Earlier means in a document with a smaller id, or further up in the same
-    one.  About one line in ``mean_lines`` ends a chunk, judged by the last
-    ``window`` lines.  Returns one row per input row: the id, ``n_lines``,
-    ``n_removed`` and ``kept``, the remaining lines.
+    one without overlap.  The first occurrence of a line always stays.  Returns
+    one row per input row: the id, ``n_lines``, ``n_removed`` and ``kept``, the
+    remaining lines.
 
     A null text counts as empty (one empty line, as for any empty text).
     Rows that repeat an id and text keep the same lines, as one document; a
@@ -38,31 +38,22 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("document"), text.alias("text"))
     split = F.split("text", "\n", -1)
 
-    # Functions of whole arrays stay outside of lambdas, where they would run once for each line.
-    places = F.transform(_rolling(F.transform(split, lambda x: F.xxhash64(x)), window), lambda h, i: F.when(F.pmod(h, F.lit(mean_lines)) == 0, i + 1))
-    cut = texts.withColumn("ends", F.array_distinct(F.concat(F.filter(places, lambda i: i.isNotNull()), F.array(F.size(split)))))
-    before = F.slice(F.concat(F.array(F.lit(0)), F.col("ends")), F.lit(1), F.size("ends"))
-    begins = F.flatten(F.zip_with("ends", before, lambda end, last: F.array_repeat(last + 1, end - last)))
-    numbered = cut.withColumn("copy", F.monotonically_increasing_id()).select("id", "document", "copy", F.posexplode(F.arrays_zip(split.alias("line"), begins.alias("begin"))).alias("at", "c"))
-    lines = numbered.select("id", "document", "copy", (F.col("at") + 1).alias("at"), "c.line", "c.begin")
-
-    # Partial aggregation gives one narrow row per chunk before anything is shuffled.
-    digest = F.bit_xor(F.xxhash64(F.col("at") - F.col("begin"), "line")).alias("digest")
-    digests = lines.groupBy("document", "copy", "begin").agg(digest, F.count(F.lit(1)).alias("lines")).where("lines > 1")
-    digests = digests.select("document", "begin", "digest", "lines").distinct()
-    repeated = digests.groupBy("digest", "lines").count().where("count > 1").select("digest", "lines")
-    wanted = digests.join(repeated, ["digest", "lines"]).select("document", "begin")
-
-    again = lines.join(wanted, ["document", "begin"], "left_semi").select("id", "document", "begin", "at", "line").distinct()
-    content = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "line"))), lambda x: x["line"]), "\n")
-    texts_again = again.groupBy("id", "document", "begin").agg(F.max("at").alias("end"), content.alias("content"))
-    order = F.struct(F.col("id").isNull().alias("none"), "id", "document", "begin")
-    firsts = texts_again.groupBy("content").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
-    later = texts_again.join(firsts, "content").where((F.col("first.document") != F.col("document")) | (F.col("first.begin") != F.col("begin")))
-    gone = later.groupBy("document").agg(F.collect_list(F.struct("begin", "end")).alias("gone"))
-
-    out = texts.join(gone, "document", "left")
-    outside = lambda line, i: ~F.exists("gone", lambda g: (i + 1 >= g["begin"]) & (i + 1 <= g["end"]))
-    kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.filter(split, outside), "\n"))
-    removed = F.coalesce(F.aggregate("gone", F.lit(0), lambda n, g: n + g["end"] - g["begin"] + 1), F.lit(0))
-    return out.select(F.col("id").alias(id_col), F.size(split).cast("long").alias("n_lines"), removed.cast("long").alias("n_removed"), kept.alias("kept"))
+    placed = texts.select("id", "document", F.posexplode(_groups(split, window)).alias("at", "group")).where("group is not null")
+    groups = placed.select("id", "document", "at", F.unhex(F.sha2("group", 256)).alias("digest"))
+    order = F.struct(F.col("id").isNull().alias("none"), "id", "document", "at")
+    firsts = groups.groupBy("digest").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1").select("digest", "first")
+    later = groups.join(firsts, "digest").where((F.col("first.document") != F.col("document")) | (F.col("at") - F.col("first.at") >= window))
+    covered = F.flatten(F.transform(F.collect_set("at"), lambda at: F.sequence(at, at + (window - 1))))
+    gone = later.groupBy("document").agg(F.sort_array(F.array_distinct(covered)).alias("gone"))
+
+    # One mark per line up to the last that goes, so the work grows with the lines and not with their square.
+    before = F.slice(F.concat(F.array(F.lit(-1)), F.col("gone")), F.lit(1), F.size("gone"))
+    marks = F.flatten(F.zip_with("gone", before, lambda at, last: F.concat(F.array_repeat(F.lit(False), at - last - 1), F.array(F.lit(True)))))
+    left = F.filter(F.zip_with(split, marks, lambda line, mark: F.when(mark, F.lit(None)).otherwise(line)), lambda line: line.isNotNull())
+    some = F.col("gone").isNotNull()
+    return texts.join(gone, "document", "left").select(
+        F.col("id").alias(id_col),
+        F.size(split).cast("long").alias("n_lines"),
+        F.when(some, F.size("gone")).otherwise(0).cast("long").alias("n_removed"),
+        F.when(some, F.array_join(left, "\n")).otherwise(F.col("text")).alias("kept"),
+    )

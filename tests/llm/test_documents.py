@@ -62,6 +62,21 @@ def test_repeated_lines_match_the_same_rule_in_python(spark):
     assert removed > 300  # most lines of the repeated blocks
 
 
+def test_short_repeated_blocks_go_whole(spark):
+    rng = random.Random(7)
+    blocks = [[prose(rng, 9) for _ in range(2 + n % 4)] for n in range(40)]
+    around = [[prose(rng, 9) for _ in range(rng.randint(1, 3))] for _ in range(82)]
+    rows = [(n, "\n".join([*around[2 * n], *block, *around[2 * n + 1]]), "", 1) for n, block in enumerate(blocks)]
+    rows += [(100 + n, "\n".join([*around[2 * n + 1], "own", *block, f"own {n}", block[0]]), "", 1) for n, block in enumerate(blocks)]
+    rows += [(200, "a\na\na", "", 1), (201, "b\nc\nb\nc\nb", "", 1)]
+    found = {r.doc_id: r for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()}
+    for n, block in enumerate(blocks):
+        assert found[n].kept == rows[n][1] and found[n].n_removed == 0
+        single = around[2 * n + 1] if len(around[2 * n + 1]) == 1 else []  # one line is no block
+        assert found[100 + n].kept.split("\n") == [*single, "own", f"own {n}", block[0]]
+    assert (found[200].kept, found[201].kept) == ("a\na\na", "b\nc")
+
+
 def test_licenses(spark):
     rows = [
         (10, "Released under the MIT License. (MIT-License)", "", 1),
