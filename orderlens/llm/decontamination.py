@@ -4,14 +4,17 @@ Every item and every window of the same size in a document gets a SimHash: one
 bit per sum of its weighted five-word shingles.  A multi-index over blocks of
 bits returns all items within the Hamming radius: two fingerprints that differ
 in at most ``RADIUS`` bits differ in at most ``RADIUS // BLOCKS`` bits of some
-block.  Those candidates are compared exactly, by weighted shingles.  Windows
-whose shingles cannot reach the asked similarity with any item are passed over,
-which leaves the result as it is.
+block.  Those candidates are compared exactly, by shared shingles: once with each
+shingle weighing the same, and once with those that many items share weighing
+less.  The higher value counts, so neither a changed common passage nor a changed
+question hides an item.  Windows whose shingles cannot reach the asked similarity
+with any item are passed over, which leaves the result as it is.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -53,35 +56,58 @@ class BlockIndex:
         return found[np.bitwise_count(self.fingerprints[found] ^ fingerprint).sum(axis=1) <= RADIUS]
 
 
+def _item_shingles(texts: pa.Array, shingle_words: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Place, words per shingle and shingles of each text that has words."""
+    data, offsets = arrays.text_bytes(texts)
+    _, _, hashes, first = arrays.words(data, offsets, lower=True, between=arrays.NO_LETTER)
+    for i, (low, high) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
+        if high > low:
+            width = min(shingle_words, high - low)  # a shorter item is one shingle
+            yield i, width, arrays.mix(arrays.window_hashes(hashes[low:high], width))
+
+
+def shared_shingles(texts: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of all items hold, sorted, and the number of those items."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.unique(x) for _, _, x in _item_shingles(batch.column(0), shingle_words)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64))], ["shingle"])
+
+    counted = texts.mapInArrow(distinct, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("items")).where("items > 1").toArrow()
+    shingles = counted["shingle"].to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], counted["items"].to_numpy()[order]
+
+
 class Items:
-    """Benchmark items prepared for the search."""
+    """Benchmark items prepared for the search; ``shared`` is what :func:`shared_shingles` gives for the whole benchmark."""
 
-    def __init__(self, ids: list[int], texts: list[str], shingle_words: int, similarity: float) -> None:
+    def __init__(self, ids: list[int], texts: list[str], shingle_words: int, similarity: float, shared: tuple[np.ndarray, np.ndarray]) -> None:
         self.similarity, self.ids = similarity, []
-        data, offsets = arrays.text_bytes(pa.array(texts, pa.string()))
-        _, _, hashes, first = arrays.words(data, offsets, lower=True, between=arrays.NO_LETTER)
         self.shingles: list[Counter] = []
         shapes = []
-        for i, low, high in zip(ids, first[:-1], first[1:]):
-            if high > low:
-                width = min(shingle_words, high - low)  # a shorter item is one shingle
-                own = arrays.mix(arrays.window_hashes(hashes[low:high], int(width)))
-                self.ids.append(i)
-                self.shingles.append(Counter(own.tolist()))
-                shapes.append((int(width), len(own)))
-        in_items = Counter(x for own in self.shingles for x in own)
-        self.weights = {x: 1 / n for x, n in in_items.items()}  # what many items share tells little
-        self.known = np.array(sorted(in_items), np.uint64)
-        self.known_weights = np.array([self.weights[int(x)] for x in self.known], np.float32)
+        for i, width, own in _item_shingles(pa.array(texts, pa.string()), shingle_words):
+            self.ids.append(ids[i])
+            self.shingles.append(Counter(own.tolist()))
+            shapes.append((width, len(own)))
+        self.weights = dict(zip(shared[0].tolist(), (1 / shared[1]).tolist()))  # what many items share tells little; others weigh 1
+        self.known = np.union1d(np.array([x for own in self.shingles for x in own], np.uint64), shared[0])
+        self.known_weights = np.ones(len(self.known))
+        self.known_weights[np.searchsorted(self.known, shared[0])] = 1 / shared[1]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.known >> np.uint64(44)] = True
-        self.totals = np.array([sum(self.weights[x] * n for x, n in own.items()) for own in self.shingles])
+        self.totals = np.array([sum(self.weights.get(x, 1.0) * n for x, n in own.items()) for own in self.shingles])
         self.by_shape = {}
         for shape in set(shapes):
             own = np.array([n for n, s in enumerate(shapes) if s == shape])
-            prints = [self._sums(np.array(list(self.shingles[n].elements()), np.uint64)).sum(axis=0) for n in own]
             theirs = np.isin(self.known, np.array([x for n in own for x in self.shingles[n]], np.uint64))
-            self.by_shape[shape] = own, float(self.totals[own].min()), theirs, BlockIndex(_fingerprints(np.array(prints)))
+            # Without shared shingles in the items, the weighted similarity is never below the plain one.
+            searches = []
+            for weighted in (True, False) if self.known_weights[theirs].min() < 1 else (True,):
+                prints = [self._sums(np.array(list(self.shingles[n].elements()), np.uint64), weighted).sum(axis=0) for n in own]
+                searches.append((weighted, float(self.totals[own].min()) if weighted else shape[1], BlockIndex(_fingerprints(np.array(prints)))))
+            self.by_shape[shape] = own, theirs, searches
 
     def _weights(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Weight of each shingle, and whether an item has it."""
@@ -90,18 +116,20 @@ class Items:
         place = np.minimum(np.searchsorted(self.known, shingles[some]), len(self.known) - 1)
         same = self.known[place] == shingles[some]
         known[some[same]] = True
-        weights = np.ones(len(shingles), np.float32)
+        weights = np.ones(len(shingles))
         weights[some[same]] = self.known_weights[place[same]]
         return weights, known
 
-    def _sums(self, shingles: np.ndarray) -> np.ndarray:
-        return _signs(shingles) * self._weights(shingles)[0][:, None]
+    def _sums(self, shingles: np.ndarray, weighted: bool) -> np.ndarray:
+        return _signs(shingles) * self._weights(shingles)[0][:, None] if weighted else _signs(shingles)
 
     def _compare(self, item: int, window: list[int]) -> float:
-        """Shared weight over joint weight of an item's and a window's shingles."""
+        """Shared over joint shingles of an item and a window, by number or by weight, whichever is more."""
         ours, theirs = self.shingles[item], Counter(window)
-        shared = sum(self.weights[x] * min(n, ours[x]) for x, n in theirs.items() if x in ours)
-        return shared / (self.totals[item] + sum(self.weights.get(x, 1.0) * n for x, n in theirs.items()) - shared)
+        both = {x: min(n, ours[x]) for x, n in theirs.items() if x in ours}
+        number, weight = sum(both.values()), sum(self.weights.get(x, 1.0) * n for x, n in both.items())
+        plain = number / (ours.total() + len(window) - number)
+        return max(plain, weight / (self.totals[item] + sum(self.weights.get(x, 1.0) * n for x, n in theirs.items()) - weight))
 
     def search(self, hashes: np.ndarray, first: np.ndarray) -> dict[int, dict[int, tuple]]:
         """For documents given by their words' hashes: the best window of each item found, by document."""
@@ -115,29 +143,31 @@ class Items:
                 continue
             hits = np.flatnonzero(known)
             place = np.searchsorted(self.known, shingles[hits])
-            whole = np.concatenate([[0.0], np.cumsum(weights, dtype=np.float64)])
-            for (own_width, count), (items, least, theirs, index) in self.by_shape.items():
-                if own_width != width or len(shingles) < count:
-                    continue
-                own_hits = hits[theirs[place]]
+            whole = {True: np.concatenate([[0.0], np.cumsum(weights)]), False: np.arange(len(shingles) + 1)}
+            for (own_width, count), (items, theirs, searches) in self.by_shape.items():
+                own_hits = hits[theirs[place]] if own_width == width else hits[:0]
                 if not len(own_hits):
                     continue
-                # An alike window shares the asked part of its own weight, and of the item's, with items of its size.
-                shared = np.zeros(len(shingles) + 1)
-                shared[own_hits + 1] = weights[own_hits]
-                np.cumsum(shared, out=shared)
-                starts = np.flatnonzero(shared[count:] - shared[:-count] >= self.similarity * least - 1e-6)
-                starts = starts[shared[starts + count] - shared[starts] >= self.similarity * (whole[starts + count] - whole[starts]) - 1e-6]
-                document = np.searchsorted(first, starts, "right") - 1
-                inside = starts + count + width - 1 <= first[document + 1]
-                for start, doc in zip(starts[inside].tolist(), document[inside].tolist()):
-                    own = shingles[start : start + count]
-                    fingerprint = _fingerprints(self._sums(own).sum(axis=0, keepdims=True))[0]
-                    for item in items[index.within_radius(fingerprint)].tolist():
-                        value = self._compare(item, own.tolist())
-                        best = found.setdefault(doc, {})
-                        if value >= self.similarity - 1e-9 and value > best.get(item, (0,))[0]:
-                            best[item] = (value, int(start - first[doc]), count + width - 1)
+                for weighted, least, index in searches:
+                    # An alike window shares the asked part of its own weight, and of the item's, with items of its size.
+                    shared = np.zeros(len(shingles) + 1)
+                    shared[own_hits + 1] = weights[own_hits] if weighted else 1
+                    np.cumsum(shared, out=shared)
+                    starts = np.flatnonzero(shared[count:] - shared[:-count] >= self.similarity * least - 1e-6)
+                    ends = starts + count
+                    both = shared[ends] - shared[starts]
+                    alike = (both >= self.similarity * least - 1e-6) & (both >= self.similarity * (whole[weighted][ends] - whole[weighted][starts]) - 1e-6)
+                    starts, ends = starts[alike], ends[alike]
+                    document = np.searchsorted(first, starts, "right") - 1
+                    inside = ends + width - 1 <= first[document + 1]
+                    for start, end, doc in zip(starts[inside].tolist(), ends[inside].tolist(), document[inside].tolist()):
+                        own = shingles[start:end]
+                        fingerprint = _fingerprints(self._sums(own, weighted).sum(axis=0, keepdims=True))[0]
+                        for item in items[index.within_radius(fingerprint)].tolist():
+                            value = self._compare(item, own.tolist())
+                            best = found.setdefault(doc, {})
+                            if value >= self.similarity - 1e-9 and value > best.get(item, (0,))[0]:
+                                best[item] = (value, int(start - first[doc]), end - start + width - 1)
         return found
 
 
@@ -153,11 +183,12 @@ def with_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", out_co
     passes of ``ITEMS_PER_PASS``, so their number is not limited by memory.
     """
     spark = text_session(docs)
+    shared = shared_shingles(items.select(F.col(item_text_col).cast("string")), shingle_words)
     rows = items.select(F.col(item_id_col).cast("long"), F.col(item_text_col).cast("string")).toLocalIterator()
     passes, waiting = [], []
 
     def searched() -> None:
-        known = spark.sparkContext.broadcast(Items([r[0] for r in waiting], [r[1] or "" for r in waiting], shingle_words, similarity))
+        known = spark.sparkContext.broadcast(Items([r[0] for r in waiting], [r[1] or "" for r in waiting], shingle_words, similarity, shared))
 
         @F.arrow_udf(LEAKS)
         def search(texts: pa.Array) -> pa.Array:

@@ -158,6 +158,24 @@ def test_leaks(spark, monkeypatch):
         assert {r.doc_id: sorted(x.item_id for x in r.id) for r in out.collect() if r.id} == planted
 
 
+def test_edited_items_with_a_common_passage_are_found(spark, monkeypatch):
+    rng = random.Random(10)
+    passage = prose(rng, 285).split()
+    items = [(i, " ".join([*passage, *prose(rng, 15).split()])) for i in range(5)]
+    edited = items[2][1].split()
+    for place in (40, 110, 180, 250):
+        edited[place] = "changed"
+    rows = [(1, " ".join([prose(rng, 60), *edited, prose(rng, 60)]), "", 1), (2, prose(rng, 500), "", 1)]
+    results = []
+    for per_pass in (20_000, 2):
+        monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", per_pass)
+        out = decontamination.with_leaks(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string")).collect()
+        results.append({r.doc_id: {x.item_id: tuple(x)[1:] for x in r.leaks} for r in out})
+    assert results[0] == results[1] and results[0][2] == {}
+    similarity, first_word, n_words = results[0][1][2]
+    assert similarity == pytest.approx((296 - 20) / (296 + 20)) and (first_word, n_words) == (60, 300)
+
+
 def test_block_index_finds_all_within_the_radius():
     rng = np.random.default_rng(0)
     prints = rng.integers(0, 256, (3000, 8), np.uint8)
