@@ -135,6 +135,7 @@ class Items:
         """For documents given by their words' hashes: the best window of each item found, by document."""
         found: dict[int, dict[int, tuple]] = {}
         for width in {w for w, _ in self.by_shape}:
+            sizes = np.diff(first) - width + 1
             shingles = arrays.mix(arrays.window_hashes(hashes, width))
             if not len(shingles):
                 continue
@@ -154,7 +155,8 @@ class Items:
                     shared[own_hits + 1] = weights[own_hits] if weighted else 1
                     np.cumsum(shared, out=shared)
                     starts = np.flatnonzero(shared[count:] - shared[:-count] >= self.similarity * least - 1e-6)
-                    ends = starts + count
+                    short = np.flatnonzero((sizes > 0) & (sizes < count))  # documents shorter than the item are one window
+                    starts, ends = np.append(starts, first[short]), np.append(starts + count, first[short] + sizes[short])
                     both = shared[ends] - shared[starts]
                     alike = (both >= self.similarity * least - 1e-6) & (both >= self.similarity * (whole[weighted][ends] - whole[weighted][starts]) - 1e-6)
                     starts, ends = starts[alike], ends[alike]
@@ -175,7 +177,8 @@ def with_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", out_co
     """Add the benchmark items that each text holds: a list of item, similarity and place (first word, words).
 
     Texts are compared by their words: runs of letters and digits, A-Z
-    lower-cased.  An item is reported once per document, at its best window.
+    lower-cased.  An item is reported once per document, at its best window:
+    as many words as the item has, or the whole text if that is shorter.
 
     Null and empty texts hold nothing; items without words are found nowhere;
     items with the same text are all reported.  All columns are kept, and

@@ -176,6 +176,16 @@ def test_edited_items_with_a_common_passage_are_found(spark, monkeypatch):
     assert similarity == pytest.approx((296 - 20) / (296 + 20)) and (first_word, n_words) == (60, 300)
 
 
+def test_documents_shorter_than_the_item_are_compared(spark):
+    rng = random.Random(11)
+    items = [(i, prose(rng, 42)) for i in range(5)]
+    words = [text.split() for _, text in items]
+    rows = [(1, " ".join(words[1][:-1]), "", 1), (2, " ".join(words[2][3:]), "", 1), (3, " ".join(words[3][:20]), "", 1), (4, words[4][0], "", 1), *[(k, t, "", 1) for k, t in ((5, ""), (6, None))]]
+    out = decontamination.with_leaks(spark.createDataFrame(rows, SCHEMA).coalesce(1), spark.createDataFrame(items, "item_id long, text string")).collect()
+    found = {r.doc_id: [tuple(x) for x in r.leaks] for r in out if r.leaks}
+    assert found == {1: [(1, pytest.approx(37 / 38), 0, 41)], 2: [(2, pytest.approx(35 / 38), 0, 39)]}
+
+
 def test_block_index_finds_all_within_the_radius():
     rng = np.random.default_rng(0)
     prints = rng.integers(0, 256, (3000, 8), np.uint8)
