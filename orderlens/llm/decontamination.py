@@ -16,14 +16,15 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import arrays
-from orderlens.llm.storage import text_session
+from orderlens.llm.storage import stored, text_session
 
 BLOCKS = 8
 #: Differing bits of 64.  Windows of similarity 0.8 differ in about ten, unrelated ones in 32.
@@ -182,16 +183,18 @@ def with_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", out_co
 
     Null and empty texts hold nothing; items without words are found nowhere;
     items with the same text are all reported.  All columns are kept, and
-    one that is already named ``out_col`` is replaced.  Items are read in
-    passes of ``ITEMS_PER_PASS``, so their number is not limited by memory.
+    one that is already named ``out_col`` is replaced.  More than
+    ``ITEMS_PER_PASS`` items are searched in passes, and each pass's findings
+    are written before the next: memory holds the items of one pass, besides
+    the shingles that several items share.
     """
     spark = text_session(docs)
     shared = shared_shingles(items.select(F.col(item_text_col).cast("string")), shingle_words)
     rows = items.select(F.col(item_id_col).cast("long"), F.col(item_text_col).cast("string")).toLocalIterator()
-    passes, waiting = [], []
 
-    def searched() -> None:
-        known = spark.sparkContext.broadcast(Items([r[0] for r in waiting], [r[1] or "" for r in waiting], shingle_words, similarity, shared))
+    def searched(own: list, text: Column):
+        """The search for these items as a column, and the broadcast that it reads."""
+        known = spark.sparkContext.broadcast(Items([r[0] for r in own], [r[1] or "" for r in own], shingle_words, similarity, shared))
 
         @F.arrow_udf(LEAKS)
         def search(texts: pa.Array) -> pa.Array:
@@ -203,13 +206,19 @@ def with_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", out_co
                     out[low + doc] = [dict(zip(_LEAK_TYPE.names, (known.value.ids[i], *best[i]))) for i in sorted(best)]
             return pa.array(out, pa.list_(_LEAK_TYPE))
 
-        passes.append(search(F.col(text_col).cast("string")))
-
-    for row in rows:
-        waiting.append(row)
-        if len(waiting) == ITEMS_PER_PASS:
-            searched()
-            waiting = []
-    if waiting or not passes:
-        searched()
-    return docs.withColumn(out_col, reduce(F.concat, passes))
+        return search(text.cast("string")), known
+
+    own, more = list(islice(rows, ITEMS_PER_PASS)), list(islice(rows, ITEMS_PER_PASS))
+    if not more:
+        return docs.withColumn(out_col, searched(own, F.col(text_col))[0])
+
+    numbered = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "searched-texts")
+    passes = []
+    while own:
+        leaks, known = searched(own, F.col(f"doc.{text_col}"))
+        passes.append(stored(numbered.select("row", leaks.alias("leaks")).where(F.size("leaks") > 0), "leaks"))
+        known.destroy()
+        own, more = more, list(islice(rows, ITEMS_PER_PASS))
+    found = reduce(DataFrame.union, passes).groupBy("row").agg(F.sort_array(F.flatten(F.collect_list("leaks"))).alias("leaks"))
+    every = F.coalesce("leaks", F.array().cast(LEAKS))
+    return numbered.join(found, "row", "left").select(F.col("doc").withField(f"`{out_col}`", every).alias("doc")).select("doc.*")

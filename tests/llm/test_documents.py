@@ -186,6 +186,18 @@ def test_documents_shorter_than_the_item_are_compared(spark):
     assert found == {1: [(1, pytest.approx(37 / 38), 0, 41)], 2: [(2, pytest.approx(35 / 38), 0, 39)]}
 
 
+def test_passes_are_finished_one_after_the_other(spark, monkeypatch):
+    """What is returned searches nothing any more, so no worker holds the items of several passes."""
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 2)
+    rng = random.Random(12)
+    items = [(i, prose(rng, 20)) for i in range(6)]
+    rows = [(1, f"{items[5][1]} and {items[0][1]}", "x", 1), (2, prose(rng, 50), "y", 2)]
+    out = decontamination.with_leaks(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string"), out_col="text")
+    assert "ArrowEvalPython" not in out._jdf.queryExecution().executedPlan().toString()
+    assert out.columns == ["doc_id", "text", "id", "row"]
+    assert {r.doc_id: ([x.item_id for x in r.text], r.id, r.row) for r in out.collect()} == {1: ([0, 5], "x", 1), 2: ([], "y", 2)}
+
+
 def test_block_index_finds_all_within_the_radius():
     rng = np.random.default_rng(0)
     prints = rng.integers(0, 256, (3000, 8), np.uint8)
