@@ -72,11 +72,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     found = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda x: F.array_contains(vocabulary, x["word"]))
     none = F.array().cast("array<struct<word:string,at:int>>")
     # Every template holds one of the telling words, so other files need no positions.
-    files = words.select("id", F.size("words").cast("long").alias("n_words"), F.when(F.arrays_overlap("words", telling), found).otherwise(none).alias("found"), F.monotonically_increasing_id().alias("file"))
+    files = words.select("id", F.size("words").cast("long").alias("n_words"), F.array_intersect("words", vocabulary).alias("known"), F.when(F.arrays_overlap("words", telling), found).otherwise(none).alias("found"), F.monotonically_increasing_id().alias("file"))
     files = stored(files, "licence-words")
 
     hits = files.select("file", F.inline("found"))
-    frequency = hits.distinct().groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    frequency = files.select(F.explode("known").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("files"))
     corpus = files.agg(F.count(F.lit(1)).alias("total"))
     index = _table(docs, postings, ["template", "word", "position", "key"])
     weighted = (

@@ -97,6 +97,19 @@ def test_licenses(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_license_words_are_weighted_by_all_files(spark):
+    """'modification' is common here, mostly in files without a licence, so a notice may lack it."""
+    notice = "Redistribution and use in source and binary forms"
+    others = [(10 + i, "use of any source by any person without modification by any person", "", 1) for i in range(20)]
+    rows = [(1, f"{notice} are permitted", "", 1), (2, f"{notice}, with or without modification", "", 1), (3, f"{notice} are permitted provided that", "", 1), *others]
+    found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [found[i].labels for i in (1, 2, 3, 10)] == ["bsd", "bsd", "bsd", ""]
+    # Words of the notice by the files that hold them, 23 in all.
+    files = {"redistribution": 3, "use": 23, "source": 23, "binary": 3, "forms": 3, "without": 21, "modification": 21}
+    weight = {w: np.log(24 / (n + 0.5)) for w, n in files.items()}
+    assert found[1].score == pytest.approx(1 - (weight["without"] + weight["modification"]) / sum(weight.values()))
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
