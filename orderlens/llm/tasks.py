@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, chunk_recipes, decontamination, jaccard_join, license_index, line_chunks, suffix_automaton, suffix_blocks, toxicity, warc_archive
+from orderlens.llm import bpe, chunk_recipes, decontamination, jaccard_join, license_index, line_chunks, quality_rules, suffix_automaton, suffix_blocks, toxicity, warc_archive
 from orderlens.llm.storage import shared_folder, stored
 from orderlens.sources.tables import read_table
 
@@ -95,3 +95,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = decontamination.with_leaks(docs, read_table(spark, folder, "benchmark"))
     return found.select("doc_id", F.inline("leaks"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each document and whether it passes the quality rules."""
+    judged = quality_rules.verdicts(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *[F.col("counts")[c].alias(c) for c in counts], "base_failed", "kept")
