@@ -314,8 +314,8 @@ def discount_break_even(star: Star, rollups: Rollups | None = None) -> DataFrame
     )
 
 
-def enriched_fact_lines(star: Star) -> DataFrame:
-    """Every fact line with its customer, segment, region, product and ship-mode labels.
+def labelled_fact_lines(star: Star) -> DataFrame:
+    """Every fact line with all its columns and its customer, segment, region, product and ship-mode labels.
 
     Customers are labelled first (a dimension-sized join), so the fact is
     joined once per dimension; left joins keep lines with null or unknown keys.
@@ -326,11 +326,16 @@ def enriched_fact_lines(star: Star) -> DataFrame:
         .join(star.dim_region.select("region_id", "region"), "region_id", "left")
         .select("customer_id", "customer_name", "segment", "region")
     )
-    lines = (
+    return (
         star.fact_orders.join(customers, "customer_id", "left")
         .join(star.dim_product, "product_id", "left")
         .join(star.dim_ship_mode.select("ship_mode_id", "ship_mode"), "ship_mode_id", "left")
     )
+
+
+def enriched_fact_lines(star: Star) -> DataFrame:
+    """Every fact line with its customer, segment, region, product and ship-mode labels."""
+    lines = labelled_fact_lines(star)
     return lines.select(
         "row_id", "order_id", "order_date", "customer_id", "customer_name", "segment", "region",
         "product_id", "product_name", "category", "sub_category", "ship_mode",
