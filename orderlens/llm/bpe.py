@@ -122,11 +122,13 @@ def _shared(df: DataFrame, tokenizer_file: str):
         return text_session(df).sparkContext.broadcast(file.read())
 
 
-def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", check: bool = False) -> DataFrame:
     """Token ids of every text: the id column and ``ids`` (array of int), one row per input row.
 
-    A null or empty text has no tokens.  Strings of special tokens within a
-    text become those tokens.  Other columns are ignored, whatever their names.
+    With ``check``, ``decoded`` holds the text that the ids stand for, worked out
+    in the same pass, so a worker needs the vocabulary once.  A null or empty
+    text has no tokens.  Strings of special tokens within a text become those
+    tokens.  Other columns are ignored, whatever their names.
     """
     definition = _shared(docs, tokenizer_file)
 
@@ -136,11 +138,14 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
             ids = [np.fromiter(vocabulary.encode(x or ""), np.int32) for x in batch["text"].to_pylist()]
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             values = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.ListArray.from_arrays(offsets, values)], ["id", "ids"])
+            columns = {"id": batch["id"], "ids": pa.ListArray.from_arrays(offsets, values)}
+            if check:
+                columns["decoded"] = pa.array([vocabulary.decode(x.tolist()) for x in ids], pa.string())
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(encoded, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
+    return texts.mapInArrow(encoded, f"id {kind}, ids array<int>" + ", decoded string" * check).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", out_col: str = "decoded") -> DataFrame:

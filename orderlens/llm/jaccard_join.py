@@ -1,20 +1,20 @@
 """Groups of documents whose sets of word shingles are alike, by exact Jaccard similarity.
 
-1. A document can only be like another if the needed share of its shingles
-   occurs elsewhere.  One packed shuffle of shingle hashes counts that, and
-   leaves the few documents that may have a partner.
-2. Documents with equal sets become one class.  Classes that share a shingle
-   among their rarest ones may be alike (no alike pair lacks such a shingle);
-   those connected in this way form a neighbourhood.
-3. Within a neighbourhood, a T-occurrence search finds the partners of each
+1. Documents with equal sets become one class.  Alike sets share a shingle
+   among their rarest ones, in any common order of shingles, so only those few
+   are shuffled.  Classes that share one may be alike; those connected in this
+   way form a neighbourhood, and all other documents are settled.
+2. Within a neighbourhood, a T-occurrence search finds the partners of each
    class: short inverted lists are merged, the long ones are only probed for
-   the candidates that remain.  A class that is already reached is not searched
-   for again, so a dense group yields a tree of links and never all its pairs.
-   Large neighbourhoods are searched in pairs of blocks of bounded size.
+   the candidates that remain.  Sets are compared only with those of a fitting
+   size, in blocks that bound the memory of a task.  Every link is counted once,
+   but only those that connect a group are passed on, never all its pairs.
 """
 
 from __future__ import annotations
 
+import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,15 +24,13 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import arrays
 from orderlens.llm.repeats import NO_ID
-from orderlens.llm.storage import buckets as bucket_count
 from orderlens.llm.storage import stored, text_session
 from orderlens.operators.graph import connected_components
 
-#: Shingles in a block of documents that one task compares.
-BLOCK_SHINGLES = 3_000_000
-#: Documents whose shingles give the order from rare to frequent.
+#: Shingles in a block of documents; a task compares two blocks at a time.
+BLOCK_SHINGLES = 1_500_000
+#: Documents whose shingles give the order from rare to frequent.  Any order gives the same result.
 ORDER_SAMPLE = 2000
-_COUNTS = "home int, id binary, row binary, shingles binary, shared binary"
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,80 +47,6 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), np.cumsum(sizes)
 
 
-def _packed(to: np.ndarray, owner: np.ndarray, ids: np.ndarray, rows: np.ndarray, **columns) -> Iterator[tuple]:
-    """Per destination, the packed ids and rows of ``owner`` and the columns."""
-    order = np.argsort(to, kind="stable")
-    starts = arrays.run_starts(to[order])
-    for low, high in zip(starts.tolist(), np.append(starts[1:], len(to)).tolist()):
-        own = order[low:high]
-        yield int(to[own[0]]), arrays.to_blob(ids[owner[own]]), arrays.to_blob(rows[owner[own]]), *(arrays.to_blob(c[own]) for c in columns.values())
-
-
-def _table(rows: list[tuple], names: str) -> pa.RecordBatch:
-    names = names.split()
-    columns = list(zip(*rows)) or [()] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if n in ("bucket", "home") else pa.binary()) for n, c in zip(names, columns)], names)
-
-
-def _deal_shingles(words: int, buckets: int):
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.regrouped(batches):
-            ids, rows = batch["id"].to_numpy(), batch["row"].to_numpy()
-            values, first = shingle_sets(batch["text"], words)
-            owner = np.repeat(np.arange(len(ids)), np.diff(first))
-            order = np.argsort(values)
-            values, owner = values[order], owner[order]
-            starts = arrays.run_starts(values)
-            times = np.diff(np.append(starts, len(values)))
-            alone = np.repeat(times == 1, times)
-            shared = np.bincount(owner[~alone], minlength=len(ids))  # shared within the batch: already known
-            out = []
-            hashes = values & np.uint64(0xFFFFFFFF)
-            bucket = ((values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            some = np.flatnonzero(alone)
-            some = some[np.lexsort((owner[some], bucket[some]))]
-            new = np.flatnonzero(np.concatenate([[True], (bucket[some][1:] != bucket[some][:-1]) | (owner[some][1:] != owner[some][:-1])])) if len(some) else some
-            count = np.diff(np.append(new, len(some)))
-            waiting = {to: blob for to, *blob in _packed(bucket[some], owner[some], ids, rows, hashes=hashes[some].astype(np.uint32))} if len(some) else {}
-            documents = {to: blob for to, *blob in _packed(bucket[some[new]], owner[some[new]], ids, rows, count=count.astype(np.uint32))} if len(some) else {}
-            first_of = starts[times > 1]
-            known = {to: blob[2] for to, *blob in _packed(bucket[first_of], owner[first_of], ids, rows, hashes=hashes[first_of].astype(np.uint32))} if len(first_of) else {}
-            for to in {*waiting, *known}:
-                own = documents.get(to, [b""] * 3)
-                out.append((to, None, own[0], own[1], own[2], waiting.get(to, [b""] * 3)[2], known.get(to, b"")))
-            home = (ids ^ rows) % buckets
-            sizes = np.diff(first).astype(np.uint32)
-            for i, (to, *blob) in enumerate(_packed(home, np.arange(len(ids)), ids, rows, shingles=sizes, shared=shared.astype(np.uint32))):
-                out.append((i % buckets, to, *blob, b""))
-            yield _table(out, "bucket home id row count hashes known")
-
-    return deal
-
-
-def _count_shared(buckets: int):
-    names = [x.split()[0] for x in _COUNTS.split(", ")]
-
-    def count(table: pa.Table) -> pa.Table:
-        own = table.filter(pa.compute.is_valid(table["home"])).select(["home", "id", "row", "count", "hashes"]).rename_columns(names)
-        table = table.filter(pa.compute.is_null(table["home"]))
-        ids, rows, count, hashes, known = (arrays.from_blobs(table[c], t) for c, t in (("id", np.int64), ("row", np.int64), ("count", np.uint32), ("hashes", np.uint32), ("known", np.uint32)))
-        if not len(hashes):
-            return own
-        order = np.argsort(hashes)
-        starts = arrays.run_starts(hashes[order])
-        often = np.empty(len(hashes), bool)
-        often[order] = np.repeat(np.diff(np.append(starts, len(hashes))) > 1, np.diff(np.append(starts, len(hashes))))
-        known = np.unique(known)
-        if len(known):
-            often |= known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
-        shared = np.add.reduceat(often, np.cumsum(count, dtype=np.int64) - count, dtype=np.uint32)
-        some = np.flatnonzero(shared)
-        replies = list(_packed((ids[some] ^ rows[some]) % buckets, some, ids, rows, shingles=np.zeros(len(some), np.uint32), shared=shared[some])) if len(some) else []
-        return pa.concat_tables([own, pa.Table.from_batches([_table(replies, " ".join(names))])])
-
-    return count
-
-
 def _needed(size: np.ndarray, share: tuple[int, int]) -> np.ndarray:
     """The least overlap of a set of this size with any set it is like."""
     return -(-size * share[0] // share[1])
@@ -141,8 +65,8 @@ class InvertedLists:
         places[order] = np.repeat(np.arange(len(starts)), np.diff(self.borders))
         self.lists = np.split(places, np.cumsum(self.sizes)[:-1])
 
-    def alike(self, query: int, left: np.ndarray, share: tuple[int, int]) -> np.ndarray:
-        """The sets marked in ``left`` whose similarity with set ``query`` is at least ``share``."""
+    def alike(self, query: int, asked: np.ndarray, share: tuple[int, int]) -> np.ndarray:
+        """The sets marked in ``asked`` whose similarity with set ``query`` is at least ``share``."""
         own = self.lists[query]
         length = self.borders[own + 1] - self.borders[own]
         own = own[np.argsort(length, kind="stable")]
@@ -151,7 +75,7 @@ class InvertedLists:
         short = own[: len(own) - long]
         merged = np.concatenate([self.owner[self.borders[i] : self.borders[i + 1]] for i in short.tolist()])
         times = np.bincount(merged, minlength=len(self.sizes))
-        found = np.flatnonzero((times >= least - long) & left)
+        found = np.flatnonzero((times >= least - long) & asked)
         overlap = times[found]
         for i in own[len(own) - long :].tolist():
             if not len(found):
@@ -162,19 +86,36 @@ class InvertedLists:
         return found[share[1] * overlap >= share[0] * union]
 
 
-def linked(sets: list[np.ndarray], share: tuple[int, int]) -> list[tuple[int, int]]:
-    """Links that connect exactly those sets that are connected by similarities of at least ``share``."""
-    lists, left, links = InvertedLists(sets), np.ones(len(sets), bool), []
-    for start in range(len(sets)):
-        waiting = [start] if left[start] else []
-        left[start] = False
-        while waiting:
-            query = waiting.pop()
-            found = lists.alike(query, left, share).tolist()
-            left[found] = False
-            links += [(query, x) for x in found]
-            waiting += found
-    return links
+def links_between(sets: list[np.ndarray], weights: np.ndarray, right: np.ndarray, share: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, the weight of its partners, and a set it is connected with (itself, if it is the group's first).
+
+    Sets marked in ``right`` are compared with the others only; if none is marked, all are compared with each other.
+    """
+    lists, partners, group = InvertedLists(sets), np.zeros(len(sets), np.int64), np.arange(len(sets))
+    asked = right if right.any() else np.ones(len(sets), bool)
+    for query in np.flatnonzero(~right).tolist():
+        found = lists.alike(query, asked, share)
+        found = found[found != query]
+        partners[query] += weights[found].sum()
+        if right.any():
+            partners[found] += weights[query]
+        groups = np.unique(group[np.append(found, query)])
+        if len(groups) > 1:
+            group[np.isin(group, groups)] = groups[0]
+    return partners, group
+
+
+def _frequent_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles found several times in a bounded sample of the documents, with how often."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.regrouped(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(batch["text"], words)[0].view(np.int64))], ["shingle"])
+
+    sample = texts.orderBy(F.xxhash64("id", "row")).limit(ORDER_SAMPLE).select("text").mapInArrow(shingles, "shingle long")
+    found = sample.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 2").toArrow()
+    hashes = found["shingle"].to_numpy().view(np.uint64)
+    return np.sort(hashes), found["times"].to_numpy()[np.argsort(hashes)]
 
 
 def group_alike(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4, share: tuple[int, int] = (85, 100)) -> DataFrame:
@@ -183,8 +124,8 @@ def group_alike(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     A set holds the distinct sequences of ``words`` words, A-Z lower-cased;
     a shorter text is one shingle.  Returns one row per input row: the id,
     ``n_shingles``, ``component_id`` (the smallest id it is connected to),
-    ``kept`` (for one document of each component) and ``text_hash``, Spark's
-    xxhash64 of the text.
+    ``n_links`` (other documents that it is alike), ``kept`` (for one document of
+    each component) and ``text_hash``, Spark's xxhash64 of the text.
 
     Null texts and texts without words have no shingles and are connected
     with nothing.  A null id counts as larger than all others, and is the
@@ -192,87 +133,90 @@ def group_alike(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     text are one document.  Other columns are ignored, whatever their names.
     """
     spark = text_session(docs)
-    buckets = bucket_count(spark)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("row"), text.alias("text"))
-    dealt = texts.mapInArrow(_deal_shingles(words, buckets), "bucket int, home int, id binary, row binary, count binary, hashes binary, known binary")
-    counts = dealt.groupBy("bucket").applyInArrow(_count_shared(buckets), _COUNTS)
-
-    def with_partners(documents: pa.Table, replies: pa.Table) -> pa.Table:
-        ids, rows, sizes, shared = (arrays.from_blobs(replies[c], t) for c, t in (("id", np.int64), ("row", np.int64), ("shingles", np.uint32), ("shared", np.uint32)))
-        own_ids, own_rows = documents["id"].to_numpy(), documents["row"].to_numpy()
-        names = np.rec.fromarrays([np.append(own_ids, ids), np.append(own_rows, rows)], names="a,b")
-        _, number = np.unique(names, return_inverse=True)
-        mine, theirs = number[: len(own_ids)], number[len(own_ids) :]
-        copies = np.maximum(np.bincount(mine, minlength=number.max() + 1), 1)
-        size = np.bincount(theirs, sizes, number.max() + 1) / copies
-        total = np.bincount(theirs, shared, number.max() + 1)
-        size, total = size[mine].astype(np.int64), total[mine]
-        maybe = (size > 0) & (total >= _needed(size, share))
-        some = np.flatnonzero(maybe)
-        values, first = shingle_sets(documents["text"].take(some), words)
-        sets: list = [None] * len(maybe)
-        for i, low, high in zip(some.tolist(), first[:-1], first[1:]):
-            sets[i] = values[low:high].tobytes()
-        return pa.table([documents["id"], documents["row"], pa.array(size), pa.array(sets, pa.binary())], names=["id", "row", "n_shingles", "shingles"])
-
-    at_home = texts.withColumn("home", F.pmod(F.col("id").bitwiseXOR(F.col("row")), F.lit(buckets)).cast("int"))
-    counted = at_home.groupBy("home").cogroup(counts.groupBy("home")).applyInArrow(with_partners, "id long, row long, n_shingles long, shingles binary")
-    sized = stored(counted.withColumn("class", F.sha2("shingles", 256)), "shingle-sets")
-
-    members = sized.where("class is not null").select("id", "row", "class")
-    classes = members.groupBy("class").agg(F.min(F.struct("id", "row")).alias("first"))
-    first = classes.select("class", F.col("first.id").alias("id"), F.col("first.row").alias("row"))
-    sets = sized.select("id", "row", "shingles", "class").join(first, ["id", "row", "class"], "left_semi").dropDuplicates(["class"]).select("class", "shingles")
-    sets = stored(sets, "shingle-classes")
-
-    sample = [np.frombuffer(r[0], np.uint64) for r in sets.orderBy("class").limit(ORDER_SAMPLE).select("shingles").toLocalIterator()]
-    frequent, times = np.unique(np.concatenate(sample or [np.zeros(0, np.uint64)]), return_counts=True)
-    order = spark.sparkContext.broadcast((frequent[times > 2], times[times > 2]))  # bounded by the sample
+    order = spark.sparkContext.broadcast(_frequent_shingles(texts, words))  # bounded by the sample
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, times = order.value
-        for batch in batches:
-            out, size = [], []
-            for blob in batch["shingles"]:
-                own = np.frombuffer(blob.as_buffer(), np.uint64)
-                rank = np.zeros(len(own), np.int64)
-                if len(frequent):
-                    place = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
-                    rank = np.where(frequent[place] == own, times[place], 0)
-                # Sets that are alike share one of their first shingles in any common order.
-                out.append(own[np.lexsort((own, rank))][: len(own) - int(_needed(len(own), share)) + 1])
-                size.append(len(out[-1]))
-            named = batch["class"].take(pa.array(np.repeat(np.arange(len(size)), size)))
-            yield pa.RecordBatch.from_arrays([named, pa.array(np.concatenate(out).view(np.int64))], ["class", "shingle"])
-
-    prefixes = sets.mapInArrow(rarest, "class string, shingle long")
-    prefixes = stored(prefixes, "rare-shingles")
-    least = prefixes.groupBy("shingle").agg(F.min("class").alias("least"), F.count(F.lit(1)).alias("times")).where("times > 1")
-    near = connected_components(prefixes.join(least, "shingle"), "class", "least")
-
-    placed = sets.join(near, F.col("class") == F.col("node")).select("class", "shingles", "component")
-    size = placed.groupBy("component").agg(F.ceil(F.sum(F.length("shingles") / 8) / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    block = placed.join(size, "component").withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
-    compared = block.withColumn("other", F.explode(others)).select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "class", "shingles")
+        for batch in arrays.regrouped(batches):
+            values, first = shingle_sets(batch["text"], words)
+            rank = np.zeros(len(values), np.int64)
+            if len(frequent):
+                place = np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)
+                rank = np.where(frequent[place] == values, times[place], 0)
+            size, classes, out = np.diff(first), [], [np.zeros(0, np.uint64)]
+            for low, high in zip(first[:-1].tolist(), first[1:].tolist()):
+                own = values[low:high]
+                classes.append(hashlib.sha256(own).digest()[:16] if len(own) else None)
+                # A stable sort by rank: equal ranks keep the order of the hashes.
+                out.append(own[np.argsort(rank[low:high], kind="stable")][: len(own) - int(_needed(len(own), share)) + 1] if len(own) else own)
+            offsets = pa.array(np.cumsum([0, *map(len, out[1:])]), pa.int32())
+            rare = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(out).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["row"], pa.array(size), pa.array(classes, pa.binary()), rare], ["id", "row", "n_shingles", "class", "rare"])
+
+    sized = stored(texts.mapInArrow(rarest, "id long, row long, n_shingles long, class binary, rare array<long>"), "shingle-sets")
+    prefixes = sized.where("class is not null").select("class", F.explode("rare").alias("shingle"))
+    # Copies of a text are in one class, so a shingle counts as shared only if its classes differ.
+    least = prefixes.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("last")).where("least != last").select("shingle", "least")
+    near = connected_components(prefixes.join(least, "shingle").select("class", "least").distinct(), "class", "least")
+
+    members = sized.where("class is not null").select("class", "id", "row", "n_shingles").distinct()
+    classes = members.groupBy("class").agg(F.min(F.struct("id", "row")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("n_shingles").alias("size"))
+    # Alike sets are in the same band of sizes or in neighbouring ones.
+    band = F.floor(F.log(F.col("size").cast("double")) / (math.log(share[1] / share[0]) * (1 + 1e-9))).cast("int") if share[0] < share[1] else F.col("size").cast("int")
+    placed = classes.join(near, F.col("class") == F.col("node")).select("class", "n", "size", "component", band.alias("band"), F.col("first.id").alias("id"), F.col("first.row").alias("row"))
+    placed = stored(placed, "neighbourhoods")
+    blocks = placed.groupBy("component", "band").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    above = blocks.select("component", (F.col("band") - 1).alias("band"), F.col("blocks").alias("blocks_above"))
+    below = blocks.select("component", (F.col("band") + 1).alias("band"), F.col("blocks").alias("blocks_below"))
+    sides = placed.join(blocks, ["component", "band"]).join(above, ["component", "band"], "left").join(below, ["component", "band"], "left")
+    sides = sides.withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
+    numbers = lambda low, count: F.when(count > low, F.sequence(low, count - 1)).otherwise(F.array().cast("array<int>"))
+    nothing = F.lit(0)
+    pair = lambda i, j, up, right: F.struct(i.alias("i"), j.alias("j"), F.lit(up).alias("up"), right.alias("right"))
+    own = F.col("block")
+    tasks = F.concat(
+        F.transform(numbers(nothing, F.col("blocks")), lambda x: pair(F.least(x, own), F.greatest(x, own), False, own > x)),
+        F.transform(numbers(nothing, F.coalesce("blocks_above", nothing)), lambda x: pair(own, x, True, F.lit(False))),
+        F.transform(numbers(nothing, F.coalesce("blocks_below", nothing)), lambda x: pair(x, own, True, F.lit(True))),
+    )
+    wanted = sides.select("id", "row", "class", "n", "component", "band", tasks.alias("tasks"))
+
+    def sets_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.regrouped(batches):
+            values, first = shingle_sets(batch["text"], words)
+            sets = [values[low:high].tobytes() for low, high in zip(first[:-1].tolist(), first[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["row"], pa.array(sets, pa.binary())], ["id", "row", "shingles"])
+
+    # Few documents have a neighbour, so only their sets are worked out again and shuffled.
+    again = texts.join(placed.select("id", "row"), ["id", "row"], "left_semi").dropDuplicates(["id", "row"])
+    compared = again.mapInArrow(sets_again, "id long, row long, shingles binary").join(wanted, ["id", "row"]).select("class", "n", "shingles", "component", "band", F.explode("tasks").alias("x"))
+    compared = compared.select("class", "n", "shingles", "component", (F.col("band") - (F.col("x.up") & F.col("x.right")).cast("int")).alias("band"), "x.up", "x.i", "x.j", "x.right")
 
     def search(table: pa.Table) -> pa.Table:
+        right = table["right"].to_numpy()
+        across = table["up"][0].as_py() or table["i"][0] != table["j"][0]
+        if across and (right.all() or not right.any()):  # the other block holds no set
+            return pa.table([table["class"].slice(0, 0), table["class"].slice(0, 0), pa.array([], pa.int64())], names=["a", "b", "n_links"])
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
-        links = np.array(linked(sets, share), np.int64).reshape(-1, 2)
-        return pa.table([table["class"].take(pa.array(links[:, 0])), table["class"].take(pa.array(links[:, 1]))], names=["a", "b"])
+        partners, group = links_between(sets, table["n"].to_numpy(), right, share)
+        some = pa.array(np.flatnonzero(partners))
+        return pa.table([table["class"].take(some), table["class"].take(pa.array(group)).take(some), pa.array(partners).take(some)], names=["a", "b", "n_links"])
 
-    links = compared.groupBy("component", "i", "j").applyInArrow(search, "a string, b string")
+    links = stored(compared.groupBy("component", "band", "up", "i", "j").applyInArrow(search, "a binary, b binary, n_links long"), "links")
     groups = connected_components(links)
-    named = classes.join(groups, F.col("class") == F.col("node"), "left").select("class", "first", F.coalesce("component", "class").alias("component"))
+    counted = links.groupBy(F.col("a").alias("class")).agg(F.sum("n_links").alias("n_links"))
+    named = classes.join(groups, F.col("class") == F.col("node"), "left").select("class", "n", "first", F.coalesce("component", "class").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first").alias("smallest"))
-    named = named.join(smallest, "component").select("class", "smallest")
-    out = sized.join(named, "class", "left").withColumn("smallest", F.coalesce("smallest", F.struct("id", "row")))
+    named = named.join(smallest, "component").join(counted, "class", "left").select("class", "smallest", (F.coalesce("n_links", F.lit(0)) + F.col("n") - 1).alias("n_links"))
+    out = sized.drop("rare").join(named, "class", "left").withColumn("smallest", F.coalesce("smallest", F.struct("id", "row")))
     known = lambda c: F.when(F.col(c) != NO_ID, F.col(c))
     return out.select(
         known("id").alias(id_col),
         "n_shingles",
         known("smallest.id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
         (F.col("smallest") == F.struct("id", "row")).alias("kept"),
         F.col("row").alias("text_hash"),
     )

@@ -75,8 +75,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document as token ids and decoded again."""
-    encoded = bpe.encode(read_table(spark, folder, "documents"), tokenizer_file())
-    out = bpe.decode(encoded, tokenizer_file())
+    out = bpe.encode(read_table(spark, folder, "documents"), tokenizer_file(), check=True)
     return out.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from orderlens.llm import jaccard_join
-from orderlens.llm.jaccard_join import group_alike, linked
+from orderlens.llm.jaccard_join import group_alike, links_between
 
 SCHEMA = "doc_id long, text string, component long, shingles string"
 
@@ -17,12 +17,13 @@ def shingles(text: str | None, n: int) -> set:
 
 
 def components(rows: list[tuple], n: int, share: tuple[int, int]) -> list[tuple]:
-    sets, group = [shingles(r[1], n) for r in rows], list(range(len(rows)))
+    sets, group, links = [shingles(r[1], n) for r in rows], list(range(len(rows))), [0] * len(rows)
     for i in range(len(rows)):
         for j in range(i):
             if sets[i] and sets[j] and share[1] * len(sets[i] & sets[j]) >= share[0] * len(sets[i] | sets[j]):
                 group = [group[j] if g == group[i] else g for g in group]
-    return [(r[0], len(s), min(x[0] for x, h in zip(rows, group) if h == g)) for r, s, g in zip(rows, sets, group)]
+                links[i], links[j] = links[i] + 1, links[j] + 1
+    return [(r[0], len(s), min(x[0] for x, h in zip(rows, group) if h == g), k) for r, s, g, k in zip(rows, sets, group, links)]
 
 
 def documents(seed: int) -> list[tuple]:
@@ -44,7 +45,7 @@ def test_groups_match_all_pairs(spark, monkeypatch, seed, words, share, block):
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
     rows = documents(seed)
     found = group_alike(spark.createDataFrame(rows, SCHEMA).repartition(3), words=words, share=share).collect()
-    assert sorted(tuple(r)[:3] for r in found) == sorted(components(rows, words, share))
+    assert sorted(tuple(r)[:4] for r in found) == sorted(components(rows, words, share))
     assert sum(r.kept for r in found) == len({r.component_id for r in found})
 
 
@@ -55,14 +56,15 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     assert group_alike(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
-def test_links_connect_what_is_alike():
+def test_links_are_counted_and_connect_what_is_alike():
     rng = np.random.default_rng(3)
     base = np.arange(200, dtype=np.uint64)
     sets = [np.unique(np.where(rng.random(200) < rate, rng.integers(1000, 9000, 200), base).astype(np.uint64)) for rate in rng.random(60) * 0.2]
-    group = list(range(len(sets)))
-    for a, b in linked(sets, (85, 100)):
-        group = [group[a] if g == group[b] else g for g in group]
-    for i, a in enumerate(sets):
-        for j, b in enumerate(sets):
-            if len(np.intersect1d(a, b)) * 100 >= 85 * len(np.union1d(a, b)):
-                assert group[i] == group[j]
+    alike = np.array([[len(np.intersect1d(a, b)) * 100 >= 85 * len(np.union1d(a, b)) for b in sets] for a in sets])
+    np.fill_diagonal(alike, False)
+    weights = rng.integers(1, 5, len(sets))
+    for right in (np.zeros(60, bool), np.arange(60) % 3 == 0):
+        compared = alike & (right[:, None] != right[None, :]) if right.any() else alike
+        partners, group = links_between(sets, weights, right, (85, 100))
+        assert (partners == compared @ weights).all()
+        assert all(group[a] == group[b] for a, b in zip(*np.nonzero(compared)))
