@@ -1,9 +1,9 @@
 """Groups of documents whose sets of word shingles are alike, by exact Jaccard similarity.
 
-1. Documents with equal sets become one class.  Alike sets share a shingle
-   among their rarest ones, in any common order of shingles, so only those few
-   are shuffled.  Classes that share one may be alike; those connected in this
-   way form a neighbourhood, and all other documents are settled.
+1. Documents with equal sets become one class.  Alike sets share several
+   shingles among their rarest ones, in any common order of shingles, so only
+   those few are shuffled.  A class that has too few of them in common with
+   others is settled.  The rest, connected by such shingles, form neighbourhoods.
 2. Within a neighbourhood, a T-occurrence search finds the partners of each
    class: short inverted lists are merged, the long ones are only probed for
    the candidates that remain.  Sets are compared only with those of a fitting
@@ -52,6 +52,11 @@ def _needed(size: np.ndarray, share: tuple[int, int]) -> np.ndarray:
     return -(-size * share[0] // share[1])
 
 
+def _common(size: np.ndarray, share: tuple[int, int]) -> np.ndarray:
+    """How many of their rarest shingles two alike sets of at least this size have in common at least."""
+    return np.minimum(_needed(size, share), np.maximum(1, (size - _needed(size, share)) // 2))
+
+
 class InvertedLists:
     """Sets of shingles by shingle, for the search of all sets with a given overlap."""
 
@@ -146,20 +151,26 @@ def group_alike(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 place = np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)
                 rank = np.where(frequent[place] == values, times[place], 0)
             size, classes, out = np.diff(first), [], [np.zeros(0, np.uint64)]
+            least = _common(_needed(size, share), share)  # a partner may be smaller, and then fewer are enough
             for low, high in zip(first[:-1].tolist(), first[1:].tolist()):
                 own = values[low:high]
                 classes.append(hashlib.sha256(own).digest()[:16] if len(own) else None)
                 # A stable sort by rank: equal ranks keep the order of the hashes.
-                out.append(own[np.argsort(rank[low:high], kind="stable")][: len(own) - int(_needed(len(own), share)) + 1] if len(own) else own)
+                out.append(own[np.argsort(rank[low:high], kind="stable")][: len(own) - int(_needed(len(own), share)) + int(_common(len(own), share))] if len(own) else own)
             offsets = pa.array(np.cumsum([0, *map(len, out[1:])]), pa.int32())
             rare = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(out).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["row"], pa.array(size), pa.array(classes, pa.binary()), rare], ["id", "row", "n_shingles", "class", "rare"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["row"], pa.array(size), pa.array(classes, pa.binary()), pa.array(least), rare], ["id", "row", "n_shingles", "class", "common", "rare"])
 
-    sized = stored(texts.mapInArrow(rarest, "id long, row long, n_shingles long, class binary, rare array<long>"), "shingle-sets")
-    prefixes = sized.where("class is not null").select("class", F.explode("rare").alias("shingle"))
+    sized = stored(texts.mapInArrow(rarest, "id long, row long, n_shingles long, class binary, common long, rare array<long>"), "shingle-sets")
+    prefixes = sized.where("class is not null").select("class", "common", F.explode("rare").alias("shingle"))
     # Copies of a text are in one class, so a shingle counts as shared only if its classes differ.
-    least = prefixes.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("last")).where("least != last").select("shingle", "least")
-    near = connected_components(prefixes.join(least, "shingle").select("class", "least").distinct(), "class", "least")
+    name = F.xxhash64("class")
+    shared = prefixes.groupBy("shingle").agg(F.min(name).alias("one"), F.max(name).alias("other")).where("one != other").select("shingle")
+    met = stored(prefixes.join(shared, "shingle", "left_semi").distinct(), "shared-shingles")
+    enough = met.groupBy("class").agg(F.count(F.lit(1)).alias("n"), F.first("common").alias("common")).where("n >= common").select("class")
+    left = met.join(enough, "class", "left_semi").select("class", "shingle")
+    least = left.groupBy("shingle").agg(F.min("class").alias("least"))
+    near = connected_components(left.join(least, "shingle").select("class", "least").distinct(), "class", "least")
 
     members = sized.where("class is not null").select("class", "id", "row", "n_shingles").distinct()
     classes = members.groupBy("class").agg(F.min(F.struct("id", "row")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("n_shingles").alias("size"))
@@ -210,7 +221,7 @@ def group_alike(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     named = classes.join(groups, F.col("class") == F.col("node"), "left").select("class", "n", "first", F.coalesce("component", "class").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first").alias("smallest"))
     named = named.join(smallest, "component").join(counted, "class", "left").select("class", "smallest", (F.coalesce("n_links", F.lit(0)) + F.col("n") - 1).alias("n_links"))
-    out = sized.drop("rare").join(named, "class", "left").withColumn("smallest", F.coalesce("smallest", F.struct("id", "row")))
+    out = sized.drop("rare", "common").join(named, "class", "left").withColumn("smallest", F.coalesce("smallest", F.struct("id", "row")))
     known = lambda c: F.when(F.col(c) != NO_ID, F.col(c))
     return out.select(
         known("id").alias(id_col),
