@@ -46,6 +46,22 @@ def extend_lookup(lookup: DataFrame, lines: DataFrame, text: str, id_column: str
     return tagged.select(F.coalesce(F.col(id_column), largest + fresh).cast("long").alias(id_column), text)
 
 
+def renumbered(lookup: DataFrame, added: DataFrame, text: str, id_column: str) -> DataFrame:
+    """The id that each added text has next to ``lookup``: its ``added_id`` and ``id``, and whether it is ``fresh`` there.
+
+    A text that the lookup holds too takes the lookup's id; one whose id the
+    lookup uses for another text gets an id above all others.  Both tables hold
+    a handful of labels.
+    """
+    own = added.groupBy(text).agg(F.min(id_column).alias("added_id"))
+    known = own.join(lookup.select(text, F.col(id_column).alias("known_id")), text, "left")
+    taken = lookup.select(F.col(id_column).alias("added_id"), F.lit(True).alias("taken"))
+    largest = lookup.select(id_column).unionByName(added.select(id_column)).agg(F.coalesce(F.max(id_column), F.lit(0)).alias("largest"))
+    placed = known.join(taken, "added_id", "left").join(F.broadcast(largest))
+    above = F.col("largest") + F.row_number().over(Window.partitionBy("taken").orderBy("added_id", text))
+    return placed.select(text, "added_id", F.coalesce("known_id", F.when(F.col("taken"), above), "added_id").alias("id"), F.col("known_id").isNull().alias("fresh"))
+
+
 @dataclass(frozen=True)
 class MergeResult:
     star: Star
@@ -53,8 +69,11 @@ class MergeResult:
     skipped: DataFrame
 
 
-def merge_star(star: Star, lines: DataFrame, country: str = DEFAULT_COUNTRY) -> MergeResult:
-    """Merge clean lines (with position) into ``star``; returns the merged star and the skipped lines."""
+def merge_star(star: Star, lines: DataFrame, country: str = DEFAULT_COUNTRY, left_out: DataFrame | None = None) -> MergeResult:
+    """Merge clean lines (with position) into ``star``; returns the merged star and the skipped lines.
+
+    Row ids in ``left_out``, which earlier merges could not load, get no row.
+    """
     region_ids = extend_lookup(star.dim_region, lines, "region", "region_id")
     regions = region_ids.join(star.dim_region.select("region", "country"), "region", "left").select(
         "region_id", "region", F.coalesce("country", F.lit(country)).alias("country")
@@ -69,6 +88,8 @@ def merge_star(star: Star, lines: DataFrame, country: str = DEFAULT_COUNTRY) ->
 
     present = star.fact_orders.select("row_id")
     fresh = row_id_candidates(lines).join(present, "row_id", "left_anti").where(rejection_reason().isNull())
+    if left_out is not None:
+        fresh = fresh.join(left_out, "row_id", "left_anti")
     new_fact = to_fact_types(resolve_key(fresh, ship_modes, "ship_mode", "ship_mode_id")).select(*FACT_COLUMNS)
 
     loc = [F.col(f"{POSITION}.source_file").alias("source_file"), F.col(f"{POSITION}.line_no").alias("line_no")]

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, integrity, profiling, reports
-from orderlens.operators.merge import merge_star
+from orderlens.operators.merge import merge_star, renumbered
 from orderlens.operators.star import (
     dim_customer_build,
     dim_product_build,
@@ -175,8 +175,22 @@ def _clean_count(spark: SparkSession, root: str) -> int:
 
 
 def read_merged_star(spark: SparkSession, star_folder: str, root: str) -> Star:
-    """The star of ``star_folder`` with the rows that merges have added under ``root``."""
+    """The star of ``star_folder`` with the rows that merges have added under ``root``.
+
+    The star may have been loaded again since, so added rows whose key it holds
+    now are left out, and added lookup ids that it uses otherwise are changed.
+    """
     loaded, added = read_star(spark, star_folder).tables(), read_star(spark, f"{root}/added").tables()
+    ids = {}
+    for name, text, key in (("dim_region", "region", "region_id"), ("dim_segment", "segment", "segment_id"), ("dim_ship_mode", "ship_mode", "ship_mode_id")):
+        ids[key] = renumbered(loaded[name], added[name], text, key)
+        fresh = ids[key].where("fresh").select(text, F.col("id").alias(key))
+        added[name] = added[name].drop(key).join(fresh, text).select(loaded[name].columns)
+    for name, keys in (("dim_customer", ["segment_id", "region_id"]), ("fact_orders", ["ship_mode_id"])):
+        for key in keys:
+            added[name] = added[name].join(ids[key].select(F.col("added_id").alias(key), "id"), key, "left").withColumn(key, F.coalesce("id", key)).drop("id")
+    for name, key in (("dim_customer", "customer_id"), ("dim_product", "product_id"), ("fact_orders", "row_id")):
+        added[name] = added[name].join(loaded[name].select(key), key, "left_anti").select(loaded[name].columns)
     return Star(**{name: table.unionByName(added[name]) for name, table in loaded.items()})
 
 
@@ -201,8 +215,13 @@ def incremental_star_merge(spark: SparkSession, star_folder: str, raw: DataFrame
         _append(loaded.limit(0), root, name, mode="ignore")  # an empty table before the first merge
     write_dataset(cleaning.clean_lines(raw), f"{root}/clean_lines")
     lines = spark.read.parquet(f"{root}/clean_lines")
-    result = merge_star(read_merged_star(spark, star_folder, root), lines)
+    left_out = f"{root}/left_out"
+    spark.createDataFrame([], "row_id long").write.mode("ignore").parquet(left_out)
+    result = merge_star(read_merged_star(spark, star_folder, root), lines, left_out=spark.read.schema("row_id long").parquet(left_out))
     write_dataset(result.skipped, f"{root}/merge_skipped")
+    # A row id whose earliest line could not be loaded stays without a row, also when later deliveries bring it again.
+    unfit = spark.read.parquet(f"{root}/merge_skipped").where("reason in ('too_long', 'out_of_range')").select("row_id").distinct()
+    unfit.write.mode("append").parquet(left_out)
     added = result.added.tables()
     for name in sorted(added, key=lambda x: (x == "fact_orders", x in ("dim_customer", "dim_product"))):
         _append(added[name], root, name)

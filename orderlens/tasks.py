@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import (
     approx,
     cleaning,
+    cube,
+    decisions,
     fact_analysis,
     graph,
     integrity,
@@ -24,7 +26,7 @@ from orderlens.operators import (
     star,
     summaries,
 )
-from orderlens.plans import refresh
+from orderlens.plans import maintenance, refresh
 from orderlens.sources import files
 from orderlens.sources.tables import read_export_files, read_order_lines, read_star, read_table
 from orderlens.streaming import ingest
@@ -349,6 +351,23 @@ def product_copurchase_components(spark: SparkSession, folder: str) -> DataFrame
     return graph.product_copurchase_components(read_star(spark, folder).fact_orders)
 
 
+# What drives revenue, and the dashboard's figures.
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's revenue change from year to year by volume, price, new and dropped products."""
+    return decisions.revenue_change_drivers(read_star(spark, folder))
+
+
+def discount_cap_simulation(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and profit per sub-category had discounts been capped at a fifth."""
+    return decisions.discount_cap_simulation(read_star(spark, folder))
+
+
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's figures for every combination of its six filters."""
+    return cube.dashboard_cube(read_star(spark, folder))
+
+
 # Approximate answers and samples.
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,6 +417,37 @@ def incremental_star_merge(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.incremental_star_merge(spark, folder, read_order_lines(spark, folder), root)
 
 
+def correct_loaded_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded lines whose amounts changed when they were exported again, corrected in a copy of the fact."""
+    root = refresh.output_root(spark, folder, "correct_loaded_lines")
+    return maintenance.correct_loaded_lines(spark, read_order_lines(spark, folder), read_star(spark, folder).fact_orders, root)
+
+
+def conform_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of a region, segment or ship mode with the lookup label that it stands for."""
+    root = refresh.output_root(spark, folder, "conform_labels")
+    return maintenance.conform_labels(spark, read_order_lines(spark, folder), read_star(spark, folder), root)
+
+
+def publish_refresh_atomically(spark: SparkSession, folder: str) -> DataFrame:
+    """What readers find when the loaded star is published, when its refresh stops half-way, and when it is run again."""
+    root = refresh.output_root(spark, folder, "publish_refresh_atomically")
+    raw = read_order_lines(spark, folder)
+
+    def found(moment: str) -> list[tuple]:
+        return [(moment, name, table.count()) for name, table in maintenance.read_published(spark, root).items()]
+
+    maintenance.publish_star(spark, read_star(spark, folder), root)
+    rows = found("published")
+    # A refresh that ends after the star, before any report.
+    stopped = maintenance.new_snapshot(root)
+    refresh.build_star_schema(spark, refresh.run_clean(spark, raw, stopped), stopped)
+    rows += found("stopped")
+    maintenance.publish_refresh(spark, raw, root)
+    rows += found("refreshed")
+    return spark.createDataFrame(rows, "moment string, output_name string, row_count bigint")
+
+
 # Revenue, profit and lines per order year and customer region, a typical question put to the star.
 DEFAULT_STAR_SQL = """
 SELECT f.order_year, r.region, COUNT(*) AS lines, SUM(f.sales) AS revenue, SUM(f.profit) AS profit

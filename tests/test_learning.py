@@ -73,7 +73,7 @@ def test_forecast_matches_the_method_and_tracks_a_known_quarter(spark, sf001):
     merged = backtest.merge(actual, on=["category", "order_year", "order_month"])
     errors = (merged.forecast_revenue.astype(float) - merged.revenue.astype(float)).abs() / merged.revenue.astype(float)
     assert len(merged) > 0 and errors.mean() < 0.5
-    assert tasks.monthly_revenue_forecast(spark, sf001).count() == 3 * monthly.category.nunique()
+    assert tasks.monthly_revenue_forecast(spark, sf001).count() == 3 * monthly.category.nunique(dropna=False)
 
 
 def test_customer_groups_hold_more_than_one_customer(spark, sf001):
