@@ -101,25 +101,40 @@ def fact_rollups(fact: DataFrame) -> Rollups:
     return Rollups(**parts)
 
 
-def shared_rollups(fact: DataFrame) -> tuple[Rollups, DataFrame]:
-    """All five rollups from one pass over the fact (grouping sets), to be kept for several reports.
+def fact_measures(fact: DataFrame) -> DataFrame:
+    """The measures of all five rollups from one pass over the fact (grouping sets).
 
-    Returns the rollups and the single aggregate they are cut from; persist
-    that aggregate to read the fact only once.  Its size is the number of
-    customers, products, ship modes, bands and months, not of lines.
+    Its size is the number of customers, products, ship modes, bands and months, not of lines.
     """
-    n = len(_ROLLUP_KEYS)
-    agg = fact.groupingSets([[F.col(k) for k in keys] for keys in _ROLLUP_SETS.values()], *_ROLLUP_KEYS).agg(
+    return fact.groupingSets([[F.col(k) for k in keys] for keys in _ROLLUP_SETS.values()], *_ROLLUP_KEYS).agg(
         F.grouping_id().alias("_set"), *_rollup_measures()
     )
+
+
+def combined_measures(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The measures of two sets of lines taken together; each measure is a sum or a count, so no line is read again."""
+    keys = ["_set", *_ROLLUP_KEYS]
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in earlier.schema if f.name not in keys]
+    return earlier.unionByName(later).groupBy(*keys).agg(*sums)
+
+
+def cut_rollups(measures: DataFrame) -> Rollups:
+    """The five rollups that :func:`fact_measures` holds."""
+    n = len(_ROLLUP_KEYS)
     parts = {}
     for name, keys in _ROLLUP_SETS.items():
         set_id = sum(1 << (n - 1 - i) for i, k in enumerate(_ROLLUP_KEYS) if k not in keys)
-        rows = agg.where(F.col("_set") == set_id)
+        rows = measures.where(F.col("_set") == set_id)
         if name in _NON_NULL_KEYS:
             rows = rows.where(F.col(_NON_NULL_KEYS[name]).isNotNull())
-        parts[name] = rows.select(*keys, *[m for m in agg.columns if m[:2] in ("n_", "s_")])
-    return Rollups(**parts), agg
+        parts[name] = rows.select(*keys, *[m for m in measures.columns if m[:2] in ("n_", "s_")])
+    return Rollups(**parts)
+
+
+def shared_rollups(fact: DataFrame) -> tuple[Rollups, DataFrame]:
+    """All five rollups and the single aggregate they are cut from; persist that to read the fact only once."""
+    measures = fact_measures(fact)
+    return cut_rollups(measures), measures
 
 
 def _customers_with(star: Star, label: str) -> DataFrame:

@@ -124,8 +124,8 @@ def rejection_reason() -> Column:
     return F.when(key_too_long(), F.lit("too_long")).when(amount_out_of_range(), F.lit("out_of_range"))
 
 
-def to_fact_types(lines: DataFrame) -> DataFrame:
-    """Shape clean lines with a ``ship_mode_id`` into typed fact rows.
+def to_fact_types(lines: DataFrame, *others: str) -> DataFrame:
+    """Shape clean lines with a ``ship_mode_id`` into typed fact rows, with any ``others`` of their columns.
 
     Amounts are rounded half away from zero to cents; the margin, band and
     loss flag are carried from cleaning, never recomputed from rounded amounts.
@@ -142,6 +142,7 @@ def to_fact_types(lines: DataFrame) -> DataFrame:
         "shipping_days", "order_year", "order_month", "order_month_name",
         "order_quarter", "order_day", "discount_band",
         F.when(F.col("is_loss"), F.lit(1)).otherwise(F.lit(0)).cast("tinyint").alias("is_loss"),
+        *others,
     )
 
 

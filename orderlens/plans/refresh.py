@@ -67,6 +67,8 @@ def write_dataset(df: DataFrame, path: str, partition_by: str | None = None, sin
     if fmt == "csv":
         writer = writer.option("header", True).option("escape", '"')
         reader = reader.option("header", True).option("escape", '"')
+    if fmt == "parquet":
+        reader = reader.schema(df.schema)  # a partitioned dataset without rows has no file that tells it
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.save(path)
@@ -134,7 +136,7 @@ def read_built_star(spark: SparkSession, root: str) -> Star:
     tables = {}
     for name in STAR_TABLES:
         schema = STAR_SCHEMAS[name]
-        tables[name] = spark.read.parquet(f"{root}/star/{name}").select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        tables[name] = spark.read.schema(schema).parquet(f"{root}/star/{name}").select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     return Star(**tables)
 
 

@@ -16,6 +16,7 @@ from orderlens.operators import (
     cleaning,
     cube,
     decisions,
+    deliveries,
     fact_analysis,
     graph,
     integrity,
@@ -26,6 +27,7 @@ from orderlens.operators import (
     star,
     summaries,
 )
+from orderlens.plans import deliveries as delivery_plans
 from orderlens.plans import maintenance, refresh
 from orderlens.sources import files
 from orderlens.sources.tables import read_export_files, read_order_lines, read_star, read_table
@@ -417,6 +419,23 @@ def incremental_star_merge(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.incremental_star_merge(spark, folder, read_order_lines(spark, folder), root)
 
 
+def keep_reports_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight business reports after each month's delivery of export lines, cell by cell."""
+    root = refresh.output_root(spark, folder, "keep_reports_current")
+    return delivery_plans.keep_reports_current(spark, folder, read_order_lines(spark, folder), root)
+
+
+def withdraw_export_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows that change when the export file that landed first is taken back."""
+    root = refresh.output_root(spark, folder, "withdraw_export_file")
+    return delivery_plans.withdraw_export_file(spark, read_order_lines(spark, folder), root)
+
+
+def closed_month_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and profit that late lines add to order months that had already ended."""
+    return deliveries.closed_month_restatement(read_star(spark, folder).fact_orders, _first_lines(spark, folder))
+
+
 def correct_loaded_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded lines whose amounts changed when they were exported again, corrected in a copy of the fact."""
     root = refresh.output_root(spark, folder, "correct_loaded_lines")
