@@ -1,14 +1,17 @@
 """Licence notices in files, found with a positional index of rare licence words.
 
-Each template is a notice with the positions of its telling words.  The words'
-document frequencies are counted over the whole corpus.  A file's licence words
-look up the templates' postings; entries that agree on where the template would
-begin belong to one notice.  A notice counts when its rarest word is there and its key
-phrase stands complete.  All work is done by Spark's own functions.
+Each template is a phrase or notice with the positions of its words.  In how
+many files each of them stands is counted over the whole corpus, which tells
+every template's rarest word.  Only files that hold such a word are looked up:
+their licence words meet the templates' postings, and entries that agree on where
+the template would begin belong to one notice.  A notice counts when its rarest
+word is there and its key phrase stands complete.  All work on files is done by
+Spark's own functions.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +44,16 @@ def _postings() -> list[tuple[int, str, int, bool]]:
     return [(n, word, i, i < key) for n, (text, key) in enumerate(texts) for i, word in enumerate(text.split()) if word != "*"]
 
 
+def _weighted(postings: list[tuple[int, str, int, bool]], files: dict[str, int], total: int) -> list[tuple]:
+    """The postings with each word's weight, and their template's whole weight, largest weight and number of key words."""
+    weights = {word: math.log((total + 1) / (files.get(word, 0) + 0.5)) for _, word, _, _ in postings}
+    out = []
+    for template, word, position, key in postings:
+        own = [(weights[w], k) for n, w, _, k in postings if n == template]
+        out.append((template, word, position, key, weights[word], sum(w for w, _ in own), max(w for w, _ in own), sum(k for _, k in own)))
+    return out
+
+
 def _table(docs: DataFrame, rows: list[tuple], names: list[str]) -> DataFrame:
     """A small fixed table made of literals."""
     structs = [F.struct(*(F.lit(v).alias(n) for n, v in zip(names, row))) for row in rows]
@@ -66,30 +79,25 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     postings = _postings()
     vocabulary = F.array(*(F.lit(w) for w in sorted({p[1] for p in postings})))
-    telling = F.array(*(F.lit(w) for w in ("license", "permission", "redistribution", "licensed", "commons")))
     lower = F.translate(F.coalesce(F.col(text_col).cast("string"), F.lit("")), UPPER, LOWER)
     words = docs.select(F.col(id_col).alias("id"), F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)).alias("words"))
+
+    # Files by word, and all files under the empty word: no more rows than the templates have words.
+    known = F.concat(F.array_intersect("words", vocabulary), F.array(F.lit("")))
+    frequency = {r.word: r["count"] for r in words.select(F.explode(known).alias("word")).groupBy("word").count().collect()}
+    weighted = _weighted(postings, frequency, frequency.get("", 0))
+    rarest = F.array(*(F.lit(w) for w in sorted({word for _, word, _, _, weight, _, largest, _ in weighted if weight == largest})))
+
     found = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda x: F.array_contains(vocabulary, x["word"]))
     none = F.array().cast("array<struct<word:string,at:int>>")
-    # Every template holds one of the telling words, so other files need no positions.
-    files = words.select("id", F.size("words").cast("long").alias("n_words"), F.array_intersect("words", vocabulary).alias("known"), F.when(F.arrays_overlap("words", telling), found).otherwise(none).alias("found"), F.monotonically_increasing_id().alias("file"))
+    # No template is whole without its rarest word, so other files need no positions.
+    files = words.select("id", F.size("words").cast("long").alias("n_words"), F.when(F.arrays_overlap("words", rarest), found).otherwise(none).alias("found"), F.monotonically_increasing_id().alias("file"))
     files = stored(files, "licence-words")
 
     hits = files.select("file", F.inline("found"))
-    frequency = files.select(F.explode("known").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("files"))
-    corpus = files.agg(F.count(F.lit(1)).alias("total"))
-    index = _table(docs, postings, ["template", "word", "position", "key"])
-    weighted = (
-        F.broadcast(index)  # a few dozen rows, whatever the corpus
-        .join(frequency, "word", "left")
-        .join(corpus)  # one row
-        .withColumn("weight", F.log((F.col("total") + 1) / (F.coalesce("files", F.lit(0)) + 0.5)))
-    )
-    whole = weighted.groupBy("template").agg(F.sum("weight").alias("full_weight"), F.max("weight").alias("rarest"), F.sum(F.col("key").cast("int")).alias("key_words"))
-    weighted = weighted.join(whole, "template").select("template", "word", "position", "key", "weight", "full_weight", "rarest", "key_words")
-
+    index = _table(docs, weighted, ["template", "word", "position", "key", "weight", "full_weight", "rarest", "key_words"])
     places = (
-        hits.join(F.broadcast(weighted), "word")
+        hits.join(F.broadcast(index), "word")  # a few dozen rows, whatever the corpus
         .groupBy("file", "template", (F.col("at") - F.col("position")).alias("start"))
         .agg(
             F.sum("weight").alias("weight"),

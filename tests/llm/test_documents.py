@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 
-from orderlens.llm import bpe, decontamination, line_chunks, toxicity, warc_archive
+from orderlens.llm import bpe, decontamination, license_index, line_chunks, toxicity, warc_archive
 from orderlens.llm.chunk_recipes import find_copies
 from orderlens.llm.license_index import scan_licenses
 from orderlens.llm.line_chunks import remove_repeated_lines
@@ -97,6 +97,38 @@ def test_licenses(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_licenses_match_a_plain_search_at_every_place(spark):
+    rng = random.Random(5)
+    phrases = [(text.split(), len(text.split()), label) for text, label in license_index.PHRASES.items()]
+    notices = [(text.split(), key, label) for label, text, key in license_index.NOTICES]
+    vocabulary = sorted({w for words, _, _ in phrases + notices for w in words if w != "*"})
+    texts = []
+    for _ in range(300):
+        words = rng.choices([*vocabulary, "plain", "words"], k=rng.randint(0, 12))
+        for template, _, _ in rng.sample(phrases + notices, rng.randint(0, 2)):
+            words += [rng.choice(vocabulary) if w == "*" or rng.random() < 0.08 else w for w in template]
+        texts.append(words)
+    files = {w: sum(w in t for t in texts) for w in vocabulary}
+
+    def expected(words):
+        def places(template, key):
+            least = min(files[w] for w in template if w != "*")
+            for start in range(len(words)):
+                there = [(w, i) for i, w in enumerate(template) if w != "*" and words[start + i : start + i + 1] == [w]]
+                if sum(i < key for _, i in there) == sum(w != "*" for w in template[:key]) and any(files[w] == least for w, _ in there):
+                    yield start
+
+        base = [(start, label) for template, key, label in phrases for start in places(template, key)]
+        labels = {label for _, label in base} | {label for template, key, label in notices if list(places(template, key))}
+        starts = [start for start, _ in base]
+        return len(words), len(base), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in base})), ",".join(sorted(labels))
+
+    rows = [(i, " ".join(words), "", 1) for i, words in enumerate(texts)]
+    found = {r.doc_id: tuple(r)[1:7] for r in scan_licenses(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()}
+    assert found == {i: expected(words) for i, words in enumerate(texts)}
+    assert len({labels for *_, labels in found.values()}) > 10
+
+
 def test_license_words_are_weighted_by_all_files(spark):
     """'modification' is common here, mostly in files without a licence, so a notice may lack it."""
     notice = "Redistribution and use in source and binary forms"
