@@ -14,6 +14,7 @@ from orderlens.schemas import EXPORT_FILES_SCHEMA, RAW_SCHEMA
 #: Rows of each job's final table over the lines below.
 CASES = {
     "streaming_daily_revenue_watermark": 13,
+    "streaming_hourly_landing_volume": 1,
 }
 
 
