@@ -15,6 +15,7 @@ from orderlens.schemas import EXPORT_FILES_SCHEMA, RAW_SCHEMA
 CASES = {
     "streaming_daily_revenue_watermark": 13,
     "streaming_hourly_landing_volume": 1,
+    "streaming_line_ingest": 40,
 }
 
 
