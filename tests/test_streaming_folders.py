@@ -16,6 +16,7 @@ CASES = {
     "streaming_daily_revenue_watermark": 13,
     "streaming_hourly_landing_volume": 1,
     "streaming_line_ingest": 40,
+    "streaming_monthly_trend": 1,
 }
 
 
