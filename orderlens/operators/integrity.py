@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.rounding import cents, plain_number_text
 from orderlens.functions.sqltext import sql_cents
 from orderlens.operators.cleaning import CLEAN_LINES_CTE, COPIES, POSITION
+from orderlens.operators.repeated import split_repeated
 from orderlens.operators.star import FACT_CANDIDATES_CTE, amount_out_of_range, key_too_long
 from orderlens.schemas import DISCOUNT_LIMIT, EXPORT_COLUMNS, MONEY_LIMIT, STAR_TABLES, TEXT_LIMITS
 from orderlens.sources.tables import Star
@@ -23,6 +24,7 @@ def primary_key_conflicts(lines: DataFrame) -> DataFrame:
     Row ids held by one line are dropped before the join, and the join is on
     a unique key per row id, so a hot row id is split by adaptive skew handling.
     """
+    lines = split_repeated(lines.select("row_id", POSITION), ["row_id"])[1]
     shared = (
         lines.groupBy("row_id")
         .agg(F.min(POSITION).alias("_kept"), F.count(F.lit(1)).alias("_n"))
@@ -72,17 +74,19 @@ def column_constraint_violations(lines: DataFrame) -> DataFrame:
 def load_audit(lines: DataFrame) -> DataFrame:
     """Raw lines counted by load outcome; all five outcomes always present.
 
-    Everything comes from one chain of aggregates (copies per line, lines per
-    row id, first line per row id), with no join back to the lines.
+    Lines that may share their row id are grouped to find the first; any other
+    line stands for itself.
     """
-    per_id = lines.groupBy("row_id").agg(
-        F.min(F.struct(POSITION, "order_id", "customer_id", "product_id", "sales", "profit", "discount")).alias(
-            "_first"
-        ),
+    checked = ["order_id", "customer_id", "product_id", "sales", "profit", "discount"]
+    single, repeated = split_repeated(lines.select("row_id", POSITION, COPIES, *checked), ["row_id"])
+    per_id = repeated.groupBy("row_id").agg(
+        F.min(F.struct(POSITION, *checked)).alias("_first"),
         F.count(F.lit(1)).alias("_lines"),
         F.sum(COPIES).alias("_rows"),
     )
-    first = per_id.select("_lines", "_rows", "_first.*")
+    first = per_id.select("_lines", "_rows", *[f"_first.{c}" for c in checked])
+    if single is not None:
+        first = first.unionByName(single.select(F.lit(1).cast("long").alias("_lines"), F.col(COPIES).alias("_rows"), *checked))
     too_long = key_too_long()
     totals = first.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),

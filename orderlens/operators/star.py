@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.rounding import cents
 from orderlens.functions.sqltext import sql_cents
 from orderlens.operators.cleaning import CLEAN_LINES_CTE, POSITION
+from orderlens.operators.repeated import split_repeated
 from orderlens.schemas import (
     CLEAN_COLUMNS,
     DEFAULT_COUNTRY,
@@ -114,9 +115,14 @@ def amount_out_of_range() -> Column:
 
 
 def row_id_candidates(lines: DataFrame) -> DataFrame:
-    """Per ``row_id``, its first line by position (all clean columns and the position)."""
-    columns = [c for c in CLEAN_COLUMNS if c != "row_id"]
-    return first_by_position(lines, "row_id", [*columns, POSITION])
+    """Per ``row_id``, its first line by position (all clean columns and the position).
+
+    As a rule few row ids are on several lines, and only those lines are shuffled.
+    """
+    columns = [*[c for c in CLEAN_COLUMNS if c != "row_id"], POSITION]
+    single, repeated = split_repeated(lines.where(F.col("row_id").isNotNull()), ["row_id"])
+    firsts = first_by_position(repeated, "row_id", columns)
+    return firsts if single is None else single.select("row_id", *columns).unionByName(firsts)
 
 
 def rejection_reason() -> Column:
@@ -158,27 +164,24 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
     ``duplicate_row_id`` for every line after the first holding a row id,
     ``too_long`` or ``out_of_range`` for a first line that breaks a limit.
-    Only a narrow aggregate (row id, first position, line count) is built;
-    the few row ids with several lines, and the few lines breaking a limit,
-    are then matched back to the lines.
+    Only lines that may share their row id are compared with each other; any
+    other line is the first of its row id.
     """
     loc = [
         F.col(f"{POSITION}.source_file").alias("source_file"),
         F.col(f"{POSITION}.line_no").alias("line_no"),
     ]
-    firsts = lines.groupBy("row_id").agg(F.min(POSITION).alias("_first"), F.count(F.lit(1)).alias("_n"))
-    shared = firsts.where(F.col("_n") > 1).select("row_id", "_first")
-    later = (
-        lines.join(shared, "row_id")
-        .where(F.col(POSITION) != F.col("_first"))
-        .select(*CLEAN_COLUMNS, *loc, F.lit("duplicate_row_id").alias("reason"))
-    )
-    breaking = lines.select("*", rejection_reason().alias("reason")).where(F.col("reason").isNotNull())
-    bad = (
-        breaking.join(firsts.select("row_id", "_first"), "row_id")
-        .where(F.col(POSITION) == F.col("_first"))
-        .select(*CLEAN_COLUMNS, *loc, "reason")
-    )
+    single, repeated = split_repeated(lines.where(F.col("row_id").isNotNull()), ["row_id"])
+    firsts = repeated.groupBy("row_id").agg(F.min(POSITION).alias("_first"))
+    several = repeated.join(firsts, "row_id")
+    later = several.where(F.col(POSITION) != F.col("_first")).select(*CLEAN_COLUMNS, *loc, F.lit("duplicate_row_id").alias("reason"))
+
+    def breaking(first: DataFrame) -> DataFrame:
+        return first.select(*CLEAN_COLUMNS, *loc, rejection_reason().alias("reason")).where(F.col("reason").isNotNull())
+
+    bad = breaking(several.where(F.col(POSITION) == F.col("_first")))
+    if single is not None:
+        bad = bad.unionByName(breaking(single))
     return bad.unionByName(later)
 
 
