@@ -7,13 +7,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import cleaning, profiling
+from orderlens.operators import cleaning, line_analysis, profiling
 from orderlens.operators.repeated import FEW, split_repeated
 from orderlens.schemas import EXPORT_COLUMNS, RAW_SCHEMA
 
 JOBS = {
     "clean_lines": cleaning.clean_lines,
     "duplicate_line_count": profiling.duplicate_line_count,
+    "customer_attribute_history": lambda raw: line_analysis.customer_attribute_history(cleaning.clean_lines(raw)),
 }
 
 
