@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.rounding import HALF_UP, cents, exact_ratio
 from orderlens.functions.sqltext import sql_cents, sql_exact_ratio
 from orderlens.operators.cleaning import POSITION, line_copies
+from orderlens.operators.repeated import shared_keys
 from orderlens.operators.star import FACT_CANDIDATES_CTE, rejection_reason, row_id_candidates, to_fact_types
 from orderlens.schemas import FACT_COLUMNS
 
@@ -32,7 +33,7 @@ def closed_month_restatement(fact: DataFrame, lines: DataFrame) -> DataFrame:
     Lines are summed per pair of months before anything is compared, so the
     running totals go over a few rows per order month.
     """
-    new = row_id_candidates(lines).join(fact.select("row_id"), "row_id", "left_anti").where(rejection_reason().isNull() & F.col("order_date").isNotNull())
+    new = row_id_candidates(lines.join(shared_keys(lines, fact, "row_id"), "row_id", "left_anti")).where(rejection_reason().isNull() & F.col("order_date").isNotNull())
     amounts = [F.coalesce(F.sum(cents(F.col(c)).cast("decimal(10,2)")), F.lit(0)).cast(MONEY).alias(out) for c, out in (("sales", "added_revenue"), ("profit", "added_profit"))]
     added = new.groupBy(F.trunc("order_date", "month").alias("order_month"), landed_month(f"{POSITION}.ingested_at").alias("landed_month")).agg(F.count(F.lit(1)).alias("lines"), *amounts)
     loaded = fact.where("order_date is not null").groupBy(F.trunc("order_date", "month").alias("order_month")).agg(F.sum("sales").alias("loaded"))

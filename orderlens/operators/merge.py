@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import POSITION
+from orderlens.operators.repeated import shared_keys
 from orderlens.operators.star import (
     dim_customer_build,
     dim_product_build,
@@ -86,17 +87,18 @@ def merge_star(star: Star, lines: DataFrame, country: str = DEFAULT_COUNTRY, lef
     )
     new_products = dim_product_build(lines).join(star.dim_product.select("product_id"), "product_id", "left_anti")
 
-    present = star.fact_orders.select("row_id")
-    fresh = row_id_candidates(lines).join(present, "row_id", "left_anti").where(rejection_reason().isNull())
+    present = shared_keys(lines, star.fact_orders, "row_id")
+    new_lines = lines.join(present, "row_id", "left_anti")
+    fresh = row_id_candidates(new_lines).where(rejection_reason().isNull())
     if left_out is not None:
-        fresh = fresh.join(left_out, "row_id", "left_anti")
+        fresh = fresh.join(shared_keys(lines, left_out, "row_id"), "row_id", "left_anti")
     new_fact = to_fact_types(resolve_key(fresh, ship_modes, "ship_mode", "ship_mode_id")).select(*FACT_COLUMNS)
 
     loc = [F.col(f"{POSITION}.source_file").alias("source_file"), F.col(f"{POSITION}.line_no").alias("line_no")]
     existing = lines.join(present, "row_id", "left_semi").select(
         *CLEAN_COLUMNS, *loc, F.lit("existing_row_id").alias("reason")
     )
-    rejected = rejected_lines(lines.join(present, "row_id", "left_anti"))
+    rejected = rejected_lines(new_lines)
     merged = Star(
         dim_region=regions,
         dim_segment=segments,

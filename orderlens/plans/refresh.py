@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, integrity, profiling, reports
 from orderlens.operators.merge import merge_star, renumbered
+from orderlens.operators.repeated import shared_keys
 from orderlens.operators.star import (
     dim_customer_build,
     dim_product_build,
@@ -190,9 +191,9 @@ def read_merged_star(spark: SparkSession, star_folder: str, root: str) -> Star:
         added[name] = added[name].drop(key).join(fresh, text).select(loaded[name].columns)
     for name, keys in (("dim_customer", ["segment_id", "region_id"]), ("fact_orders", ["ship_mode_id"])):
         for key in keys:
-            added[name] = added[name].join(ids[key].select(F.col("added_id").alias(key), "id"), key, "left").withColumn(key, F.coalesce("id", key)).drop("id")
+            added[name] = added[name].join(F.broadcast(ids[key].select(F.col("added_id").alias(key), "id")), key, "left").withColumn(key, F.coalesce("id", key)).drop("id")
     for name, key in (("dim_customer", "customer_id"), ("dim_product", "product_id"), ("fact_orders", "row_id")):
-        added[name] = added[name].join(loaded[name].select(key), key, "left_anti").select(loaded[name].columns)
+        added[name] = added[name].join(shared_keys(added[name], loaded[name], key), key, "left_anti").select(loaded[name].columns)
     return Star(**{name: table.unionByName(added[name]) for name, table in loaded.items()})
 
 

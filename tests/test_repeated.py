@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, line_analysis, profiling
-from orderlens.operators.repeated import FEW, split_repeated
+from orderlens.operators.repeated import FEW, shared_keys, split_repeated
 from orderlens.schemas import EXPORT_COLUMNS, RAW_SCHEMA
 
 JOBS = {
@@ -44,3 +44,8 @@ def test_many_repeats_give_the_same_lines(raw, monkeypatch):
     few = sorted(map(str, cleaning.clean_lines(raw).collect()))
     monkeypatch.setattr(cleaning, "split_repeated", lambda rows, columns: split_repeated(rows, columns, few=0))
     assert sorted(map(str, cleaning.clean_lines(raw).collect())) == few and len(few) == 30
+
+
+def test_shared_keys_are_those_of_both_tables(spark, raw):
+    for few in (0, FEW):
+        assert [r.row_id for r in shared_keys(raw, spark.createDataFrame([(0,), (70,)], "row_id long"), "row_id", few).collect()] == [0]
