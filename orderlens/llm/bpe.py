@@ -3,8 +3,10 @@
 The leaves of the tree are the pairs of neighbouring symbols in a piece of
 text; every node holds the lowest rank below it, the leftmost at ties.  The root
 is the next merge.  A merge changes three leaves, each in logarithmic time, so
-a piece of n bytes takes n log n steps however long it is.  The vocabulary is
-an existing tokenizer's file; nothing is trained here.
+a piece of n bytes takes n log n steps however long it is.  Short pieces, which
+most are, have their trees side by side in arrays and merge together, each its
+own next pair.  The vocabulary is an existing tokenizer's file; nothing is
+trained here.
 """
 
 from __future__ import annotations
@@ -26,8 +28,11 @@ from orderlens.llm.storage import text_session
 
 #: How byte-level tokenizers of this family split text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces whose tokens are remembered by each worker.
+#: Pieces whose tokens are remembered by each worker, before those of one more batch.
 REMEMBERED = 200_000
+#: Bytes up to which pieces merge together, and how many do so at a time.
+SHORT_PIECE = 64
+TOGETHER = 1 << 13
 
 
 def printable_bytes() -> dict[str, int]:
@@ -80,6 +85,52 @@ class PairTree:
         return out
 
 
+class PairTrees:
+    """Merges many short pieces of text at once: one :class:`PairTree` for each, as rows of the same arrays."""
+
+    def __init__(self, merges: dict[tuple[int, int], tuple[int, int]]) -> None:
+        self.none = 1 + max((max(*pair, made) for pair, (_, made) in merges.items()), default=255)  # stands where no symbol is
+        found = sorted((a * (self.none + 1) + b, rank, made) for (a, b), (rank, made) in merges.items())
+        # The last entry is one that no pair has.
+        self.pairs, self.ranks, self.made = np.array([*found, ((self.none + 1) ** 2, 0, 0)], np.int64).T.copy()
+        self.never = 1 << 62
+
+    def _leaves(self, first: np.ndarray, second: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+        """Rank and place of each pair as one number, and below them where the pair stands in the table."""
+        pair = first * (self.none + 1) + second
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, (self.ranks[at] * width + places) * len(self.pairs) + at, self.never)
+
+    def merged(self, pieces: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols left of pieces that follow each other in one array, and how many are left of each."""
+        count, width = len(lengths), 1 << (int(lengths.max()) - 1).bit_length()
+        symbols = np.full((count, width + 1), self.none)
+        symbols[np.arange(width + 1) < lengths[:, None]] = pieces
+        nodes = np.full((count, 2 * width), self.never)
+        nodes[:, width:] = self._leaves(symbols[:, :-1], symbols[:, 1:], np.arange(width), width)
+        for i in range(width - 1, 0, -1):
+            nodes[:, i] = np.minimum(nodes[:, 2 * i], nodes[:, 2 * i + 1])
+        before, after = (np.tile(np.arange(width + 1) + step, (count, 1)) for step in (-1, 1))
+        rows = np.arange(count)
+        while len(rows := rows[nodes[rows, 1] < self.never]):
+            place, at = np.divmod(nodes[rows, 1], len(self.pairs))
+            place %= width
+            gone = after[rows, place]
+            later = after[rows, gone]
+            symbols[rows, place], symbols[rows, gone] = self.made[at], self.none
+            after[rows, place], before[rows, later] = later, place
+            earlier = np.where(before[rows, place] < 0, place, before[rows, place])
+            nodes[rows, width + gone] = self.never
+            for changed in (place, earlier):
+                nodes[rows, width + changed] = self._leaves(symbols[rows, changed], symbols[rows, after[rows, changed]], changed, width)
+            three, up = np.tile(rows, 3), width + np.concatenate([gone, place, earlier])
+            while up[0] > 1:
+                up >>= 1
+                nodes[three, up] = np.minimum(nodes[three, 2 * up], nodes[three, 2 * up + 1])
+        left = symbols != self.none
+        return symbols[left], left.sum(axis=1)
+
+
 class BytePairs:
     """A byte-level vocabulary file (JSON with ``model.vocab`` and ``model.merges``)."""
 
@@ -96,16 +147,36 @@ class BytePairs:
         self.texts |= {i: token.encode() for token, i in self.added.items()}
         self.split = regex.compile(PIECES)
         self.between = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
-        self.piece_ids = lru_cache(REMEMBERED)(self._piece_ids)
-
-    def _piece_ids(self, piece: str) -> tuple[int, ...]:
-        return tuple(PairTree([self.bytes_to_ids[b] for b in piece.encode()], self.merges).merged())
+        self.trees, self.known = PairTrees(self.merges), {}
 
-    def encode(self, text: str) -> Iterator[int]:
+    def _pieces(self, text: str) -> list[str]:
         if self.between and self.between.search(text):
-            parts = self.between.split(text)
-            return chain.from_iterable([self.added[x]] if i % 2 else self.encode(x) for i, x in enumerate(parts))
-        return chain.from_iterable(map(self.piece_ids, self.split.findall(text)))
+            return [piece for i, x in enumerate(self.between.split(text)) for piece in ([x] if i % 2 else self.split.findall(x))]
+        return self.split.findall(text)
+
+    def _merge(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each piece with its token ids, as the bytes of 32-bit numbers."""
+        pieces = sorted(pieces, key=len)  # so that those merged together are about as long
+        ids, data = np.array(self.bytes_to_ids), list(map(str.encode, pieces))
+        short = [i for i, x in enumerate(data) if len(x) <= SHORT_PIECE]
+        for low in range(0, len(short), TOGETHER):
+            some = short[low : low + TOGETHER]
+            joined = np.frombuffer(b"".join([data[i] for i in some]), np.uint8)
+            merged, left = self.trees.merged(ids[joined], np.array([len(data[i]) for i in some]))
+            tokens, ends = merged.astype(np.int32).tobytes(), np.cumsum(4 * left).tolist()
+            yield from ((pieces[i], tokens[a:b]) for i, a, b in zip(some, [0, *ends], ends))
+        for piece, x in zip(pieces, data):
+            if len(x) > SHORT_PIECE:
+                yield piece, np.array(PairTree(ids[np.frombuffer(x, np.uint8)].tolist(), self.merges).merged(), np.int32).tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        pieces = [self._pieces(x) for x in texts]
+        if not self.known or len(self.known) > REMEMBERED:
+            # Between added tokens no piece equals one of them, so all can be looked up in one place.
+            self.known = {token: np.int32(i).tobytes() for token, i in self.added.items()}
+        self.known |= self._merge(list(set(chain.from_iterable(pieces)).difference(self.known)))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, x)), np.int32) for x in pieces]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
@@ -135,7 +206,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(definition.value)
         for batch in arrays.regrouped(batches):
-            ids = [np.fromiter(vocabulary.encode(x or ""), np.int32) for x in batch["text"].to_pylist()]
+            ids = vocabulary.encode([x or "" for x in batch["text"].to_pylist()])
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             values = np.concatenate(ids) if ids else np.zeros(0, np.int32)
             columns = {"id": batch["id"], "ids": pa.ListArray.from_arrays(offsets, values)}

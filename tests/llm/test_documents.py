@@ -283,3 +283,13 @@ def test_scores_keep_columns_and_rows(spark):
     out = toxicity.with_score(spark.createDataFrame(ODD, SCHEMA), toxicity.Network.new(), out_col="row")
     assert out.columns == ["doc_id", "text", "id", "row"] and out.count() == len(ODD)
     assert toxicity.train([], []).scores(pa.array(["a"])).shape == (1,)
+
+
+def test_pieces_merged_together_get_the_tokens_of_their_own_trees():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = bpe.BytePairs(file.read())
+    pieces = [("  re-tokenised" * 9 + "ñandú漢字aaaaaaaa")[i : i + n] for n in (1, 2, 5, 17, 40) for i in range(60)]
+    together = dict(vocabulary._merge(pieces))
+    for piece in pieces:
+        alone = bpe.PairTree([vocabulary.bytes_to_ids[b] for b in piece.encode()], vocabulary.merges).merged()
+        assert np.frombuffer(together[piece], np.int32).tolist() == alone
