@@ -2,8 +2,9 @@
 
 Distinct customers of two cells cannot be added, but sets of customers can be
 united.  Customers and products are numbered without gaps, so the set of a cell
-is a bitmap.  Each fact line is read once, into the finest cells; all coarser
-cells come from uniting theirs.
+is a bitmap.  Fact lines only go into the finest cells; all coarser cells come
+from uniting theirs.  Finest cells are numbered, so that a line with its key is
+two short values instead of six labels wherever lines are sorted or grouped.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from orderlens.sources.tables import Star
 DIMENSIONS = ["order_year", "region", "segment", "category", "ship_mode", "discount_band"]
 #: The number column that each set of keys is built from, and the figure that it gives.
 SETS = {"customer_id": "unique_customers", "product_id": "unique_products"}
+#: Finest cells up to which their numbers are sent to every executor (some 300 bytes each there).
+FEW_CELLS = 200_000
 
 
 def _numbered(lines: DataFrame, key: str) -> DataFrame:
@@ -27,11 +30,12 @@ def _numbered(lines: DataFrame, key: str) -> DataFrame:
     return running_total(keys, [F.asc(key)], "_one").select(key, F.col("rank").alias(f"{key}_number"))
 
 
-def _sets(lines: DataFrame, key: str) -> DataFrame:
-    """The keys of every cell of the cube as bitmaps of 32,768 keys each."""
+def _sets(lines: DataFrame, cells: DataFrame, key: str) -> DataFrame:
+    """The keys of every cell of the cube as bitmaps of 32,768 keys each; ``cells`` numbers the finest ones."""
     number = F.col(f"{key}_number")
-    cells = lines.select(*DIMENSIONS, key).where(F.col(key).isNotNull()).distinct().join(_numbered(lines, key), key)
-    found = cells.groupBy(*DIMENSIONS, F.bitmap_bucket_number(number).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("keys"))
+    members = lines.select(*DIMENSIONS, key).where(F.col(key).isNotNull()).join(cells, DIMENSIONS).select("cell", key).distinct().join(_numbered(lines, key), key)
+    found = members.groupBy("cell", F.bitmap_bucket_number(number).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("keys"))
+    found = found.join(cells, "cell")
     # Half of the dimensions at a time, so a bitmap is copied 16 times and not 64.
     for half in (DIMENSIONS[:3], DIMENSIONS[3:]):
         others = ["bucket", *[d for d in DIMENSIONS if d not in half]]
@@ -55,12 +59,14 @@ def dashboard_cube(star: Star) -> DataFrame:
         "lines": F.count(F.lit(1)), "total_revenue": F.sum("sales"), "total_profit": F.sum("profit"),
         "loss_lines": F.coalesce(F.sum(F.col("is_loss").cast("long")), F.lit(0)),
     }
-    finest = lines.groupBy(*DIMENSIONS).agg(*[v.alias(k) for k, v in figures.items()])
+    finest = lines.groupBy(*DIMENSIONS).agg(*[v.alias(k) for k, v in figures.items()]).withColumn("cell", F.monotonically_increasing_id()).checkpoint()
+    cells = finest.select("cell", *DIMENSIONS)
+    cells = F.broadcast(cells) if cells.count() <= FEW_CELLS else cells
     totals = finest.cube(*DIMENSIONS).agg(*[F.sum(k).alias(k) for k in figures])
     nothing = lines.where("false").agg(*[F.first(d).alias(d) for d in DIMENSIONS], F.lit(0).cast("long").alias("lines"), F.lit(0).cast("long").alias("loss_lines"))
     parts = totals.unionByName(nothing, allowMissingColumns=True)
     for key in SETS:
-        parts = parts.unionByName(_sets(lines, key), allowMissingColumns=True)
+        parts = parts.unionByName(_sets(lines, cells, key), allowMissingColumns=True)
     names = F.concat_ws(",", *[F.when(F.col(d).isNotNull(), F.lit(d)) for d in DIMENSIONS])
     money = lambda c: F.sum(c).cast("decimal(20,2)").alias(c)
     count = lambda c: F.coalesce(F.sum(c), F.lit(0).cast("long")).alias(c)

@@ -62,3 +62,19 @@ def test_no_lines(spark):
     assert decisions.revenue_change_drivers(empty).collect() == []
     assert decisions.discount_cap_simulation(empty).collect() == []
     assert [tuple(r) for r in cube.dashboard_cube(empty).collect()] == [("", *[None] * 6, 0, None, None, 0, 0, 0)]
+
+
+def test_cube_sorts_keys_by_cell_number(spark, monkeypatch):
+    lines = [{"row_id": n, "order_year": 2020 + n % 2, "discount_band": None, "customer_id": f"c{n % 3}", "product_id": "a"} for n in range(12)]
+    star, compared = star_of(spark, lines, []), []
+    distinct = type(star.fact_orders).distinct
+    monkeypatch.setattr(type(star.fact_orders), "distinct", lambda self: compared.append(self.columns) or distinct(self))
+    found = {r.order_year: r.unique_customers for r in cube.dashboard_cube(star).collect() if r.grouped_by == "order_year"}
+    assert found == {2020: 3, 2021: 3}
+    # Six labels on every line would make tasks hold several times as much.
+    assert compared and all(len(columns) <= 2 for columns in compared)
+
+
+def test_cube_with_many_cells(spark, sf001, monkeypatch):
+    monkeypatch.setattr(cube, "FEW_CELLS", 0)
+    assert_same(cube.dashboard_cube(read_star(spark, sf001)), sf001, cube.DASHBOARD_CUBE_SQL)
