@@ -129,12 +129,14 @@ def customer_attribute_history(lines: DataFrame, partitions: int | None = None)
     position) with equal attributes, nulls equal.  The lines are
     range-partitioned on (customer, order date, position), so every slice
     holds a contiguous stretch of the order and a bulk customer is spread over
-    many slices.  Runs are found with windows inside (slice, customer); the
-    first line of a customer in a slice is compared with the customer's last
-    line in the nearest earlier slice, taken from a table with one row per
-    slice and customer.  Version numbers add each slice's run starts to the starts of
-    the customer's earlier slices (again one row per slice and customer), and
-    a version ends where the next one starts (an equi-join on the next number).
+    many slices.  Lines are sorted once, in windows inside (slice, customer),
+    and only the first line of each run goes on from there.  The first run of
+    a customer in a slice is compared with the customer's last run in the
+    nearest earlier slice, taken from a table with one row per slice and
+    customer, and may continue it.  Version numbers add each slice's run starts
+    to the starts of the customer's earlier slices (again one row per slice and
+    customer), and a version ends where the next one starts (an equi-join on
+    the next number).
     """
     attrs = F.struct(*ATTRIBUTES)
     base = lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select(
@@ -142,43 +144,38 @@ def customer_attribute_history(lines: DataFrame, partitions: int | None = None)
     )
     checkpoint_dir(lines.sparkSession)
     n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["customer_id", "order_date", POSITION]
-    # The slices' borders come from a sample: a checkpoint makes all uses see the same ones.
-    sliced = base.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    sliced = base.repartitionByRange(n, "customer_id", "order_date", POSITION).withColumn("_slice", F.spark_partition_id())
     in_slice = Window.partitionBy("_slice", "customer_id").orderBy("order_date", POSITION)
     local = sliced.select(
-        "*",
+        "_slice", "customer_id", "order_date", "_a",
         F.lag("_a").over(in_slice).alias("_prev"),
         F.row_number().over(in_slice).alias("_k"),
+        F.count(F.lit(1)).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
     )
-    # One row per (slice, customer): the customer's last attributes in that slice.
-    tails = sliced.groupBy("_slice", "customer_id").agg(F.max(F.struct("order_date", POSITION, "_a")).alias("_last"))
+    # The slices' borders come from a sample: a checkpoint makes all uses see the same ones.
+    heads = local.where((F.col("_k") == 1) | ~F.col("_a").eqNullSafe(F.col("_prev"))).drop("_prev").checkpoint()
+    # One row per (slice, customer): the attributes of the customer's last run in that slice.
+    tails = heads.groupBy("_slice", "customer_id").agg(F.max(F.struct("_k", "_a")).alias("_last"))
     by_slice = Window.partitionBy("customer_id").orderBy("_slice")
     carried = tails.select("_slice", "customer_id", F.lag("_last._a").over(by_slice).alias("_carried"))
-    starts = local.join(carried, ["_slice", "customer_id"], "left").select(
-        "_slice", "customer_id", "order_date", POSITION, "_a",
-        F.when(
-            F.col("_k") == 1,
-            F.col("_carried").isNull() | ~F.col("_a").eqNullSafe(F.col("_carried")),
-        )
-        .otherwise(~F.col("_a").eqNullSafe(F.col("_prev")))
-        .cast("int")
-        .alias("_start"),
-    )
+    continues = (F.col("_k") == 1) & F.col("_carried").isNotNull() & F.col("_a").eqNullSafe(F.col("_carried"))
+    starts = heads.join(carried, ["_slice", "customer_id"], "left").withColumn("_start", F.when(continues, 0).otherwise(1)).drop("_carried")
     per_slice = starts.groupBy("_slice", "customer_id").agg(F.sum("_start").alias("_starts"))
     earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_slice.select(
         "_slice", "customer_id", F.coalesce(F.sum("_starts").over(earlier), F.lit(0)).alias("_offset")
     )
+    in_order = Window.partitionBy("_slice", "customer_id").orderBy("_k")
     versioned = starts.join(offsets, ["_slice", "customer_id"]).select(
-        "customer_id", "order_date", POSITION, "_a",
-        (F.col("_offset") + F.sum("_start").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+        "customer_id", "_slice", "_k", "order_date", "_a",
+        (F.coalesce(F.lead("_k").over(in_order), F.col("_n") + 1) - F.col("_k")).alias("_lines"),
+        (F.col("_offset") + F.sum("_start").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .cast("int")
         .alias("version"),
     )
     runs = versioned.groupBy("customer_id", "version").agg(
-        F.min(F.struct("order_date", POSITION, "_a")).alias("_head"),
-        F.count(F.lit(1)).alias("lines"),
+        F.min(F.struct("_slice", "_k", "order_date", "_a")).alias("_head"),
+        F.sum("_lines").alias("lines"),
     )
     runs = runs.select(
         "customer_id", "version",
