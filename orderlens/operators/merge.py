@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import POSITION
-from orderlens.operators.repeated import shared_keys
+from orderlens.operators.repeated import sent_if_few, shared_keys
 from orderlens.operators.star import (
     dim_customer_build,
     dim_product_build,
@@ -76,11 +76,11 @@ def merge_star(star: Star, lines: DataFrame, country: str = DEFAULT_COUNTRY, lef
     Row ids in ``left_out``, which earlier merges could not load, get no row.
     """
     region_ids = extend_lookup(star.dim_region, lines, "region", "region_id")
-    regions = region_ids.join(star.dim_region.select("region", "country"), "region", "left").select(
+    regions = sent_if_few(region_ids.join(star.dim_region.select("region", "country"), "region", "left").select(
         "region_id", "region", F.coalesce("country", F.lit(country)).alias("country")
-    )
-    segments = extend_lookup(star.dim_segment, lines, "segment", "segment_id")
-    ship_modes = extend_lookup(star.dim_ship_mode, lines, "ship_mode", "ship_mode_id")
+    ))
+    segments = sent_if_few(extend_lookup(star.dim_segment, lines, "segment", "segment_id"))
+    ship_modes = sent_if_few(extend_lookup(star.dim_ship_mode, lines, "ship_mode", "ship_mode_id"))
 
     new_customers = dim_customer_build(lines, segments, regions).join(
         star.dim_customer.select("customer_id"), "customer_id", "left_anti"

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.rounding import cents
 from orderlens.functions.sqltext import sql_cents
 from orderlens.operators.cleaning import CLEAN_LINES_CTE, POSITION
-from orderlens.operators.repeated import split_repeated
+from orderlens.operators.repeated import sent_if_few, split_repeated
 from orderlens.schemas import (
     CLEAN_COLUMNS,
     DEFAULT_COUNTRY,
@@ -56,7 +56,7 @@ def lookup_dimension(lines: DataFrame, text: str, id_column: str) -> DataFrame:
     """
     firsts = lines.where(F.col(text).isNotNull()).groupBy(text).agg(F.min(POSITION).alias("_first"))
     order = Window.orderBy("_first", text)
-    return firsts.select(F.row_number().over(order).cast("long").alias(id_column), text)
+    return sent_if_few(firsts.select(F.row_number().over(order).cast("long").alias(id_column), text))
 
 
 def dim_region_build(lines: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
@@ -77,8 +77,9 @@ def dim_ship_mode_build(lines: DataFrame) -> DataFrame:
 def resolve_key(df: DataFrame, lookup: DataFrame, text: str, id_column: str) -> DataFrame:
     """Replace a label column by its lookup id (``null`` for a null or unknown label).
 
-    Lookups are small; Spark's size threshold (and adaptive execution at run
-    time) turns this into a broadcast hash join when the lookup is small enough.
+    Lookups read from files are broadcast by their size; one derived from lines
+    should come through :func:`orderlens.operators.repeated.sent_if_few`, or all
+    rows of ``df`` may be shuffled by their few labels.
     """
     return df.join(lookup.select(text, id_column), on=text, how="left")
 

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import tasks
-from orderlens.operators import reports
-from orderlens.sources.tables import Star, read_star
+from orderlens.operators import cleaning, reports
+from orderlens.operators.merge import merge_star
+from orderlens.sources.tables import Star, read_order_lines, read_star
 
 READ_ONLY_JOBS = [
     name for name in dir(tasks)
@@ -63,3 +64,20 @@ def test_reports_add_up_to_the_fact(spark, sf001):
     assert reports.category_margins(loaded).agg(F.sum("total_revenue")).first()[0] == with_product
     with_mode = fact.join(loaded.dim_ship_mode, "ship_mode_id", "left_semi").agg(F.sum("sales")).first()[0]
     assert reports.shipping_analysis(loaded).agg(F.sum("total_revenue")).first()[0] == with_mode
+
+
+def test_lines_are_not_shuffled_by_their_labels(spark, sf0001):
+    lines = cleaning.line_copies(read_order_lines(spark, sf0001))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if there were so many lines that no size guessed from theirs is small
+    try:
+        added = merge_star(read_star(spark, sf0001), lines).added
+        tables = [added.fact_orders, added.dim_customer, tasks.fact_orders_build(spark, sf0001), tasks.dim_customer_build(spark, sf0001)]
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in tables]
+    finally:
+        spark.conf.set(threshold, before)
+    for plan in plans:
+        assert "BroadcastHashJoin" in plan
+        for label in ("ship_mode#", "segment#", "region#"):
+            assert f"hashpartitioning({label}" not in plan, label
