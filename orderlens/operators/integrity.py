publish_refresh_atomically: read the clean lines fewer times to build the star

Symptom: A refresh read the clean lines again for every lookup, for every check of repeated row ids, four times to list rejected lines, and once more to count each dataset, also where nobody used the count.
Evidence: Spark's event log on 200,000 order lines and 150,000 fact lines: 11,358,360 rows read, 22.7 MB shuffled, 388 stages.
Fix: The first positions of all labels and the hashes of repeated row ids are computed once and shared; rejected lines come from one pass over whole lines and one over their row ids; missing dates are counted from clean lines and the quarantine; written datasets are counted only on demand.
Effect: at 1 GB of input CPU 3957 -> 3706 s, shuffle 2.95 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 21.01 -> 16.51 GB, longest task 31 -> 46 s, peak JVM execution memory of a task 572 -> 572 MB; at 6 GB of input CPU 17188 -> 12894 s, shuffle 18.36 -> 12.82 GB, spill 4.47 -> 4.47 GB, read 133.42 -> 104.56 GB, longest task 43 -> 40 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 4400 -> 2953 s, shuffle 2.94 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 20.62 -> 16.23 GB, longest task 43 -> 31 s, peak JVM execution memory of a task 578 -> 578 MB.

@@ -71,14 +71,15 @@ def column_constraint_violations(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_audit(lines: DataFrame) -> DataFrame:
+def load_audit(lines: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Raw lines counted by load outcome; all five outcomes always present.
 
     Lines that may share their row id are grouped to find the first; any other
-    line stands for itself.
+    line stands for itself.  ``shared`` are the shared hashes of the row ids,
+    where they are known already.
     """
     checked = ["order_id", "customer_id", "product_id", "sales", "profit", "discount"]
-    single, repeated = split_repeated(lines.select("row_id", POSITION, COPIES, *checked), ["row_id"])
+    single, repeated = split_repeated(lines.select("row_id", POSITION, COPIES, *checked), ["row_id"], shared=shared)
     per_id = repeated.groupBy("row_id").agg(
         F.min(F.struct(POSITION, *checked)).alias("_first"),
         F.count(F.lit(1)).alias("_lines"),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.rounding import cents
 from orderlens.functions.sqltext import sql_cents
 from orderlens.operators.cleaning import CLEAN_LINES_CTE, POSITION
-from orderlens.operators.repeated import sent_if_few, split_repeated
+from orderlens.operators.repeated import FEW, mark_repeated, sent_if_few, shared_hashes, split_repeated
 from orderlens.schemas import (
     CLEAN_COLUMNS,
     DEFAULT_COUNTRY,
@@ -59,6 +59,14 @@ def lookup_dimension(lines: DataFrame, text: str, id_column: str) -> DataFrame:
     return sent_if_few(firsts.select(F.row_number().over(order).cast("long").alias(id_column), text))
 
 
+def first_labels(lines: DataFrame) -> DataFrame:
+    """Each combination of region, segment and ship mode with its earliest position, computed once.
+
+    The three lookups need no more of the lines than this.
+    """
+    return sent_if_few(lines.groupBy("region", "segment", "ship_mode").agg(F.min(POSITION).alias(POSITION)))
+
+
 def dim_region_build(lines: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Region lookup; ``country`` is a constant and never read from the data."""
     return lookup_dimension(lines, "region", "region_id").select(
@@ -115,13 +123,14 @@ def amount_out_of_range() -> Column:
     return cond
 
 
-def row_id_candidates(lines: DataFrame) -> DataFrame:
+def row_id_candidates(lines: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Per ``row_id``, its first line by position (all clean columns and the position).
 
     As a rule few row ids are on several lines, and only those lines are shuffled.
+    ``shared`` are the shared hashes of the row ids, where they are known already.
     """
     columns = [*[c for c in CLEAN_COLUMNS if c != "row_id"], POSITION]
-    single, repeated = split_repeated(lines.where(F.col("row_id").isNotNull()), ["row_id"])
+    single, repeated = split_repeated(lines.where(F.col("row_id").isNotNull()), ["row_id"], shared=shared)
     firsts = first_by_position(repeated, "row_id", columns)
     return firsts if single is None else single.select("row_id", *columns).unionByName(firsts)
 
@@ -153,37 +162,32 @@ def to_fact_types(lines: DataFrame, *others: str) -> DataFrame:
     )
 
 
-def fact_orders_build(lines: DataFrame, ship_modes: DataFrame) -> DataFrame:
+def fact_orders_build(lines: DataFrame, ship_modes: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """The fact table: one typed row per loadable ``row_id``."""
-    candidates = row_id_candidates(lines).where(rejection_reason().isNull())
+    candidates = row_id_candidates(lines, shared).where(rejection_reason().isNull())
     keyed = resolve_key(candidates, ship_modes, "ship_mode", "ship_mode_id")
     return to_fact_types(keyed).select(*FACT_COLUMNS)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Clean lines that do not reach the fact, with their position and reason.
 
     ``duplicate_row_id`` for every line after the first holding a row id,
     ``too_long`` or ``out_of_range`` for a first line that breaks a limit.
-    Only lines that may share their row id are compared with each other; any
-    other line is the first of its row id.
+    Only lines that may share their row id are compared with the first of it;
+    any other line is the first of its row id.
     """
     loc = [
         F.col(f"{POSITION}.source_file").alias("source_file"),
         F.col(f"{POSITION}.line_no").alias("line_no"),
     ]
-    single, repeated = split_repeated(lines.where(F.col("row_id").isNotNull()), ["row_id"])
-    firsts = repeated.groupBy("row_id").agg(F.min(POSITION).alias("_first"))
-    several = repeated.join(firsts, "row_id")
-    later = several.where(F.col(POSITION) != F.col("_first")).select(*CLEAN_COLUMNS, *loc, F.lit("duplicate_row_id").alias("reason"))
-
-    def breaking(first: DataFrame) -> DataFrame:
-        return first.select(*CLEAN_COLUMNS, *loc, rejection_reason().alias("reason")).where(F.col("reason").isNotNull())
-
-    bad = breaking(several.where(F.col(POSITION) == F.col("_first")))
-    if single is not None:
-        bad = bad.unionByName(breaking(single))
-    return bad.unionByName(later)
+    lines = lines.where(F.col("row_id").isNotNull())
+    marked = mark_repeated(lines, ["row_id"], shared_hashes(lines, ["row_id"]) if shared is None else shared)
+    firsts = marked.where("_repeated").groupBy("row_id").agg(F.min(POSITION).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    several = sent_if_few(firsts.where("_n > 1").drop("_n"), FEW // 2)  # a position takes twice the room of a hash
+    suspects = marked.where(F.col("_repeated") | rejection_reason().isNotNull()).join(several, "row_id", "left")
+    reason = F.when(F.col(POSITION) != F.col("_first"), F.lit("duplicate_row_id")).otherwise(rejection_reason())
+    return suspects.select(*CLEAN_COLUMNS, *loc, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 @dataclass(frozen=True)

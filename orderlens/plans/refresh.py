@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, integrity, profiling, reports
 from orderlens.operators.merge import merge_star, renumbered
-from orderlens.operators.repeated import shared_keys
+from orderlens.operators.repeated import shared_hashes, shared_keys
 from orderlens.operators.star import (
     dim_customer_build,
     dim_product_build,
@@ -37,9 +37,10 @@ from orderlens.operators.star import (
     dim_segment_build,
     dim_ship_mode_build,
     fact_orders_build,
+    first_labels,
     rejected_lines,
 )
-from orderlens.schemas import CLEAN_COLUMNS, EXPORT_COLUMNS, STAR_SCHEMAS, STAR_TABLES
+from orderlens.schemas import CLEAN_COLUMNS, STAR_SCHEMAS, STAR_TABLES
 from orderlens.sources.tables import Star, read_star
 
 FACT_PARTITION = "order_year"
@@ -54,12 +55,12 @@ def output_root(spark: SparkSession, folder: str, job: str) -> str:
 
 
 def write_dataset(df: DataFrame, path: str, partition_by: str | None = None, single_file: bool = False,
-                  fmt: str = "parquet") -> int:
-    """Overwrite a dataset and return the number of rows written.
+                  fmt: str = "parquet") -> DataFrame:
+    """Overwrite a dataset and return it as written.
 
-    The count is read back from the written files (for Parquet, a scan that
-    reads no column values).  ``single_file`` keeps a small ordered result
-    in row order.
+    Counting the result reads the written files again (for Parquet, without
+    any column values), so only those who need the number do.  ``single_file``
+    keeps a small ordered result in row order.
     """
     if single_file:
         df = df.coalesce(1)
@@ -73,7 +74,7 @@ def write_dataset(df: DataFrame, path: str, partition_by: str | None = None, sin
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.save(path)
-    return int(reader.load(path).count())
+    return reader.load(path)
 
 
 def _manifest(spark: SparkSession, name_column: str, counts: dict[str, int]) -> DataFrame:
@@ -86,19 +87,19 @@ def run_clean(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     The raw table is read in full once, to build the clean lines.  The
     profile (row and column counts, nulls per column, exact repeats) comes
     from the written clean lines weighted by their copy counts, which is
-    exact because copies are equal in every column; only the date nulls need
-    the raw date text, read with the quarantine in one narrow pass.
+    exact because copies are equal in every column.  Only the quarantine needs
+    the raw date text: a clean line has no date where the raw one had none or
+    where its text is quarantined.
     """
-    write_dataset(cleaning.clean_lines(raw), f"{root}/clean_lines")
-    lines = spark.read.parquet(f"{root}/clean_lines")
+    lines = write_dataset(cleaning.clean_lines(raw), f"{root}/clean_lines")
+    quarantine = write_dataset(profiling.date_parse_quarantine(raw), f"{root}/quarantine")
     write_dataset(profiling.raw_table_shape(lines, copies=cleaning.COPIES), f"{root}/profile/raw_table_shape",
                   single_file=True)
     write_dataset(profiling.repeats_of_lines(lines), f"{root}/profile/duplicate_line_count", single_file=True)
-    dates = ["order_date", "ship_date"]
-    others = [c for c in EXPORT_COLUMNS if c not in dates]
-    nulls = profiling.null_counts(lines, others, copies=cleaning.COPIES).unionByName(profiling.null_counts(raw, dates))
+    unread = F.broadcast(quarantine.groupBy("column_name").agg(F.count(F.lit(1)).alias("unread")))  # two date columns at most
+    nulls = profiling.null_counts(lines, copies=cleaning.COPIES).join(unread, "column_name", "left")
+    nulls = nulls.withColumn("null_count", F.col("null_count") - F.coalesce("unread", F.lit(0)))
     write_dataset(profiling.nonzero_in_order(nulls), f"{root}/profile/null_profile", single_file=True)
-    write_dataset(profiling.date_parse_quarantine(raw), f"{root}/quarantine")
     return lines
 
 
@@ -111,25 +112,28 @@ def build_star_schema(spark: SparkSession, lines: DataFrame, root: str) -> DataF
     """Full refresh of the six star tables from clean lines (with position).
 
     The three lookups are written first and read back, so customers and the
-    fact resolve labels against exactly the ids that were stored.  Returns
-    one row per table with the rows written.
+    fact resolve labels against exactly the ids that were stored.  What several
+    tables need of the lines is computed once: the first positions of their
+    labels, and which row ids may be on several lines.  Returns one row per
+    table with the rows written.
     """
     star_root = f"{root}/star"
-    counts = {}
-    counts["dim_region"] = write_dataset(dim_region_build(lines), f"{star_root}/dim_region", single_file=True)
-    counts["dim_segment"] = write_dataset(dim_segment_build(lines), f"{star_root}/dim_segment", single_file=True)
-    counts["dim_ship_mode"] = write_dataset(dim_ship_mode_build(lines), f"{star_root}/dim_ship_mode", single_file=True)
-    stored = {name: spark.read.parquet(f"{star_root}/{name}") for name in ("dim_region", "dim_segment", "dim_ship_mode")}
-    counts["dim_customer"] = write_dataset(
+    stored = {}
+    labels = first_labels(lines)
+    stored["dim_region"] = write_dataset(dim_region_build(labels), f"{star_root}/dim_region", single_file=True)
+    stored["dim_segment"] = write_dataset(dim_segment_build(labels), f"{star_root}/dim_segment", single_file=True)
+    stored["dim_ship_mode"] = write_dataset(dim_ship_mode_build(labels), f"{star_root}/dim_ship_mode", single_file=True)
+    stored["dim_customer"] = write_dataset(
         dim_customer_build(lines, stored["dim_segment"], stored["dim_region"]), f"{star_root}/dim_customer"
     )
-    counts["dim_product"] = write_dataset(dim_product_build(lines), f"{star_root}/dim_product")
-    counts["fact_orders"] = write_dataset(
-        fact_orders_build(lines, stored["dim_ship_mode"]), f"{star_root}/fact_orders", FACT_PARTITION
+    stored["dim_product"] = write_dataset(dim_product_build(lines), f"{star_root}/dim_product")
+    shared = shared_hashes(lines, ["row_id"])
+    stored["fact_orders"] = write_dataset(
+        fact_orders_build(lines, stored["dim_ship_mode"], shared), f"{star_root}/fact_orders", FACT_PARTITION
     )
-    write_dataset(rejected_lines(lines), f"{root}/star_rejected")
-    write_dataset(integrity.load_audit(lines), f"{root}/load_audit", single_file=True)
-    return _manifest(spark, "table_name", {name: counts[name] for name in STAR_TABLES})
+    write_dataset(rejected_lines(lines, shared), f"{root}/star_rejected")
+    write_dataset(integrity.load_audit(lines, shared), f"{root}/load_audit", single_file=True)
+    return _manifest(spark, "table_name", {name: stored[name].count() for name in STAR_TABLES})
 
 
 def read_built_star(spark: SparkSession, root: str) -> Star:
@@ -155,8 +159,8 @@ def export_report_bundle(spark: SparkSession, star: Star, root: str, fmt: str =
     try:
         for key, report in reports.REPORTS.items():
             name = reports.REPORT_NAMES[key]
-            counts[name] = write_dataset(report(star, rollups=rollups), f"{root}/reports/{name}", single_file=True,
-                                         fmt=fmt)
+            written = write_dataset(report(star, rollups=rollups), f"{root}/reports/{name}", single_file=True, fmt=fmt)
+            counts[name] = written.count()
     finally:
         shared.unpersist()
     return _manifest(spark, "report_name", counts)
@@ -216,8 +220,7 @@ def incremental_star_merge(spark: SparkSession, star_folder: str, raw: DataFrame
     """
     for name, loaded in read_star(spark, star_folder).tables().items():
         _append(loaded.limit(0), root, name, mode="ignore")  # an empty table before the first merge
-    write_dataset(cleaning.clean_lines(raw), f"{root}/clean_lines")
-    lines = spark.read.parquet(f"{root}/clean_lines")
+    lines = write_dataset(cleaning.clean_lines(raw), f"{root}/clean_lines")
     left_out = f"{root}/left_out"
     spark.createDataFrame([], "row_id long").write.mode("ignore").parquet(left_out)
     result = merge_star(read_merged_star(spark, star_folder, root), lines, left_out=spark.read.schema("row_id long").parquet(left_out))
