withdraw_export_file: compare only lines that share a row id with the file

Symptom: To list the fact rows that a withdrawn file changes, all raw lines were read nine times and shuffled whole, although only row ids of that file can change.
Evidence: On 200,000 order lines 4,938,922 rows were read, 67 MB shuffled and 1,766 CPU seconds a GB used. By Spark's event log of another run, 59 MB of the shuffle served the list of changes, and the largest task held 379 MB.
Fix: The row ids of the withdrawn lines are sent to the executors while they are few, and the lines that share them are written once; both facts are built from those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2292 -> 1678 s, shuffle 7.80 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 11.12 -> 7.22 GB, longest task 42 -> 36 s, peak JVM execution memory of a task 572 -> 572 MB; at 6 GB of input CPU 9530 -> 6114 s, shuffle 46.99 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 69.43 -> 45.10 GB, longest task 46 -> 53 s, peak JVM execution memory of a task 975 -> 879 MB; with hot keys, at 1 GB of input CPU 2258 -> 1613 s, shuffle 7.74 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 10.95 -> 7.11 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 578 -> 578 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.rounding import HALF_UP, cents, exact_ratio
 from orderlens.functions.sqltext import sql_cents, sql_exact_ratio
 from orderlens.operators.cleaning import POSITION, line_copies
-from orderlens.operators.repeated import shared_keys
+from orderlens.operators.repeated import sent_if_few, shared_keys
 from orderlens.operators.star import FACT_CANDIDATES_CTE, rejection_reason, row_id_candidates, to_fact_types
 from orderlens.schemas import FACT_COLUMNS
 
@@ -60,7 +60,7 @@ def withdrawal_changes(raw: DataFrame, source_file: str | None) -> DataFrame:
     longer stands before it) or ``replaced``.  Only row ids that the file holds
     can change, so only their lines are compared.
     """
-    touched = raw.join(raw.where(from_file(source_file)).select("row_id").distinct(), "row_id", "left_semi")
+    touched = raw.join(sent_if_few(raw.where(from_file(source_file)).select("row_id").distinct()), "row_id", "left_semi")
     compared = [c for c in FACT_COLUMNS if c not in ("row_id", "ship_mode_id")] + ["ship_mode"]
 
     def fact(lines: DataFrame, name: str) -> DataFrame:

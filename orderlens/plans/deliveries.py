@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import cleaning, reports
 from orderlens.operators.deliveries import from_file, landed_month, withdrawal_changes
 from orderlens.operators.merge import merge_star
+from orderlens.operators.repeated import sent_if_few
 from orderlens.plans import refresh
 from orderlens.schemas import STAR_SCHEMAS
 from orderlens.sources.tables import Star, read_star
@@ -97,12 +98,15 @@ def withdraw_export_file(spark: SparkSession, raw: DataFrame, root: str, source_
     """Write the star as if an export file had never landed; returns the fact rows that this changes.
 
     Without a name, the file that landed first is taken back.  Its lines are
-    kept in ``root/withdrawn_lines``.
+    kept in ``root/withdrawn_lines``, and all lines that share a row id with
+    them in ``root/compared_lines``: only those can change a fact row.
     """
     if source_file is None:
         first = raw.agg(F.min(F.struct("ingested_at", "source_file")).alias("first")).select("first.source_file").first()
         source_file = first.source_file
-    refresh.write_dataset(raw.where(from_file(source_file)), f"{root}/withdrawn_lines")
-    refresh.write_dataset(cleaning.clean_lines(raw.where(~from_file(source_file))), f"{root}/clean_lines")
-    refresh.build_star_schema(spark, spark.read.parquet(f"{root}/clean_lines"), root)
-    return withdrawal_changes(raw, source_file)
+    withdrawn = refresh.write_dataset(raw.where(from_file(source_file)), f"{root}/withdrawn_lines")
+    lines = refresh.write_dataset(cleaning.clean_lines(raw.where(~from_file(source_file))), f"{root}/clean_lines")
+    refresh.build_star_schema(spark, lines, root)
+    held = sent_if_few(withdrawn.select("row_id").distinct())
+    compared = refresh.write_dataset(raw.join(held, "row_id", "left_semi").select(raw.columns), f"{root}/compared_lines")
+    return withdrawal_changes(compared, source_file)

@@ -70,8 +70,13 @@ def test_a_withdrawn_file_changes_what_two_full_builds_differ_in(spark, odd, scr
             change = "removed" if new is None else "added" if old is None else "replaced"
             expected[row_id] = (change, old and old.sales, new and new.sales, old and old.profit, new and new.profit)
     root = f"{scratch}/withdrawn"
-    found = {r.row_id: tuple(r)[1:] for r in plans.withdraw_export_file(spark, raw, root).collect()}
+    changes = plans.withdraw_export_file(spark, raw, root)
+    found = {r.row_id: tuple(r)[1:] for r in changes.collect()}
     assert found == expected and found
+    # Only lines that share a row id with the file are compared.
+    assert changes.inputFiles() and all("/compared_lines/" in name for name in changes.inputFiles())
+    held = {r.row_id for r in raw.where(F.col("source_file") == first).collect()} - {None}
+    assert spark.read.parquet(f"{root}/compared_lines").count() == raw.where(F.col("row_id").isin(held)).count()
     assert spark.read.parquet(f"{root}/star/fact_orders").count() == len(after)
     assert spark.read.parquet(f"{root}/withdrawn_lines").count() == raw.where(F.col("source_file") == first).count()
     assert deliveries.withdrawal_changes(raw, "no such file").count() == 0
