@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import POSITION
-from orderlens.operators.repeated import sent_if_few, shared_keys
+from orderlens.operators.repeated import sent_if_few, shared_hashes, shared_keys
 from orderlens.operators.star import (
     dim_customer_build,
     dim_product_build,
+    first_labels,
     rejected_lines,
     rejection_reason,
     resolve_key,
@@ -75,12 +76,13 @@ def merge_star(star: Star, lines: DataFrame, country: str = DEFAULT_COUNTRY, lef
 
     Row ids in ``left_out``, which earlier merges could not load, get no row.
     """
-    region_ids = extend_lookup(star.dim_region, lines, "region", "region_id")
+    labels = first_labels(lines)
+    region_ids = extend_lookup(star.dim_region, labels, "region", "region_id")
     regions = sent_if_few(region_ids.join(star.dim_region.select("region", "country"), "region", "left").select(
         "region_id", "region", F.coalesce("country", F.lit(country)).alias("country")
     ))
-    segments = sent_if_few(extend_lookup(star.dim_segment, lines, "segment", "segment_id"))
-    ship_modes = sent_if_few(extend_lookup(star.dim_ship_mode, lines, "ship_mode", "ship_mode_id"))
+    segments = sent_if_few(extend_lookup(star.dim_segment, labels, "segment", "segment_id"))
+    ship_modes = sent_if_few(extend_lookup(star.dim_ship_mode, labels, "ship_mode", "ship_mode_id"))
 
     new_customers = dim_customer_build(lines, segments, regions).join(
         star.dim_customer.select("customer_id"), "customer_id", "left_anti"
@@ -89,7 +91,8 @@ def merge_star(star: Star, lines: DataFrame, country: str = DEFAULT_COUNTRY, lef
 
     present = shared_keys(lines, star.fact_orders, "row_id")
     new_lines = lines.join(present, "row_id", "left_anti")
-    fresh = row_id_candidates(new_lines).where(rejection_reason().isNull())
+    shared = shared_hashes(new_lines, ["row_id"])
+    fresh = row_id_candidates(new_lines, shared).where(rejection_reason().isNull())
     if left_out is not None:
         fresh = fresh.join(shared_keys(lines, left_out, "row_id"), "row_id", "left_anti")
     new_fact = to_fact_types(resolve_key(fresh, ship_modes, "ship_mode", "ship_mode_id")).select(*FACT_COLUMNS)
@@ -98,7 +101,7 @@ def merge_star(star: Star, lines: DataFrame, country: str = DEFAULT_COUNTRY, lef
     existing = lines.join(present, "row_id", "left_semi").select(
         *CLEAN_COLUMNS, *loc, F.lit("existing_row_id").alias("reason")
     )
-    rejected = rejected_lines(new_lines)
+    rejected = rejected_lines(new_lines, shared)
     merged = Star(
         dim_region=regions,
         dim_segment=segments,

@@ -2,6 +2,7 @@
 
 Each delivery has a folder of its own, written as a whole::
 
+    <month>/landed_lines/    raw lines of the delivery
     <month>/added/<table>/   rows that the delivery adds to the star
     <month>/left_out/        row ids whose first line could not be loaded
     <month>/measures/        report measures of all lines up to this delivery
@@ -54,8 +55,9 @@ def merge_delivery(spark: SparkSession, star_folder: str, raw: DataFrame, month:
     later brings in older lines that lacked it.
     """
     folder, before = f"{root}/{month}", [f"{root}/{m}" for m in earlier]
-    refresh.write_dataset(cleaning.clean_lines(_landed_in(raw, month)), f"{folder}/clean_lines")
-    lines = spark.read.parquet(f"{folder}/clean_lines")
+    # Cleaning reads its input three times, so the delivery is first taken out of all that ever landed.
+    landed = refresh.write_dataset(_landed_in(raw, month), f"{folder}/landed_lines")
+    lines = refresh.write_dataset(cleaning.clean_lines(landed), f"{folder}/clean_lines")
     left_out = spark.read.schema("row_id long").parquet(*[f"{f}/left_out" for f in before]) if before else None
     merged = merge_star(_star_with(spark, star_folder, before), lines, left_out=left_out)
     refresh.write_dataset(merged.skipped, f"{folder}/skipped")

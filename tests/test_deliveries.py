@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from orderlens import tasks
 from orderlens.operators import cleaning, deliveries, reports, star
 from orderlens.operators.deliveries import landed_month
+from orderlens.operators.merge import merge_star
 from orderlens.plans import deliveries as plans
 from orderlens.plans import refresh
 from orderlens.sources.tables import read_order_lines, read_star
@@ -40,12 +41,21 @@ def test_reports_after_each_delivery_equal_a_full_recount(spark, odd, scratch):
         assert found[month] == _recounted(spark, odd, landed, f"{scratch}/recount-{month}"), month
     plans.merge_delivery(spark, odd, raw, months[1], root, months[:1])
     assert _by_delivery(plans.reports_by_delivery(spark, root, months)) == found
+    landed = [spark.read.parquet(f"{root}/{month}/landed_lines").count() for month in months]
+    assert sum(landed) == raw.where("ingested_at is not null").count()
 
 
 def test_no_delivery_gives_no_reports(spark, sf0001, scratch):
     assert plans.keep_reports_current(spark, sf0001, read_order_lines(spark, sf0001).limit(0), f"{scratch}/none").count() == 0
 
 
+def test_skipped_lines_are_found_in_two_passes(spark, sf0001, scratch):
+    lines = refresh.write_dataset(cleaning.clean_lines(read_order_lines(spark, sf0001)), f"{scratch}/lines-to-merge")
+    skipped = merge_star(read_star(spark, sf0001), lines).skipped
+    # Those that are loaded already, and those that cannot be.
+    assert skipped._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 2
+
+
 def test_late_lines_match_sql(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_same(tasks.closed_month_restatement(spark, folder), folder, deliveries.CLOSED_MONTH_RESTATEMENT_SQL)
